@@ -61,6 +61,22 @@ def _pairs(touches: DataFrame, convs: DataFrame) -> DataFrame:
     return t.join(c, cond, "inner")
 
 
+def prefix_counts(touchpoints: DataFrame, conversions: DataFrame, config: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per conversion row with an earlier touch: prefix_n, the visitor's touches at or before it.
+
+    Touches paired with a conversion are a prefix of the visitor's time order,
+    so prefix_n is also the touch_seq of the conversion's last touch. Keyed by
+    (user_id, conversion_id, converted_at); a repeated raw row gives one row.
+    """
+    touches, convs = _slices(touchpoints, conversions, config)
+    slim = _pairs(touches.select("user_id", "slice", "timestamp", "touch_seq"),
+                  convs.select("user_id", "slice", "converted_at", "conversion_id", "revenue"))
+    return slim.groupBy(
+        F.col("c.user_id").alias("user_id"), F.col("c.conversion_id").alias("conversion_id"),
+        F.col("c.converted_at").alias("converted_at"), F.col("c.revenue").alias("revenue"),
+    ).agg(F.max("t.touch_seq").alias("prefix_n"))
+
+
 def user_journeys(touchpoints: DataFrame, conversions: DataFrame, config: AttributionConfig = DEFAULT_CONFIG,
                   scope: str = "user") -> DataFrame:
     """Journey rows with the three attribution weights.

@@ -281,3 +281,20 @@ def channel_group_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekly_channel_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return star.weekly_channel_revenue(Workload(spark, folder).fact)
+
+
+# -- data-driven models ----------------------------------------------------------
+def markov_channel_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Channel credit from removal effects in a Markov model of journeys."""
+    from touchcredit.operators.markov import markov_attribution
+
+    w = Workload(spark, folder)
+    return markov_attribution(w.touchpoints, w.conversions, w.config)
+
+
+def conversion_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each visitor's modelled chance of converting, with label and train/test split."""
+    from touchcredit.operators.propensity import score_propensity, visitor_features
+
+    w = Workload(spark, folder)
+    return score_propensity(visitor_features(w.touchpoints, w.conversions, w.config))
