@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TOUCH_LOGS_SCHEMA = T.StructType(
@@ -58,16 +59,23 @@ def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     return df.withColumnsRenamed(present) if present else df
 
 
+def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Columns of ``schema`` in order and type; a column the input lacks is null."""
+    present = set(df.columns)
+    return df.select([
+        (df[f"`{f.name}`"].try_cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in schema.fields
+    ])
+
+
 def _read(spark: SparkSession, path: str, schema: T.StructType, headers: dict[str, str], fmt: str) -> DataFrame:
     if fmt == "parquet":
-        df = spark.read.parquet(path)
-        df = rename_columns(df, headers)
-        return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+        return _conform(rename_columns(spark.read.parquet(path), headers), schema)
     if fmt == "csv":
-        reverse = {v: k for k, v in headers.items()}
-        csv_schema = T.StructType([T.StructField(reverse.get(f.name, f.name), f.dataType) for f in schema.fields])
-        df = spark.read.csv(path, header=True, schema=csv_schema, enforceSchema=False)
-        return rename_columns(df, headers)
+        # Text columns stay text; numbers and instants are cast to the declared types.
+        text = spark.read.csv(path, header=True, inferSchema=False, ignoreLeadingWhiteSpace=False,
+                              ignoreTrailingWhiteSpace=False)
+        return _conform(rename_columns(text, headers), schema)
     raise ValueError(f"unsupported input format {fmt!r}")
 
 
@@ -96,7 +104,7 @@ class RawInputs:
     _cache: dict = field(default_factory=dict)
 
     def _path(self, name: str) -> str:
-        suffix = ".parquet" if self.fmt == "parquet" else ""
+        suffix = ".parquet" if self.fmt == "parquet" else ".csv"
         return f"{self.folder.rstrip('/')}/{name}{suffix}"
 
     @property

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 STORE_ROOT_CONF = "touchcredit.store.root"
-_VERSION = re.compile(r"^(\d{8})-([0-9a-f]{8})\.(full|append)\.(parquet|csv)(?:\.(.+))?$")
+_VERSION = re.compile(r"^(\d{8,})-([0-9a-f]{8})\.(full|append)\.(parquet|csv)(?:\.(.+))?$")
 _TAG_SAFE = re.compile(r"[^A-Za-z0-9_=-]")
 
 # Versions written by this process, per table folder; only these may be retired.
