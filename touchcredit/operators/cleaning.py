@@ -64,7 +64,8 @@ def _slice_of_row(config: AttributionConfig) -> Column:
     )
 
 
-def sequence_touches(kept: DataFrame, config: AttributionConfig = DEFAULT_CONFIG, source: DataFrame | None = None) -> DataFrame:
+def sequence_touches(kept: DataFrame, config: AttributionConfig = DEFAULT_CONFIG, source: DataFrame | None = None,
+                     heavy: DataFrame | None = None) -> DataFrame:
     """Number each visitor's touches from 1 by time (nulls last), ties by log_id.
 
     ``kept`` holds deduplicated touches; ``source`` the rows they were deduplicated
@@ -75,9 +76,11 @@ def sequence_touches(kept: DataFrame, config: AttributionConfig = DEFAULT_CONFIG
     numbered per time slice; a broadcast table with one row per slice of a heavy
     visitor (built from the heavy visitors' rows only) holds each slice's offset
     and the visitor's total, turning slice-local numbers into journey numbers.
+    ``heavy`` may pass in a layout already computed from ``source``.
     """
     source = kept if source is None else source
-    heavy = heavy_users(source, config.heavy_user_rows)
+    if heavy is None:
+        heavy = heavy_users(source, config.heavy_user_rows)
     heavy_rows = source.join(F.broadcast(heavy.select("user_id")), "user_id", "left_semi")
     if source is not kept:
         heavy_rows = dedupe_touches(heavy_rows)

@@ -33,8 +33,9 @@ def linear_weight(total):
     return F.round(F.lit(1).cast("decimal(20,0)") / total.cast("decimal(20,0)"), 6).cast("decimal(7,6)")
 
 
-def _slices(touchpoints: DataFrame, conversions: DataFrame, config: AttributionConfig):
-    heavy = heavy_users(touchpoints, config.heavy_user_rows, count_col="total_touches")
+def _slices(touchpoints: DataFrame, conversions: DataFrame, config: AttributionConfig, heavy: DataFrame | None = None):
+    if heavy is None:
+        heavy = heavy_users(touchpoints, config.heavy_user_rows, count_col="total_touches")
     touches = with_heavy(
         touchpoints.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull()), heavy
     ).withColumn("slice", F.coalesce(time_slice(F.col("timestamp")), F.lit(0).cast("long")))
@@ -61,14 +62,15 @@ def _pairs(touches: DataFrame, convs: DataFrame) -> DataFrame:
     return t.join(c, cond, "inner")
 
 
-def prefix_counts(touchpoints: DataFrame, conversions: DataFrame, config: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
+def prefix_counts(touchpoints: DataFrame, conversions: DataFrame, config: AttributionConfig = DEFAULT_CONFIG,
+                  heavy: DataFrame | None = None) -> DataFrame:
     """Per conversion row with an earlier touch: prefix_n, the visitor's touches at or before it.
 
     Touches paired with a conversion are a prefix of the visitor's time order,
     so prefix_n is also the touch_seq of the conversion's last touch. Keyed by
     (user_id, conversion_id, converted_at); a repeated raw row gives one row.
     """
-    touches, convs = _slices(touchpoints, conversions, config)
+    touches, convs = _slices(touchpoints, conversions, config, heavy)
     slim = _pairs(touches.select("user_id", "slice", "timestamp", "touch_seq"),
                   convs.select("user_id", "slice", "converted_at", "conversion_id", "revenue"))
     return slim.groupBy(
@@ -78,16 +80,17 @@ def prefix_counts(touchpoints: DataFrame, conversions: DataFrame, config: Attrib
 
 
 def user_journeys(touchpoints: DataFrame, conversions: DataFrame, config: AttributionConfig = DEFAULT_CONFIG,
-                  scope: str = "user") -> DataFrame:
+                  scope: str = "user", heavy: DataFrame | None = None) -> DataFrame:
     """Journey rows with the three attribution weights.
 
     One row per (touchpoint row, conversion row) of the same non-null visitor
     with touch timestamp <= converted_at. No lookback limit; a conversion row
-    present twice pairs twice.
+    present twice pairs twice. ``heavy`` may pass in the heavy-visitor layout
+    the touchpoints were sequenced with, which saves recomputing it.
     """
     if scope not in ("user", "conversion"):
         raise ValueError("scope is 'user' or 'conversion'")
-    touches, convs = _slices(touchpoints, conversions, config)
+    touches, convs = _slices(touchpoints, conversions, config, heavy)
     if scope == "conversion":
         # Touches paired with a conversion are a prefix of the visitor's time
         # order, so their per-conversion number is touch_seq and their count is

@@ -36,9 +36,10 @@ NO_CHANNEL = "(no channel)"
 MARKOV_COLUMNS = ["channel", "removal_effect", "attributed_revenue", "pct_credit", "model"]
 
 
-def transitions(touchpoints: DataFrame, conversions: DataFrame, config: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
+def transitions(touchpoints: DataFrame, conversions: DataFrame, config: AttributionConfig = DEFAULT_CONFIG,
+                heavy: DataFrame | None = None) -> DataFrame:
     """Counts of state transitions: (from_state, to_state, n)."""
-    closing = prefix_counts(touchpoints, conversions, config).groupBy("user_id", F.col("prefix_n").alias("touch_seq")).agg(
+    closing = prefix_counts(touchpoints, conversions, config, heavy).groupBy("user_id", F.col("prefix_n").alias("touch_seq")).agg(
         F.lit(True).alias("closed"))
     t = (
         touchpoints.where(F.col("user_id").isNotNull())
@@ -91,14 +92,15 @@ def removal_effects(counts: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"channel": channels, "removal_effect": effects})
 
 
-def markov_attribution(touchpoints: DataFrame, conversions: DataFrame, config: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
+def markov_attribution(touchpoints: DataFrame, conversions: DataFrame, config: AttributionConfig = DEFAULT_CONFIG,
+                       heavy: DataFrame | None = None) -> DataFrame:
     """Per channel: removal effect, its share of all effects, and that share of converting paths' revenue."""
-    counts = transitions(touchpoints, conversions, config)
+    counts = transitions(touchpoints, conversions, config, heavy)
     effects = counts.groupBy(F.lit(0).alias("chain")).applyInPandas(
         lambda pdf: removal_effects(pdf), "channel string, removal_effect double"
     )
     # Credited revenue: distinct conversions with at least one touch at or before them.
-    revenue = prefix_counts(touchpoints, conversions, config).groupBy(F.lit(0).alias("chain")).agg(
+    revenue = prefix_counts(touchpoints, conversions, config, heavy).groupBy(F.lit(0).alias("chain")).agg(
         F.sum("revenue").cast("decimal(38,2)").alias("credited"))
     shares = effects.withColumn("chain", F.lit(0)).join(revenue, "chain", "left")
     total_effect = F.sum("removal_effect").over(Window.partitionBy())

@@ -24,9 +24,10 @@ from touchcredit.operators.journeys import prefix_counts
 PROPENSITY_COLUMNS = ["user_id", "label", "propensity", "split"]
 
 
-def visitor_features(touchpoints: DataFrame, conversions: DataFrame, config: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
+def visitor_features(touchpoints: DataFrame, conversions: DataFrame, config: AttributionConfig = DEFAULT_CONFIG,
+                     heavy: DataFrame | None = None) -> DataFrame:
     """One row per visitor with a touch before any conversion: label plus numeric features."""
-    first_buy = prefix_counts(touchpoints, conversions, config).groupBy("user_id").agg(F.min("prefix_n").alias("first_n"))
+    first_buy = prefix_counts(touchpoints, conversions, config, heavy).groupBy("user_id").agg(F.min("prefix_n").alias("first_n"))
     buyers = conversions.where(F.col("user_id").isNotNull()).select("user_id").distinct().withColumn("buyer", F.lit(1))
     t = (
         touchpoints.where(F.col("user_id").isNotNull())

@@ -61,6 +61,7 @@ def _from_store(w: Workload) -> Workload:
     """A workload whose cleaned tables are the stored ones."""
     stored = Workload(w.spark, w.folder, w.config, store=w.store)
     stored.touchpoints = w.store.load("touchpoints")
+    stored.heavy = None
     stored.conversions = w.store.load("conversions")
     stored.ad_spend = w.store.load("ad_spend")
     return stored

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchcredit.config import DEFAULT_CONFIG, AttributionConfig
 from touchcredit.operators import cleaning, journeys, kpis, models, star
+from touchcredit.operators.skew import heavy_users
 from touchcredit.sources import RawInputs, TableStore, default_store
 
 
@@ -42,10 +43,15 @@ class Workload:
     def parsed_touches(self) -> DataFrame:
         return cleaning.parse_touches(self.raw.touch_logs, self.config)
 
+    @cached_property
+    def heavy(self) -> DataFrame | None:
+        """Heavy-visitor layout shared by sequencing and the journey join (None: derive from touchpoints)."""
+        return heavy_users(self.parsed_touches, self.config.heavy_user_rows)
+
     @cached_property
     def touchpoints(self) -> DataFrame:
         parsed = self.parsed_touches
-        return cleaning.sequence_touches(cleaning.dedupe_touches(parsed), self.config, source=parsed)
+        return cleaning.sequence_touches(cleaning.dedupe_touches(parsed), self.config, source=parsed, heavy=self.heavy)
 
     @cached_property
     def conversions(self) -> DataFrame:
@@ -58,11 +64,12 @@ class Workload:
     # -- journeys and models --------------------------------------------------
     @cached_property
     def journeys(self) -> DataFrame:
-        return journeys.user_journeys(self.touchpoints, self.conversions, self.config)
+        return journeys.user_journeys(self.touchpoints, self.conversions, self.config, heavy=self.heavy)
 
     @cached_property
     def journeys_per_conversion(self) -> DataFrame:
-        return journeys.user_journeys(self.touchpoints, self.conversions, self.config, scope="conversion")
+        return journeys.user_journeys(self.touchpoints, self.conversions, self.config, scope="conversion",
+                                      heavy=self.heavy)
 
     @cached_property
     def models(self) -> DataFrame:
