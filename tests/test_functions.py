@@ -38,3 +38,12 @@ def test_rounding_modes_on_exact_ties(spark):
     assert rows[0] == (0.0012, 0.0013)
     assert rows[1] == (1.25, 1.25)
     assert rows[2] == (None, None)
+
+
+def test_daylight_saving_guard(spark):
+    texts = ["2024-03-10 02:30:00", "2024-11-03 01:30:00", "2024-07-01 12:00:00"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    lenient = [r[0] is not None for r in df.select(parse_wall_time("t", "America/New_York")).collect()]
+    strict = [r[0] is not None for r in df.select(parse_wall_time("t", "America/New_York", reject_ambiguous=True)).collect()]
+    assert lenient == [True, True, True]
+    assert strict == [False, False, True]

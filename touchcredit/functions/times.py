@@ -14,16 +14,31 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_wall_time(text: Column | str, tz: str) -> Column:
+def parse_wall_time(text: Column | str, tz: str, reject_ambiguous: bool = False) -> Column:
     """The instant named by wall-clock text read in zone ``tz``.
 
     Accepts exactly ``yyyy-MM-dd HH:mm:ss`` or ``yyyy-MM-ddTHH:mm:ss`` naming a
     real calendar time; anything else (empty, 'N/A', day-first dates, month 00,
     February 30th, padded text) gives null instead of failing the job.
+
+    With ``reject_ambiguous``, wall times that a daylight-saving change skips
+    (spring forward) or repeats (fall back) give null too, rather than Spark's
+    choice of one instant. The check assumes shifts of at most one hour.
     """
     text = _col(text)
     normalized = F.when(text.rlike(WALL_TIME_PATTERN), F.regexp_replace(text, "T", " "))
-    return F.try_to_timestamp(F.concat(normalized, F.lit(" " + tz)), F.lit("yyyy-MM-dd HH:mm:ss VV"))
+    instant = F.try_to_timestamp(F.concat(normalized, F.lit(" " + tz)), F.lit("yyyy-MM-dd HH:mm:ss VV"))
+    if not reject_ambiguous:
+        return instant
+    wall = F.try_to_timestamp(F.concat(normalized, F.lit(" UTC")), F.lit("yyyy-MM-dd HH:mm:ss VV"))
+    hour = F.expr("INTERVAL 1 HOUR")
+
+    def wall_of(ts: Column) -> Column:
+        return F.from_utc_timestamp(ts, tz)
+
+    skipped = wall_of(instant) != wall
+    repeated = (wall_of(instant + hour) == wall) | (wall_of(instant - hour) == wall)
+    return F.when(~skipped & ~repeated, instant)
 
 
 def _unix_date(micros: Column) -> Column:

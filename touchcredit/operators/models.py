@@ -51,10 +51,16 @@ def stack_models(sums: DataFrame, by: list[str], models=MODEL_LABELS) -> DataFra
     )
 
 
+def order_models(models: DataFrame, by: list[str]) -> DataFrame:
+    """Models in label order, each by credited revenue descending (a sort of aggregated rows only)."""
+    label_order = F.array_position(F.array(*[F.lit(m) for m in MODEL_LABELS]), F.col("model"))
+    return models.orderBy(label_order, F.desc_nulls_last("attributed_revenue"), *[F.asc_nulls_first(c) for c in by])
+
+
 def attribute(journeys: DataFrame, by: list[str] | None = None, models=MODEL_LABELS) -> DataFrame:
     """The stacked model table: one row per model and group present in the journeys."""
     by = by or ["channel"]
-    return stack_models(credit_sums(journeys, by), by, models)
+    return order_models(stack_models(credit_sums(journeys, by), by, models), by)
 
 
 def single_model(journeys: DataFrame, model: str) -> DataFrame:

@@ -136,7 +136,8 @@ def _visitors(touchpoints: DataFrame) -> DataFrame:
 
 def journey_depth_distribution(touchpoints: DataFrame) -> DataFrame:
     """Visitors per journey length."""
-    return _visitors(touchpoints).groupBy("total_touches").agg(F.count(F.lit(1)).cast("long").alias("users"))
+    return (_visitors(touchpoints).groupBy("total_touches").agg(F.count(F.lit(1)).cast("long").alias("users"))
+            .orderBy("total_touches"))
 
 
 def journey_depth_means(touchpoints: DataFrame) -> DataFrame:
@@ -165,6 +166,11 @@ def first_last_frequency(touchpoints: DataFrame, channels: DataFrame) -> DataFra
 
 def daily_conversions(conversions: DataFrame) -> DataFrame:
     """Conversions and revenue per local date; days without conversions have no row."""
+    return daily_conversion_totals(conversions).orderBy("date")
+
+
+def daily_conversion_totals(conversions: DataFrame) -> DataFrame:
+    """Unordered daily totals, the form a streaming aggregate keeps."""
     return conversions.where(F.col("date").isNotNull()).groupBy("date").agg(
         F.count("conversion_id").cast("long").alias("conversions"),
         F.sum("revenue").cast("decimal(38,2)").alias("revenue"),

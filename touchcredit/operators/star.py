@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchcredit.config import DEFAULT_CONFIG, AttributionConfig
-from touchcredit.functions import day_name, is_weekend, iso_week, month_name, round_half_up, utc_date
+from touchcredit.functions import day_name, is_weekend, iso_week, local_date, month_name, round_half_up, utc_date
 from touchcredit.operators.models import channel_table
 
 FACT_COLUMNS = [
@@ -41,9 +41,14 @@ def dim_campaign(touchpoints: DataFrame, config: AttributionConfig = DEFAULT_CON
     )
 
 
-def dim_date(touchpoints: DataFrame) -> DataFrame:
-    """Each UTC date with a touch: weekday, ISO week, month and weekend flag."""
-    dates = touchpoints.where(F.col("timestamp").isNotNull()).select(utc_date("timestamp").alias("date_value")).distinct()
+def star_date(ts, tz: str | None = None):
+    """The star schema's calendar date of an instant: UTC by default, else the date in zone ``tz``."""
+    return utc_date(ts) if tz is None else local_date(ts, tz)
+
+
+def dim_date(touchpoints: DataFrame, tz: str | None = None) -> DataFrame:
+    """Each date with a touch (UTC unless ``tz`` is given): weekday, ISO week, month and weekend flag."""
+    dates = touchpoints.where(F.col("timestamp").isNotNull()).select(star_date("timestamp", tz).alias("date_value")).distinct()
     d = F.col("date_value")
     return dates.select(
         F.row_number().over(Window.orderBy("date_value")).cast("int").alias("date_key"),
@@ -55,8 +60,11 @@ def dim_date(touchpoints: DataFrame) -> DataFrame:
     )
 
 
-def fact_attribution(journeys: DataFrame) -> DataFrame:
-    """One row per journey row with each model's credit for that touch, rounded per row."""
+def fact_attribution(journeys: DataFrame, tz: str | None = None) -> DataFrame:
+    """One row per journey row with each model's credit for that touch, rounded per row.
+
+    date_value is the touch's date, UTC unless ``tz`` is given (use the same ``tz`` as dim_date).
+    """
     rev = F.col("revenue")
 
     def credit(weight: str):
@@ -64,7 +72,7 @@ def fact_attribution(journeys: DataFrame) -> DataFrame:
 
     return journeys.select(
         "log_id", "user_id", "channel", "campaign",
-        utc_date("touch_time").alias("date_value"),
+        star_date("touch_time", tz).alias("date_value"),
         "touch_seq", "total_touches", "touch_position", "conversion_id", "revenue",
         credit("linear_weight").alias("linear_revenue"),
         credit("first_touch_weight").alias("first_touch_revenue"),

@@ -82,7 +82,7 @@ def maintain_daily_conversions(raw: DataFrame, store: TableStore, checkpoint: st
 
     The aggregate state holds one row per day; each micro-batch upserts the days it changed.
     """
-    daily = profiling.daily_conversions(clean_conversions(raw, config))
+    daily = profiling.daily_conversion_totals(clean_conversions(raw, config))
 
     def apply(changed: DataFrame, batch_id: int) -> None:
         tag = _once_per_batch(store, name, "daily", batch_id)
