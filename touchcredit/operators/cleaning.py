@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from touchcredit.config import DEFAULT_CONFIG, AttributionConfig
 from touchcredit.functions import exact_ratio, local_date, parse_wall_time, round_half_even
-from touchcredit.operators.skew import heavy_users, time_slice, with_heavy
+from touchcredit.operators.skew import heavy_users, materialize, time_slice, with_heavy
 
 TOUCHPOINT_COLUMNS = ["log_id", "user_id", "timestamp", "channel", "campaign", "touch_seq", "total_touches", "touch_position"]
 CONVERSION_COLUMNS = ["conversion_id", "user_id", "converted_at", "revenue", "status", "converted", "date"]
@@ -65,7 +65,7 @@ def _slice_of_row(config: AttributionConfig) -> Column:
 
 
 def sequence_touches(kept: DataFrame, config: AttributionConfig = DEFAULT_CONFIG, source: DataFrame | None = None,
-                     heavy: DataFrame | None = None) -> DataFrame:
+                     heavy: DataFrame | None = None, keep_slice: bool = False) -> DataFrame:
     """Number each visitor's touches from 1 by time (nulls last), ties by log_id.
 
     ``kept`` holds deduplicated touches; ``source`` the rows they were deduplicated
@@ -76,11 +76,13 @@ def sequence_touches(kept: DataFrame, config: AttributionConfig = DEFAULT_CONFIG
     numbered per time slice; a broadcast table with one row per slice of a heavy
     visitor (built from the heavy visitors' rows only) holds each slice's offset
     and the visitor's total, turning slice-local numbers into journey numbers.
-    ``heavy`` may pass in a layout already computed from ``source``.
+    ``heavy`` may pass in a layout already computed from ``source``. With
+    ``keep_slice`` the result keeps its ``slice`` column, so a journey join
+    with the same layout reuses this step's (user_id, slice) partitioning.
     """
     source = kept if source is None else source
     if heavy is None:
-        heavy = heavy_users(source, config.heavy_user_rows)
+        heavy = materialize(heavy_users(source, config.heavy_user_rows))
     heavy_rows = source.join(F.broadcast(heavy.select("user_id")), "user_id", "left_semi")
     if source is not kept:
         heavy_rows = dedupe_touches(heavy_rows)
@@ -115,6 +117,7 @@ def sequence_touches(kept: DataFrame, config: AttributionConfig = DEFAULT_CONFIG
         seq.alias("touch_seq"),
         total.alias("total_touches"),
         touch_position(seq, total).alias("touch_position"),
+        *(["slice"] if keep_slice else []),
     )
 
 

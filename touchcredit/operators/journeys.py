@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from touchcredit.config import DEFAULT_CONFIG, AttributionConfig
 from touchcredit.operators.cleaning import touch_position
-from touchcredit.operators.skew import heavy_users, time_slice, with_heavy
+from touchcredit.operators.skew import heavy_users, materialize, time_slice, with_heavy
 
 JOURNEY_COLUMNS = [
     "log_id", "user_id", "touch_time", "channel", "campaign", "touch_seq", "total_touches", "touch_position",
@@ -34,11 +34,15 @@ def linear_weight(total):
 
 
 def _slices(touchpoints: DataFrame, conversions: DataFrame, config: AttributionConfig, heavy: DataFrame | None = None):
-    if heavy is None:
-        heavy = heavy_users(touchpoints, config.heavy_user_rows, count_col="total_touches")
-    touches = with_heavy(
-        touchpoints.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull()), heavy
-    ).withColumn("slice", F.coalesce(time_slice(F.col("timestamp")), F.lit(0).cast("long")))
+    known = touchpoints.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
+    if heavy is not None and "slice" in touchpoints.columns:
+        # Sequenced with this layout: reuse its slices (and its partitioning).
+        touches = known
+    else:
+        if heavy is None:
+            heavy = materialize(heavy_users(touchpoints, config.heavy_user_rows, count_col="total_touches"))
+        touches = with_heavy(known.drop("slice"), heavy).withColumn(
+            "slice", F.coalesce(time_slice(F.col("timestamp")), F.lit(0).cast("long")))
     last_slice = time_slice(F.col("converted_at"))
     reach = F.when(F.col("heavy_n").isNull(), F.array(F.lit(0).cast("long"))).when(
         last_slice < 0, F.array().cast("array<bigint>")

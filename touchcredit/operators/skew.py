@@ -46,6 +46,18 @@ def heavy_users(touches: DataFrame, heavy_user_rows: int, count_col: str | None
     )
 
 
+def materialize(heavy: DataFrame) -> DataFrame:
+    """Compute the (small) heavy table once and cut its lineage, so every plan that
+    uses it reads the stored rows instead of re-scanning the touches.
+
+    Uses the session's checkpoint folder; without one the table stays lazy.
+    """
+    sc = heavy.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        return heavy
+    return heavy.checkpoint(eager=True)
+
+
 def time_slice(ts: Column) -> Column:
     """Slice of a heavy visitor's row at instant ``ts``; -1 before the first touch, null if not heavy.
 

@@ -289,7 +289,7 @@ def markov_channel_attribution(spark: SparkSession, folder: str) -> DataFrame:
     from touchcredit.operators.markov import markov_attribution
 
     w = Workload(spark, folder)
-    return markov_attribution(w.touchpoints, w.conversions, w.config, w.heavy)
+    return markov_attribution(w.journey_touches(), w.conversions, w.config, w.heavy)
 
 
 def conversion_propensity(spark: SparkSession, folder: str) -> DataFrame:
@@ -297,4 +297,4 @@ def conversion_propensity(spark: SparkSession, folder: str) -> DataFrame:
     from touchcredit.operators.propensity import score_propensity, visitor_features
 
     w = Workload(spark, folder)
-    return score_propensity(visitor_features(w.touchpoints, w.conversions, w.config, w.heavy))
+    return score_propensity(visitor_features(w.journey_touches(), w.conversions, w.config, w.heavy))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchcredit.config import DEFAULT_CONFIG, AttributionConfig
 from touchcredit.operators import cleaning, journeys, kpis, models, star
-from touchcredit.operators.skew import heavy_users
+from touchcredit.operators.skew import heavy_users, materialize
 from touchcredit.sources import RawInputs, TableStore, default_store
 
 
@@ -46,12 +46,24 @@ class Workload:
     @cached_property
     def heavy(self) -> DataFrame | None:
         """Heavy-visitor layout shared by sequencing and the journey join (None: derive from touchpoints)."""
-        return heavy_users(self.parsed_touches, self.config.heavy_user_rows)
+        return materialize(heavy_users(self.parsed_touches, self.config.heavy_user_rows))
 
     @cached_property
-    def touchpoints(self) -> DataFrame:
+    def sequenced(self) -> DataFrame:
+        """Touchpoints plus their time-slice column, for joins that reuse the sequencing layout."""
         parsed = self.parsed_touches
-        return cleaning.sequence_touches(cleaning.dedupe_touches(parsed), self.config, source=parsed, heavy=self.heavy)
+        return cleaning.sequence_touches(cleaning.dedupe_touches(parsed), self.config, source=parsed,
+                                         heavy=self.heavy, keep_slice=True)
+
+    @cached_property
+    def touchpoints(self) -> DataFrame:
+        return self.sequenced.drop("slice")
+
+    def journey_touches(self) -> DataFrame:
+        """Touchpoints for joins: with their slices when sequenced here, else as assigned."""
+        if "sequenced" in self.__dict__ or "touchpoints" not in self.__dict__:
+            return self.sequenced
+        return self.touchpoints
 
     @cached_property
     def conversions(self) -> DataFrame:
@@ -64,11 +76,11 @@ class Workload:
     # -- journeys and models --------------------------------------------------
     @cached_property
     def journeys(self) -> DataFrame:
-        return journeys.user_journeys(self.touchpoints, self.conversions, self.config, heavy=self.heavy)
+        return journeys.user_journeys(self.journey_touches(), self.conversions, self.config, heavy=self.heavy)
 
     @cached_property
     def journeys_per_conversion(self) -> DataFrame:
-        return journeys.user_journeys(self.touchpoints, self.conversions, self.config, scope="conversion",
+        return journeys.user_journeys(self.journey_touches(), self.conversions, self.config, scope="conversion",
                                       heavy=self.heavy)
 
     @cached_property
