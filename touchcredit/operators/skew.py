@@ -55,7 +55,12 @@ def materialize(heavy: DataFrame) -> DataFrame:
     sc = heavy.sparkSession.sparkContext
     if not sc.getCheckpointDir():
         return heavy
-    return heavy.checkpoint(eager=True)
+    # Cached while checkpointing, so writing the checkpoint does not recompute it.
+    cached = heavy.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 def time_slice(ts: Column) -> Column:

@@ -298,3 +298,17 @@ def conversion_propensity(spark: SparkSession, folder: str) -> DataFrame:
 
     w = Workload(spark, folder)
     return score_propensity(visitor_features(w.journey_touches(), w.conversions, w.config, w.heavy))
+
+
+def position_based_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """U-shaped credit (40% first, 40% last, 20% over the middle) per channel, each conversion in full."""
+    from touchcredit.operators.rules import position_based
+
+    return position_based(Workload(spark, folder).journeys_per_conversion)
+
+
+def time_decay_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Credit halving every 7 days before the conversion, normalised per conversion, per channel."""
+    from touchcredit.operators.rules import time_decay
+
+    return time_decay(Workload(spark, folder).journeys_per_conversion)
