@@ -20,8 +20,11 @@ credited revenue of all converting paths is split in proportion to removal effec
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +38,10 @@ NO_CHANNEL = "(no channel)"
 
 MARKOV_COLUMNS = ["channel", "removal_effect", "attributed_revenue", "pct_credit", "model"]
 
+# The chain solver runs inside a task; ship this module's code with it, so the
+# workers need numpy and pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def transitions(touchpoints: DataFrame, conversions: DataFrame, config: AttributionConfig = DEFAULT_CONFIG,
                 heavy: DataFrame | None = None) -> DataFrame:
