@@ -60,7 +60,8 @@ def conversions_of_batch(batch_raw: DataFrame, config: AttributionConfig = DEFAU
 
 def user_credit(touchpoints: DataFrame, conversions: DataFrame, config: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
     """Exact credit per (visitor, channel) under the three models, with distinct conversions."""
-    return credit_sums(user_journeys(touchpoints, conversions, config), ["user_id", "channel"]).select(*CREDIT_COLUMNS)
+    folded = user_journeys(touchpoints, conversions, config, expand_copies=False)
+    return credit_sums(folded, ["user_id", "channel"]).select(*CREDIT_COLUMNS)
 
 
 def refresh_credit(credit: DataFrame, touchpoints: DataFrame, conversions: DataFrame, affected: DataFrame,

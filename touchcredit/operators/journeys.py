@@ -55,6 +55,19 @@ def _slices(touchpoints: DataFrame, conversions: DataFrame, config: AttributionC
     )
 
 
+def collapse_copies(conversions: DataFrame) -> DataFrame:
+    """Conversion rows that can pair, with identical rows folded into one carrying ``copies``.
+
+    Partial aggregation folds copies map-side, so a replayed export, however
+    large, costs one join row per distinct conversion row.
+    """
+    return (
+        conversions.where(F.col("user_id").isNotNull() & F.col("converted_at").isNotNull())
+        .groupBy("conversion_id", "user_id", "converted_at", "revenue")
+        .agg(F.count(F.lit(1)).alias("copies"))
+    )
+
+
 def _pairs(touches: DataFrame, convs: DataFrame) -> DataFrame:
     t = touches.alias("t")
     c = convs.alias("c")
@@ -74,7 +87,7 @@ def prefix_counts(touchpoints: DataFrame, conversions: DataFrame, config: Attrib
     so prefix_n is also the touch_seq of the conversion's last touch. Keyed by
     (user_id, conversion_id, converted_at); a repeated raw row gives one row.
     """
-    touches, convs = _slices(touchpoints, conversions, config, heavy)
+    touches, convs = _slices(touchpoints, collapse_copies(conversions), config, heavy)
     slim = _pairs(touches.select("user_id", "slice", "timestamp", "touch_seq"),
                   convs.select("user_id", "slice", "converted_at", "conversion_id", "revenue"))
     return slim.groupBy(
@@ -84,17 +97,21 @@ def prefix_counts(touchpoints: DataFrame, conversions: DataFrame, config: Attrib
 
 
 def user_journeys(touchpoints: DataFrame, conversions: DataFrame, config: AttributionConfig = DEFAULT_CONFIG,
-                  scope: str = "user", heavy: DataFrame | None = None) -> DataFrame:
+                  scope: str = "user", heavy: DataFrame | None = None, expand_copies: bool = True) -> DataFrame:
     """Journey rows with the three attribution weights.
 
     One row per (touchpoint row, conversion row) of the same non-null visitor
     with touch timestamp <= converted_at. No lookback limit; a conversion row
     present twice pairs twice. ``heavy`` may pass in the heavy-visitor layout
     the touchpoints were sequenced with, which saves recomputing it.
+
+    Identical conversion rows are joined once; with ``expand_copies`` False the
+    rows keep a ``copies`` column instead of being repeated, which is all an
+    aggregate over the journeys needs.
     """
     if scope not in ("user", "conversion"):
         raise ValueError("scope is 'user' or 'conversion'")
-    touches, convs = _slices(touchpoints, conversions, config, heavy)
+    touches, convs = _slices(touchpoints, collapse_copies(conversions), config, heavy)
     if scope == "conversion":
         # Touches paired with a conversion are a prefix of the visitor's time
         # order, so their per-conversion number is touch_seq and their count is
@@ -116,7 +133,7 @@ def user_journeys(touchpoints: DataFrame, conversions: DataFrame, config: Attrib
         position = touch_position(seq, total)
         first_w = F.when(seq == 1, 1).otherwise(0)
         last_w = F.when(seq == total, 1).otherwise(0)
-    return p.select(
+    rows = p.select(
         F.col("t.log_id").alias("log_id"),
         F.col("t.user_id").alias("user_id"),
         F.col("t.timestamp").alias("touch_time"),
@@ -131,4 +148,9 @@ def user_journeys(touchpoints: DataFrame, conversions: DataFrame, config: Attrib
         linear_weight(total).alias("linear_weight"),
         first_w.cast("int").alias("first_touch_weight"),
         last_w.cast("int").alias("last_touch_weight"),
+        F.col("c.copies").alias("copies"),
     )
+    if not expand_copies:
+        return rows
+    repeated = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    return repeated.drop("copy", "copies")

@@ -19,9 +19,15 @@ MODEL_COLUMNS = ["channel", "attributed_revenue", "conversions", "pct_credit", "
 _WEIGHTS = {FIRST_TOUCH: "first_touch_weight", LAST_TOUCH: "last_touch_weight", LINEAR: "linear_weight"}
 
 
+def _weighted_revenue(journeys: DataFrame):
+    """Revenue per journey row, times its copies when repeated rows are folded."""
+    rev = F.col("revenue")
+    return rev * F.col("copies").cast("decimal(20,0)") if "copies" in journeys.columns else rev
+
+
 def credit_sums(journeys: DataFrame, by: list[str]) -> DataFrame:
     """Per group: exact credited sums of the three models and distinct conversions touched."""
-    rev = F.col("revenue")
+    rev = _weighted_revenue(journeys)
     return journeys.groupBy(*by).agg(
         F.sum(rev * F.col("first_touch_weight")).cast(_EXACT).alias("first_sum"),
         F.sum(rev * F.col("last_touch_weight")).cast(_EXACT).alias("last_sum"),
@@ -70,8 +76,9 @@ def single_model(journeys: DataFrame, model: str) -> DataFrame:
 
 def channel_revenue(journeys: DataFrame) -> DataFrame:
     """Linear revenue (exact sum, rounded half up to 2 places) and distinct conversions per channel."""
+    rev = _weighted_revenue(journeys)
     return journeys.groupBy("channel").agg(
-        round_half_up(F.sum(F.col("revenue") * F.col("linear_weight")), 2).cast("decimal(38,2)").alias("linear_revenue"),
+        round_half_up(F.sum(rev * F.col("linear_weight")), 2).cast("decimal(38,2)").alias("linear_revenue"),
         F.count_distinct("conversion_id").alias("conversions"),
     )
 

@@ -162,7 +162,7 @@ def attribution_models_per_conversion(spark: SparkSession, folder: str) -> DataF
 
 
 def campaign_attribution(spark: SparkSession, folder: str) -> DataFrame:
-    return models.attribute(Workload(spark, folder).journeys, ["channel", "campaign"])
+    return models.attribute(Workload(spark, folder).folded_journeys, ["channel", "campaign"])
 
 
 def model_comparison(spark: SparkSession, folder: str) -> DataFrame:

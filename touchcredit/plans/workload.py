@@ -83,17 +83,28 @@ class Workload:
         return journeys.user_journeys(self.journey_touches(), self.conversions, self.config, scope="conversion",
                                       heavy=self.heavy)
 
+    @cached_property
+    def folded_journeys(self) -> DataFrame:
+        """Journey rows with repeated conversion rows folded into a ``copies`` column, for aggregates."""
+        return journeys.user_journeys(self.journey_touches(), self.conversions, self.config, heavy=self.heavy,
+                                      expand_copies=False)
+
+    @cached_property
+    def folded_journeys_per_conversion(self) -> DataFrame:
+        return journeys.user_journeys(self.journey_touches(), self.conversions, self.config, scope="conversion",
+                                      heavy=self.heavy, expand_copies=False)
+
     @cached_property
     def models(self) -> DataFrame:
-        return models.attribute(self.journeys)
+        return models.attribute(self.folded_journeys)
 
     @cached_property
     def models_per_conversion(self) -> DataFrame:
-        return models.attribute(self.journeys_per_conversion)
+        return models.attribute(self.folded_journeys_per_conversion)
 
     @cached_property
     def channel_revenue(self) -> DataFrame:
-        return models.channel_revenue(self.journeys)
+        return models.channel_revenue(self.folded_journeys)
 
     @cached_property
     def channels(self) -> DataFrame:
