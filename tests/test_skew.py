@@ -53,3 +53,13 @@ def test_independent_of_partitioning(spark, data_dir):
     shuffled.raw._cache["t"] = w.raw.touch_logs.repartition(13)
     shuffled.raw._cache["c"] = w.raw.crm_records.repartition(5)
     assert _same(w.models, shuffled.models)
+
+
+def test_shuffled_heavy_layout_unchanged(spark, data_dir, pair):
+    """A heavy table over the broadcast limit is joined by shuffle, with the same results."""
+    plain, _ = pair
+    config = dataclasses.replace(DEFAULT_CONFIG, heavy_user_rows=7, heavy_broadcast_rows=0)
+    shuffled = Workload(spark, f"{data_dir}/odd", config)
+    assert _same(plain.touchpoints, shuffled.touchpoints)
+    assert _same(plain.journeys, shuffled.journeys)
+    assert _same(models.attribute(plain.journeys), models.attribute(shuffled.journeys))

@@ -41,6 +41,8 @@ class AttributionConfig:
     heavy_user_rows: a visitor with more touches than this is a heavy key. Its
         journey is numbered in time slices and its join with conversions is
         salted, so no single task holds a whole heavy journey.
+    heavy_broadcast_rows: the heavy-visitor table (and its slice offsets) is
+        broadcast when it has at most this many rows, and shuffled otherwise.
     """
 
     source_tz: str = "Asia/Kolkata"
@@ -53,6 +55,7 @@ class AttributionConfig:
     roas_target: float = 2.0
     equal_share: float = 16.7
     heavy_user_rows: int = 1_000_000
+    heavy_broadcast_rows: int = 1_000_000
 
     @property
     def channel_names(self) -> list[str]:

@@ -73,7 +73,7 @@ def sequence_touches(kept: DataFrame, config: AttributionConfig = DEFAULT_CONFIG
     Rows without a visitor id get null numbers and position 'middle'.
 
     Heavy visitors are found by a cheap partial aggregate over ``source`` and are
-    numbered per time slice; a broadcast table with one row per slice of a heavy
+    numbered per time slice; a table with one row per slice of a heavy
     visitor (built from the heavy visitors' rows only) holds each slice's offset
     and the visitor's total, turning slice-local numbers into journey numbers.
     ``heavy`` may pass in a layout already computed from ``source``. With
@@ -82,8 +82,8 @@ def sequence_touches(kept: DataFrame, config: AttributionConfig = DEFAULT_CONFIG
     """
     source = kept if source is None else source
     if heavy is None:
-        heavy = materialize(heavy_users(source, config.heavy_user_rows))
-    heavy_rows = source.join(F.broadcast(heavy.select("user_id")), "user_id", "left_semi")
+        heavy = materialize(heavy_users(source, config.heavy_user_rows), config.heavy_broadcast_rows)
+    heavy_rows = source.join(heavy.select("user_id"), "user_id", "left_semi")
     if source is not kept:
         heavy_rows = dedupe_touches(heavy_rows)
     offsets = (
@@ -108,7 +108,9 @@ def sequence_touches(kept: DataFrame, config: AttributionConfig = DEFAULT_CONFIG
         F.row_number().over(order).alias("local_seq"),
         F.count(F.lit(1)).over(whole).alias("slice_total"),
     )
-    numbered = numbered.join(F.broadcast(offsets), ["user_id", "slice"], "left")
+    # The window already clustered the touches on (user_id, slice), so this
+    # join moves only the offsets (or broadcasts them, when small, at run time).
+    numbered = numbered.join(offsets, ["user_id", "slice"], "left")
     known = F.col("user_id").isNotNull()
     seq = F.when(known, F.col("local_seq") + F.coalesce(F.col("slice_offset"), F.lit(0))).cast("long")
     total = F.when(known, F.coalesce(F.col("heavy_total"), F.col("slice_total"))).cast("long")

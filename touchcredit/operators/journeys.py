@@ -40,7 +40,8 @@ def _slices(touchpoints: DataFrame, conversions: DataFrame, config: AttributionC
         touches = known
     else:
         if heavy is None:
-            heavy = materialize(heavy_users(touchpoints, config.heavy_user_rows, count_col="total_touches"))
+            heavy = materialize(heavy_users(touchpoints, config.heavy_user_rows, count_col="total_touches"),
+                                config.heavy_broadcast_rows)
         touches = with_heavy(known.drop("slice"), heavy).withColumn(
             "slice", F.coalesce(time_slice(F.col("timestamp")), F.lit(0).cast("long")))
     last_slice = time_slice(F.col("converted_at"))

@@ -7,8 +7,9 @@ and windows and joins key on (user_id, slice). Light visitors keep a single
 slice 0, so for them nothing changes.
 
 The heavy table has at most (touch rows / heavy_user_rows) rows, because each
-of its visitors has more than heavy_user_rows touches; that bound is what
-makes broadcasting it safe at any data size.
+of its visitors has more than heavy_user_rows touches. It is still counted once
+stored, and broadcast only when that count is within a row limit; beyond it,
+joins with it shuffle and adaptive execution splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -46,11 +47,14 @@ def heavy_users(touches: DataFrame, heavy_user_rows: int, count_col: str | None
     )
 
 
-def materialize(heavy: DataFrame) -> DataFrame:
+def materialize(heavy: DataFrame, broadcast_rows: int) -> DataFrame:
     """Compute the (small) heavy table once and cut its lineage, so every plan that
     uses it reads the stored rows instead of re-scanning the touches.
 
-    Uses the session's checkpoint folder; without one the table stays lazy.
+    The stored table is counted; with at most ``broadcast_rows`` rows it carries
+    a broadcast hint, so joins with it leave the touches where they are. Uses
+    the session's checkpoint folder; without one the table stays lazy and
+    unhinted, and adaptive execution broadcasts it at run time if it is small.
     """
     sc = heavy.sparkSession.sparkContext
     if not sc.getCheckpointDir():
@@ -58,9 +62,10 @@ def materialize(heavy: DataFrame) -> DataFrame:
     # Cached while checkpointing, so writing the checkpoint does not recompute it.
     cached = heavy.persist()
     try:
-        return cached.checkpoint(eager=True)
+        stored = cached.checkpoint(eager=True)
     finally:
         cached.unpersist()
+    return F.broadcast(stored) if stored.count() <= broadcast_rows else stored
 
 
 def time_slice(ts: Column) -> Column:
@@ -74,5 +79,5 @@ def time_slice(ts: Column) -> Column:
 
 
 def with_heavy(df: DataFrame, heavy: DataFrame) -> DataFrame:
-    """Left-join the heavy layout onto rows keyed by user_id (broadcast: size bounded, see module doc)."""
-    return df.join(F.broadcast(heavy), "user_id", "left")
+    """Left-join the heavy layout onto rows keyed by user_id (broadcast when ``materialize`` allowed it)."""
+    return df.join(heavy, "user_id", "left")

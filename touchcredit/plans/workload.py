@@ -46,7 +46,7 @@ class Workload:
     @cached_property
     def heavy(self) -> DataFrame | None:
         """Heavy-visitor layout shared by sequencing and the journey join (None: derive from touchpoints)."""
-        return materialize(heavy_users(self.parsed_touches, self.config.heavy_user_rows))
+        return materialize(heavy_users(self.parsed_touches, self.config.heavy_user_rows), self.config.heavy_broadcast_rows)
 
     @cached_property
     def sequenced(self) -> DataFrame:
