@@ -4,6 +4,8 @@ Only the visitors a batch touches are recomputed. A late touch renumbers its
 visitor's whole journey (total_touches is on every row), so the unit of work is
 the visitor: the stored rows of affected visitors are re-read, merged with the
 batch, deduplicated and re-sequenced; everyone else's rows are carried over.
+Rows without a visitor id are never numbered, so for them the unit is only the
+(timestamp, channel) a batch row may duplicate, not every anonymous row.
 
 Credit is kept per (visitor, channel) as exact sums. Conversions belong to one
 visitor, so channel totals and distinct-conversion counts are sums over
@@ -30,15 +32,34 @@ _BASE = ["log_id", "user_id", "timestamp", "channel", "campaign"]
 CREDIT_COLUMNS = ["user_id", "channel", "first_sum", "last_sum", "linear_sum", "conversions"]
 
 
-def _users(df: DataFrame) -> DataFrame:
-    return df.select(F.col("user_id").alias("affected_user")).distinct()
-
-
 def _matching(df: DataFrame, users: DataFrame, how: str) -> DataFrame:
     """Rows of ``df`` whose user_id is (semi) or is not (anti) in ``users``; null matches null."""
     return df.join(users, df["user_id"].eqNullSafe(users["affected_user"]), how)
 
 
+def _with_unit(df: DataFrame) -> DataFrame:
+    """Adds the unit a touch row belongs to: (user_id, null, null) for a known
+    visitor, (null, timestamp, channel) for a row without one."""
+    anonymous = F.col("user_id").isNull()
+    return df.select(
+        "*",
+        F.col("user_id").alias("unit_user"),
+        F.when(anonymous, F.col("timestamp")).alias("unit_time"),
+        F.when(anonymous, F.col("channel")).alias("unit_channel"),
+    )
+
+
+def _in_units(df: DataFrame, units: DataFrame, how: str) -> DataFrame:
+    """Rows of ``df`` whose unit is (semi) or is not (anti) one of ``units``; null matches null."""
+    d = _with_unit(df)
+    same = (
+        d["unit_user"].eqNullSafe(units["affected_user"])
+        & d["unit_time"].eqNullSafe(units["affected_time"])
+        & d["unit_channel"].eqNullSafe(units["affected_channel"])
+    )
+    return d.join(units, same, how).drop("unit_user", "unit_time", "unit_channel")
+
+
 def merge_touches(stored: DataFrame, batch_raw: DataFrame, config: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
     """Stored touchpoints with a raw batch merged in, equal to cleaning all rows at once.
 
@@ -46,10 +67,14 @@ def merge_touches(stored: DataFrame, batch_raw: DataFrame, config: AttributionCo
     keeps the lower log_id; merging the same batch twice changes nothing.
     """
     batch = parse_touches(batch_raw, config)
-    affected = _users(batch)
-    combined = _matching(stored, affected, "left_semi").select(*_BASE).unionByName(batch.select(*_BASE))
+    units = _with_unit(batch).select(
+        F.col("unit_user").alias("affected_user"),
+        F.col("unit_time").alias("affected_time"),
+        F.col("unit_channel").alias("affected_channel"),
+    ).distinct()
+    combined = _in_units(stored, units, "left_semi").select(*_BASE).unionByName(batch.select(*_BASE))
     renumbered = sequence_touches(dedupe_touches(combined), config, source=combined)
-    kept = _matching(stored, affected, "left_anti")
+    kept = _in_units(stored, units, "left_anti")
     return kept.select(*TOUCHPOINT_COLUMNS).unionByName(renumbered.select(*TOUCHPOINT_COLUMNS))
 
 
