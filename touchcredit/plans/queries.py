@@ -119,7 +119,7 @@ def approx_unique_users_by_channel(spark: SparkSession, folder: str) -> DataFram
 
 
 def approx_conversions_by_channel(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.approx_conversions_by_channel(Workload(spark, folder).journeys)
+    return profiling.approx_conversions_by_channel(Workload(spark, folder).folded_journeys)
 
 
 def approx_daily_visitors(spark: SparkSession, folder: str) -> DataFrame:
