@@ -102,7 +102,7 @@ def daily_conversions(spark: SparkSession, folder: str) -> DataFrame:
 
 def unique_users(spark: SparkSession, folder: str) -> DataFrame:
     w = Workload(spark, folder)
-    return profiling.unique_users(w.touchpoints, w.conversions, w.journeys)
+    return profiling.unique_users(w.touchpoints, w.conversions, w.folded_journeys)
 
 
 def repeat_buyers(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,12 +176,12 @@ def journey_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 def attribution_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     w = Workload(spark, folder)
-    return models.attribution_reconciliation(w.models, w.journeys, w.conversions)
+    return models.attribution_reconciliation(w.models, w.folded_journeys, w.conversions)
 
 
 def unattributed_conversions(spark: SparkSession, folder: str) -> DataFrame:
     w = Workload(spark, folder)
-    return models.unattributed_conversions(w.conversions, w.touchpoints, w.journeys)
+    return models.unattributed_conversions(w.conversions, w.touchpoints, w.folded_journeys)
 
 
 # -- KPIs -----------------------------------------------------------------------
