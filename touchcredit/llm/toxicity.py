@@ -7,8 +7,8 @@ against the drift. The extreme-value law for such passages in clean text of the
 same length says how surprising each one is; a text's surprises are added up and
 calibrated to a probability.
 
-Words are runs of letters and digits, with A-Z lower-cased, hashed to a fixed
-number of counters. Labels are learnt from the rows given for it only. Null and
+Words are runs of letters and digits, with A-Z lower-cased. A word scores as the
+better of itself and its stem; both are hashed to a fixed number of counters. Labels are learnt from the rows given for it only. Null and
 empty texts have no passage and score like any text without one. Repeated rows
 score alike; an empty table gives an empty result; other columns are ignored.
 """
@@ -25,16 +25,28 @@ from pyspark.sql import functions as F
 
 from touchcredit.llm.linear import calibrate, logistic
 from touchcredit.llm.quality import sample_texts
-from touchcredit.llm.words import ALPHANUMERIC, Texts, slices
+from touchcredit.llm.words import ALPHANUMERIC, Texts, mix, slices
 
 BITS = 18
-#: Weight of the prior in words, least z-score of a word that counts, and cost of every word.
-PRIOR_WORDS, LEAST_Z, DRIFT = 10_000.0, 4.0, 0.15
+#: Characters of a word's stem, which inflected forms share.
+STEM = 4
+#: Weight of the prior as a share of the corpus, least z-score of a word that counts, and cost of every word.
+PRIOR, LEAST_Z, DRIFT = 0.01, 8.0, 0.15
 #: Expected number of equally good passages in clean text, below which a passage is significant.
 SIGNIFICANT = 0.05
 TOXIC_FROM = 0.3
 
 
+def counters(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The counters of each word, one for the word and one for its stem, and the number of its text."""
+    starts, ends, owner = texts.words(ALPHANUMERIC)
+    hashes = texts.hasher(folded=True)
+    characters = np.append(np.flatnonzero(texts.code_points()), len(texts.data))
+    stem_end = characters[np.minimum(np.searchsorted(characters, starts) + STEM, len(characters) - 1)]
+    keys = [hashes(starts, ends), mix(hashes(starts, np.minimum(ends, stem_end)) + np.uint64(1))]
+    return np.stack([(k >> np.uint64(64 - BITS)).astype(np.int64) for k in keys]), owner
+
+
 @dataclass
 class PassageModel:
     """Word scores and the law of the best passage in clean text."""
@@ -47,8 +59,8 @@ class PassageModel:
 
     def passages(self, texts: Texts) -> list[tuple[int, int, int, float]]:
         """Significant passages: text number, first and last word, and surprise (negative log of the expected number)."""
-        starts, ends, owner = texts.words(ALPHANUMERIC)
-        gains = self.scores[texts.hasher(folded=True)(starts, ends) >> np.uint64(64 - BITS)]
+        at, owner = counters(texts)
+        gains = self.scores[at].max(0)
         sizes, found = np.bincount(owner, minlength=len(texts)), []
         first_word = np.concatenate([[0], np.cumsum(sizes)])
         rising = np.flatnonzero(gains > DRIFT)
@@ -105,9 +117,8 @@ def word_totals(texts: DataFrame) -> np.ndarray:
         for batch in batches:
             toxic = batch["toxic"].to_numpy(zero_copy_only=False).astype(np.int64)
             for part in slices(batch["text"]):
-                starts, ends, owner = part.words(ALPHANUMERIC)
-                at = (part.hasher(folded=True)(starts, ends) >> np.uint64(64 - BITS)).astype(np.int64)
-                total += np.bincount(at + (toxic[part.first + owner] << BITS), minlength=len(total))
+                at, owner = counters(part)
+                total += np.bincount((at + (toxic[part.first + owner] << BITS)).ravel(), minlength=len(total))
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["at", "times"])
 
@@ -119,7 +130,7 @@ def word_totals(texts: DataFrame) -> np.ndarray:
 
 def word_scores(totals: np.ndarray) -> np.ndarray:
     """Log-odds with a Dirichlet prior in proportion to the corpus; 0 unless clearly positive."""
-    prior = PRIOR_WORDS * (totals.sum(0) + 0.5) / (totals.sum() + 0.5 * totals.shape[1])
+    prior = PRIOR * (totals.sum(0) + 0.5)
     seen = totals + prior
     odds = np.log(seen) - np.log(seen.sum(1, keepdims=True) - seen)
     difference = odds[1] - odds[0]
