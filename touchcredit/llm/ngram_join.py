@@ -6,9 +6,10 @@ similar sets can differ in, so similar sets agree on a whole range: its hash is
 key under which they meet. Sets that share a key are compared with the most
 shared one among them: the others form a prefix tree in global order, and a walk
 down the tree counts common n-grams once for all sets that begin alike, leaving
-every branch whose remaining length can't bring enough. Keys whose sets are still
-in different groups then have these pairs compared too, so no link is lost, while
-a large group of near copies costs one comparison each.
+every branch whose remaining length can't bring enough. Where sets under a key are
+still in different groups, their pairs are compared too, so no link is lost. N-grams
+that only one of these sets has rule out most such pairs beforehand: near copies
+that each differ from a common text in their own way are compared with that text only.
 
 Words are parted by ASCII white space, with A-Z lower-cased. A text with fewer
 words than an n-gram has its whole sequence as one; without words, the set is
@@ -186,6 +187,22 @@ def _grams_of(documents: DataFrame, nodes: DataFrame, n: int) -> DataFrame:
     return stored(sets.dropDuplicates(["node"]), "ngram-sets")
 
 
+def _common_sizes(sets: DataFrame) -> DataFrame:
+    """Per set (node): its size, and how many of its n-grams another of the sets has too."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, grams in zip(batch["node"].to_pylist(), batch["grams"], strict=True):
+                values = np.frombuffer(grams.as_buffer(), np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(np.full(len(values), node))], ["gram", "node"])
+
+    grams = sets.select("node", "grams").mapInArrow(run, "gram long, node long")
+    alone = grams.groupBy("gram").agg(F.min("node").alias("node"), F.count(F.lit(1)).alias("sets")).where("sets = 1").groupBy("node").agg(F.count(F.lit(1)).alias("alone"))
+    size = (F.octet_length("grams") / 8).cast("long")
+    return sets.select("node", size.alias("size")).join(alone, "node", "left").select(
+        "node", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("common"))
+
+
 def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (centre, node) that are similar enough, as edges (a, b)."""
     trees = pairs.groupBy("centre").agg(F.ceil(F.count(F.lit(1)) / F.lit(TREE_SETS)).alias("trees"))
@@ -228,12 +245,15 @@ def similar_sets(documents: DataFrame, n: int, percent: int) -> tuple[DataFrame,
     groups = connected_components(links)
 
     placed = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    lengths = sets.select("node", (F.length("grams") / 8).cast("long").alias("size"))
     open_keys = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
-    placed = stored(placed.join(open_keys, "key").join(lengths, "node"), "open-keys")
-    other = placed.select("key", *[F.col(c).alias(f"other_{c}") for c in ("node", "component", "size")])
-    rest = placed.join(other, "key").where(
-        f"component < other_component and 100 * least(size, other_size) >= {percent} * greatest(size, other_size)")
+    placed = stored(placed.join(open_keys, "key"), "open-keys")
+    placed = placed.join(_common_sizes(sets.join(placed.select("node").distinct(), "node")), "node")
+    # Two sets have at most the smaller one's common n-grams in common, which bounds the partner's size.
+    placed = placed.withColumn("most", F.expr(f"(100 + {percent}) * common div {percent} - size"))
+    smallest = placed.groupBy("key").agg(F.min("size").alias("smallest"))
+    placed = stored(placed.join(smallest, "key").where("smallest <= most").drop("smallest"), "open-keys")
+    other = placed.select("key", *[F.col(c).alias(f"other_{c}") for c in ("node", "component", "size", "most")])
+    rest = placed.join(other, (placed["key"] == other["key"]) & F.expr("component < other_component and other_size <= most and size <= other_most"))
     rest = rest.select(F.greatest("node", "other_node").alias("centre"), F.least("node", "other_node").alias("node")).distinct()
     tested = pairs.select(F.greatest("centre", "node").alias("centre"), F.least("centre", "node").alias("node"))
     rest = stored(rest.join(tested, ["centre", "node"], "left_anti"), "open-pairs")
