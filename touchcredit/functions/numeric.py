@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 # more, so rounding it to 4 places equals rounding the exact quotient.
 _NUMERATOR = "decimal(24,8)"
 _DENOMINATOR = "decimal(24,8)"
+_QUOTIENT = "decimal(38,14)"
 
 
 def _col(c: Column | str) -> Column:
@@ -21,16 +22,16 @@ def _col(c: Column | str) -> Column:
 
 
 def exact_ratio(numerator: Column | str, denominator: Column | str, scale: int = 1) -> Column:
-    """``scale * numerator / denominator`` as an exact decimal.
+    """``scale * numerator / denominator`` as a decimal, exact for operands under 10^16 (10^14 for percentages).
 
     Null when the denominator is zero or null, or the numerator is null.
     """
-    num = _col(numerator)
-    if scale != 1:
-        num = num * F.lit(scale)
-    num = num.try_cast(_NUMERATOR)
-    den = _col(denominator).try_cast(_DENOMINATOR)
-    return F.try_divide(num, F.nullif(den, F.lit(0).cast(_DENOMINATOR)))
+    num, den = _col(numerator), _col(denominator)
+    exact = F.try_divide((num * F.lit(scale) if scale != 1 else num).try_cast(_NUMERATOR),
+                         F.nullif(den.try_cast(_DENOMINATOR), F.lit(0).cast(_DENOMINATOR)))
+    # Operands of 10^16 and more don't fit these types; their ratio is taken in double precision.
+    large = F.try_divide(num.cast("double") * F.lit(float(scale)), F.nullif(den.cast("double"), F.lit(0.0)))
+    return F.coalesce(exact, large.try_cast(_QUOTIENT))
 
 
 def round_half_up(c: Column | str, places: int) -> Column:

@@ -56,7 +56,7 @@ def crm_kpis(conversions: DataFrame) -> DataFrame:
     return conversions.agg(
         F.count(F.lit(1)).alias("total_conversions"),
         round_half_up(F.sum("revenue"), 2).cast("decimal(38,2)").alias("total_revenue"),
-        round_half_up(F.avg("revenue"), 2).cast("decimal(38,2)").alias("avg_order_value"),
+        round_half_up(exact_ratio(F.sum("revenue"), F.count("revenue")), 2).cast("decimal(38,2)").alias("avg_order_value"),
     )
 
 

@@ -16,22 +16,23 @@ from touchcredit.functions import exact_ratio, round_half_up
 
 _EXACT = "decimal(38,8)"
 MODEL_COLUMNS = ["channel", "attributed_revenue", "conversions", "pct_credit", "model"]
-_WEIGHTS = {FIRST_TOUCH: "first_touch_weight", LAST_TOUCH: "last_touch_weight", LINEAR: "linear_weight"}
 
 
-def _weighted_revenue(journeys: DataFrame):
-    """Revenue per journey row, times its copies when repeated rows are folded."""
-    rev = F.col("revenue")
-    return rev * F.col("copies").cast("decimal(20,0)") if "copies" in journeys.columns else rev
+def _credit(journeys: DataFrame, weight: str) -> Column:
+    """Credited revenue per journey row, times its copies when repeated rows are folded.
+
+    The weight comes first and copies have few digits, so Spark keeps 8 decimal places.
+    """
+    credit = F.col("revenue") * F.col(weight)
+    return credit * F.col("copies").cast("decimal(11,0)") if "copies" in journeys.columns else credit
 
 
 def credit_sums(journeys: DataFrame, by: list[str]) -> DataFrame:
     """Per group: exact credited sums of the three models and distinct conversions touched."""
-    rev = _weighted_revenue(journeys)
     return journeys.groupBy(*by).agg(
-        F.sum(rev * F.col("first_touch_weight")).cast(_EXACT).alias("first_sum"),
-        F.sum(rev * F.col("last_touch_weight")).cast(_EXACT).alias("last_sum"),
-        F.sum(rev * F.col("linear_weight")).cast(_EXACT).alias("linear_sum"),
+        F.sum(_credit(journeys, "first_touch_weight")).cast(_EXACT).alias("first_sum"),
+        F.sum(_credit(journeys, "last_touch_weight")).cast(_EXACT).alias("last_sum"),
+        F.sum(_credit(journeys, "linear_weight")).cast(_EXACT).alias("linear_sum"),
         F.count_distinct("conversion_id").alias("conversions"),
     )
 
@@ -76,9 +77,8 @@ def single_model(journeys: DataFrame, model: str) -> DataFrame:
 
 def channel_revenue(journeys: DataFrame) -> DataFrame:
     """Linear revenue (exact sum, rounded half up to 2 places) and distinct conversions per channel."""
-    rev = _weighted_revenue(journeys)
     return journeys.groupBy("channel").agg(
-        round_half_up(F.sum(rev * F.col("linear_weight")), 2).cast("decimal(38,2)").alias("linear_revenue"),
+        round_half_up(F.sum(_credit(journeys, "linear_weight")), 2).cast("decimal(38,2)").alias("linear_revenue"),
         F.count_distinct("conversion_id").alias("conversions"),
     )
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,6 +53,13 @@ SPEND_SUMMARY_SCHEMA = T.StructType(
 TOUCH_HEADERS = {"User ID": "user_id", "Timestamp": "touch_time", "Channel": "channel", "Campaign": "campaign"}
 CRM_HEADERS = {"User ID": "user_id", "conversion_timestamp": "conversion_time"}
 
+#: CSV fields that mean a missing value.
+MISSING = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA",
+           "NULL", "NaN", "None", "n/a", "nan", "null"]
+#: Columns without which a table can't be used.
+KEYS = {"user_id", "touch_time", "conversion_time", "total_spend"}
+
+
 def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     """Rename the headers of ``mapping`` that are present; others pass through."""
     present = {k: v for k, v in mapping.items() if k in df.columns}
@@ -60,12 +67,26 @@ def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
 
 
 def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Columns of ``schema`` in order and type; a column the input lacks is null."""
-    present = set(df.columns)
-    return df.select([
-        (df[f"`{f.name}`"].try_cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
-        for f in schema.fields
-    ])
+    """Columns of ``schema`` in order and type.
+
+    A column that the input lacks is null, but a missing key column is an error.
+    Visitor ids may be text: numbers keep their value, others get a 64-bit hash,
+    the same in every table.
+    """
+    if absent := sorted(KEYS.intersection(schema.names) - set(df.columns)):
+        raise ValueError(f"missing columns: {', '.join(absent)}")
+
+    def column(f: T.StructField) -> Column:
+        if f.name not in df.columns:
+            return F.lit(None).cast(f.dataType)
+        value = df[f"`{f.name}`"]
+        cast = value.try_cast(f.dataType)
+        if f.name == "user_id" and isinstance(df.schema[f.name].dataType, T.StringType):
+            text = F.trim(value)
+            return F.coalesce(cast, F.when(text != "", F.xxhash64(text)))
+        return cast
+
+    return df.select([column(f).alias(f.name) for f in schema.fields])
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType, headers: dict[str, str], fmt: str) -> DataFrame:
@@ -75,6 +96,7 @@ def _read(spark: SparkSession, path: str, schema: T.StructType, headers: dict[st
         # Text columns stay text; numbers and instants are cast to the declared types.
         text = spark.read.csv(path, header=True, inferSchema=False, ignoreLeadingWhiteSpace=False,
                               ignoreTrailingWhiteSpace=False)
+        text = text.select([F.when(~text[f"`{c}`"].isin(MISSING), text[f"`{c}`"]).alias(c) for c in text.columns])
         return _conform(rename_columns(text, headers), schema)
     raise ValueError(f"unsupported input format {fmt!r}")
 

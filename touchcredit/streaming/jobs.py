@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from touchcredit.config import DEFAULT_CONFIG, AttributionConfig
@@ -11,24 +12,28 @@ from touchcredit.functions import local_date
 from touchcredit.operators import incremental as inc
 from touchcredit.operators import profiling
 from touchcredit.operators.cleaning import clean_conversions, clean_touchpoints, parse_touches
-from touchcredit.sources.raw import CRM_HEADERS, CRM_RECORDS_SCHEMA, TOUCH_HEADERS, TOUCH_LOGS_SCHEMA, rename_columns
+from touchcredit.sources.raw import CRM_HEADERS, CRM_RECORDS_SCHEMA, TOUCH_HEADERS, TOUCH_LOGS_SCHEMA
 from touchcredit.sources.store import TableStore
 
 
-def touch_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Raw touch rows as they land in ``folder``, with canonical column names."""
-    reader = spark.readStream.schema(TOUCH_LOGS_SCHEMA)
+def _stream(spark: SparkSession, folder: str, schema: T.StructType, headers: dict[str, str], files_per_batch: int | None) -> DataFrame:
+    """Files of a folder as they land; each may name its columns canonically or by display headers."""
+    shown = [T.StructField(header, schema[name].dataType) for header, name in headers.items() if header.lower() != name]
+    reader = spark.readStream.schema(T.StructType([*schema.fields, *shown]))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return rename_columns(reader.parquet(folder), TOUCH_HEADERS)
+    raw, names = reader.parquet(folder), {headers[f.name]: f.name for f in shown}
+    return raw.select([F.coalesce(raw[c], raw[f"`{names[c]}`"]).alias(c) if c in names else raw[c] for c in schema.names])
+
+
+def touch_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Raw touch rows as they land in ``folder``, with canonical column names."""
+    return _stream(spark, folder, TOUCH_LOGS_SCHEMA, TOUCH_HEADERS, files_per_batch)
 
 
 def crm_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Raw CRM rows as they land in ``folder``, with canonical column names."""
-    reader = spark.readStream.schema(CRM_RECORDS_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return rename_columns(reader.parquet(folder), CRM_HEADERS)
+    return _stream(spark, folder, CRM_RECORDS_SCHEMA, CRM_HEADERS, files_per_batch)
 
 
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
