@@ -235,12 +235,16 @@ def similar_sets(documents: DataFrame, n: int, percent: int) -> tuple[DataFrame,
     rows = stored(_sets(documents, n, percent), "set-keys")
     shared = _shared_keys(rows)
     # The set that shares most is the centre of its keys: in a group of near copies, the text they come from.
-    sizes = shared.groupBy("key").agg(F.count(F.lit(1)).alias("sets"))
-    weight = shared.join(sizes, "key").groupBy("node").agg(F.sum("sets").alias("weight"))
+    held = shared.groupBy("key").agg(F.count(F.lit(1)).alias("sets"))
+    weight = shared.join(held, "key").groupBy("node").agg(F.sum("sets").alias("weight"))
     weighed = shared.join(weight, "node")
     centres = weighed.groupBy("key").agg(F.max(F.struct("weight", "node"))["node"].alias("centre"))
-    pairs = stored(shared.join(centres, "key").where("node != centre").select("centre", "node").distinct(), "centre-pairs")
     sets = _grams_of(documents, shared.select("node").distinct(), n)
+    sizes = sets.select("node", F.octet_length("grams").alias("size"))
+    pairs = shared.join(centres, "key").where("node != centre").select("centre", "node").distinct()
+    pairs = pairs.join(sizes, "node").join(sizes.select(F.col("node").alias("centre"), F.col("size").alias("other_size")), "centre")
+    # Sets whose sizes are too far apart can't be similar.
+    pairs = stored(pairs.where(f"100 * least(size, other_size) >= {percent} * greatest(size, other_size)").select("centre", "node"), "centre-pairs")
     links = stored(_compare(pairs, sets, percent), "set-links")
     groups = connected_components(links)
 
