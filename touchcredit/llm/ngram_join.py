@@ -7,9 +7,12 @@ key under which they meet. Sets that share a key are compared with the most
 shared one among them: the others form a prefix tree in global order, and a walk
 down the tree counts common n-grams once for all sets that begin alike, leaving
 every branch whose remaining length can't bring enough. Where sets under a key are
-still in different groups, their pairs are compared too, so no link is lost. N-grams
-that only one of these sets has rule out most such pairs beforehand: near copies
-that each differ from a common text in their own way are compared with that text only.
+still in different groups, their pairs are compared too, so no link is lost.
+
+Each set also has a bitmap with a few bits per n-gram. Two sets differ in at least
+as many n-grams as their bitmaps differ in bits, so most unlike pairs are ruled out by
+their bitmaps, and only the sets of the others are read and compared. That bound needs
+a similarity of 50 percent or more.
 
 Words are parted by ASCII white space, with A-Z lower-cased. A text with fewer
 words than an n-gram has its whole sequence as one; without words, the set is
@@ -23,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchcredit.llm.components import connected_components
@@ -31,6 +34,9 @@ from touchcredit.llm.hash_filter import key_filter, passes
 from touchcredit.llm.stored import stored
 from touchcredit.llm.words import Texts, mix, ngrams, slices
 
+#: Words of the short form of a bitmap, in which sets under one key are compared first.
+SHORT_WORDS = 8
+
 #: Sets that one prefix tree holds at most; larger groups are split, each with its own copy of the centre.
 TREE_SETS = 2000
 
@@ -57,6 +63,38 @@ def set_hash(grams: np.ndarray) -> np.uint64:
     return mix(np.add.reduce(mix(grams), dtype=np.uint64, keepdims=True) + np.uint64(len(grams)))[0]
 
 
+def bitmap(grams: np.ndarray) -> np.ndarray:
+    """One bit per n-gram hash, in 64-bit words; their number is a power of two, with two to four bits per n-gram."""
+    size = max(64 * SHORT_WORDS, 2 << max(0, len(grams) - 1).bit_length())
+    bits = np.zeros(size, np.uint8)
+    bits[grams & np.uint64(size - 1)] = 1
+    return np.packbits(bits, bitorder="little").view(np.int64)
+
+
+def may_be_similar(percent: int) -> Column:
+    """Whether sizes and bitmaps (size, bits, other_size, other_bits) leave room for the similarity.
+
+    Of two bitmaps, the longer one has twice the words at most, and its halves are laid over each other.
+    """
+    words = "least(size(bits), size(other_bits))"
+    one, two = (f"zip_with(slice({b}, 1, {words}), slice({b}, size({b}) - {words} + 1, {words}), (x, y) -> x | y)" for b in ("bits", "other_bits"))
+    apart = f"aggregate(zip_with({one}, {two}, (x, y) -> bit_count(x ^ y)), 0, (sum, x) -> sum + x)"
+    return F.expr(f"100 * least(size, other_size) >= {percent} * greatest(size, other_size)") & F.expr(
+        f"(100 + {percent}) * {apart} <= (100 - {percent}) * (size + other_size)")
+
+
+def short_form(bits: str) -> list[Column]:
+    """The words of a bitmap laid over each other until ``SHORT_WORDS`` are left."""
+    return [F.expr(f"aggregate(filter({bits}, (x, i) -> i % {SHORT_WORDS} = {w}), 0L, (all, x) -> all | x)").alias(f"word{w}") for w in range(SHORT_WORDS)]
+
+
+def short_forms_near(percent: int) -> Column:
+    """``may_be_similar`` for short forms: one compiled expression, as it is asked of many pairs."""
+    apart = " + ".join(f"bit_count(word{w} ^ other_word{w})" for w in range(SHORT_WORDS))
+    return F.expr(f"100 * least(size, other_size) >= {percent} * greatest(size, other_size)") & F.expr(
+        f"(100 + {percent}) * ({apart}) <= (100 - {percent}) * (size + other_size)")
+
+
 class Keys:
     """Keys under which sets of at least ``percent`` similarity meet.
 
@@ -137,7 +175,7 @@ def similar(centre: np.ndarray, sets: list[np.ndarray], percent: int) -> list[in
 
 
 def _sets(documents: DataFrame, n: int, percent: int) -> DataFrame:
-    """Per row: doc_id, size of its set, hash of its set (null if empty) and keys."""
+    """Per row: doc_id, size of its set, hash of its set (null if empty), bitmap and keys."""
     make = Keys(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,13 +184,16 @@ def _sets(documents: DataFrame, n: int, percent: int) -> DataFrame:
                 sets = ngram_sets(texts, n)
                 sizes = np.array([len(s) for s in sets], np.int64)
                 nodes = np.array([set_hash(s) for s in sets], np.uint64).view(np.int64)
-                keys = [make.of(s).view(np.int64) for s in sets]
+                lists = [_list_array([f(s).view(np.int64) for s in sets]) for f in (bitmap, make.of)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(texts.first, len(texts)), pa.array(sizes), pa.array(nodes, mask=sizes == 0),
-                     pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32), np.concatenate(keys))],
-                    ["doc_id", "n_shingles", "node", "keys"])
+                    [batch["doc_id"].slice(texts.first, len(texts)), pa.array(sizes), pa.array(nodes, mask=sizes == 0), *lists],
+                    ["doc_id", "n_shingles", "node", "bits", "keys"])
+
+    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, node long, bits array<long>, keys array<long>")
+
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, node long, keys array<long>")
+def _list_array(lists: list[np.ndarray]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum([len(x) for x in lists])]).astype(np.int32), np.concatenate(lists))
 
 
 def _shared_keys(rows: DataFrame) -> DataFrame:
@@ -187,24 +228,9 @@ def _grams_of(documents: DataFrame, nodes: DataFrame, n: int) -> DataFrame:
     return stored(sets.dropDuplicates(["node"]), "ngram-sets")
 
 
-def _common_sizes(sets: DataFrame) -> DataFrame:
-    """Per set (node): its size, and how many of its n-grams another of the sets has too."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for node, grams in zip(batch["node"].to_pylist(), batch["grams"], strict=True):
-                values = np.frombuffer(grams.as_buffer(), np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(np.full(len(values), node))], ["gram", "node"])
-
-    grams = sets.select("node", "grams").mapInArrow(run, "gram long, node long")
-    alone = grams.groupBy("gram").agg(F.min("node").alias("node"), F.count(F.lit(1)).alias("sets")).where("sets = 1").groupBy("node").agg(F.count(F.lit(1)).alias("alone"))
-    size = (F.octet_length("grams") / 8).cast("long")
-    return sets.select("node", size.alias("size")).join(alone, "node", "left").select(
-        "node", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("common"))
-
-
-def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _compare(pairs: DataFrame, documents: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs (centre, node) that are similar enough, as edges (a, b)."""
+    sets = _grams_of(documents, pairs.select("node").union(pairs.select("centre")).distinct(), n)
     trees = pairs.groupBy("centre").agg(F.ceil(F.count(F.lit(1)) / F.lit(TREE_SETS)).alias("trees"))
     centres = trees.join(sets.withColumnRenamed("node", "centre"), "centre").select(
         "centre", F.explode(F.sequence(F.lit(0).cast("long"), F.col("trees") - 1)).alias("tree"), F.lit(None).cast("long").alias("node"), "grams")
@@ -234,35 +260,34 @@ def similar_sets(documents: DataFrame, n: int, percent: int) -> tuple[DataFrame,
     """Rows (doc_id, n_shingles, node) and components (node, component) of sets linked by similarity."""
     rows = stored(_sets(documents, n, percent), "set-keys")
     shared = _shared_keys(rows)
+    bitmaps = rows.where("node is not null").groupBy("node").agg(F.first("n_shingles").alias("size"), F.first("bits").alias("bits"))
+    bitmaps = stored(bitmaps.join(shared.select("node").distinct(), "node", "left_semi"), "bitmaps")
     # The set that shares most is the centre of its keys: in a group of near copies, the text they come from.
     held = shared.groupBy("key").agg(F.count(F.lit(1)).alias("sets"))
     weight = shared.join(held, "key").groupBy("node").agg(F.sum("sets").alias("weight"))
     weighed = shared.join(weight, "node")
     centres = weighed.groupBy("key").agg(F.max(F.struct("weight", "node"))["node"].alias("centre"))
-    sets = _grams_of(documents, shared.select("node").distinct(), n)
-    sizes = sets.select("node", F.octet_length("grams").alias("size"))
     pairs = shared.join(centres, "key").where("node != centre").select("centre", "node").distinct()
-    pairs = pairs.join(sizes, "node").join(sizes.select(F.col("node").alias("centre"), F.col("size").alias("other_size")), "centre")
-    # Sets whose sizes are too far apart can't be similar.
-    pairs = stored(pairs.where(f"100 * least(size, other_size) >= {percent} * greatest(size, other_size)").select("centre", "node"), "centre-pairs")
-    links = stored(_compare(pairs, sets, percent), "set-links")
+
+    def near(pairs: DataFrame) -> DataFrame:
+        others = bitmaps.select(F.col("node").alias("centre"), F.col("size").alias("other_size"), F.col("bits").alias("other_bits"))
+        return pairs.join(bitmaps, "node").join(others, "centre").where(may_be_similar(percent)).select("centre", "node")
+
+    pairs = stored(near(pairs), "centre-pairs")
+    links = stored(_compare(pairs, documents, n, percent), "set-links")
     groups = connected_components(links)
 
-    placed = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    # A centre has met all sets under its key; the others may still have links among them.
+    placed = shared.join(centres, "key").where("node != centre").join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
     open_keys = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
-    placed = stored(placed.join(open_keys, "key"), "open-keys")
-    placed = placed.join(_common_sizes(sets.join(placed.select("node").distinct(), "node")), "node")
-    # Two sets have at most the smaller one's common n-grams in common, which bounds the partner's size.
-    placed = placed.withColumn("most", F.expr(f"(100 + {percent}) * common div {percent} - size"))
-    smallest = placed.groupBy("key").agg(F.min("size").alias("smallest"))
-    placed = stored(placed.join(smallest, "key").where("smallest <= most").drop("smallest"), "open-keys")
-    other = placed.select("key", *[F.col(c).alias(f"other_{c}") for c in ("node", "component", "size", "most")])
-    rest = placed.join(other, (placed["key"] == other["key"]) & F.expr("component < other_component and other_size <= most and size <= other_most"))
-    rest = rest.select(F.greatest("node", "other_node").alias("centre"), F.least("node", "other_node").alias("node")).distinct()
+    placed = stored(placed.join(open_keys, "key").join(bitmaps.select("node", "size", *short_form("bits")), "node"), "open-keys")
+    other = placed.select(*[F.col(c).alias(f"other_{c}") for c in placed.columns])
+    rest = placed.join(other, F.expr("key = other_key and component < other_component") & short_forms_near(percent))
+    rest = near(rest.select(F.greatest("node", "other_node").alias("centre"), F.least("node", "other_node").alias("node")).distinct())
     tested = pairs.select(F.greatest("centre", "node").alias("centre"), F.least("centre", "node").alias("node"))
     rest = stored(rest.join(tested, ["centre", "node"], "left_anti"), "open-pairs")
     if not rest.isEmpty():
-        more = stored(_compare(rest, sets, percent), "set-links")
+        more = stored(_compare(rest, documents, n, percent), "set-links")
         if not more.isEmpty():
             groups = connected_components(links.union(more))
     return rows.select("doc_id", "n_shingles", "node"), groups
