@@ -45,6 +45,23 @@ def test_near_duplicates(spark, odd_documents, documents, n, percent):
     assert got == expected_components([tuple(r) for r in texts.collect()], n, percent)
 
 
+@pytest.mark.parametrize("percent", [60, 80, 90])
+def test_similar_sets_differ_alike_from_an_unlike_centre(percent):
+    random, pairs = np.random.default_rng(percent), 0
+    for _ in range(4000):
+        centre = np.unique(random.integers(0, 200, random.integers(5, 80)).astype(np.uint64))
+        one = np.setxor1d(centre, np.unique(random.integers(0, 200, random.integers(1, 40)).astype(np.uint64)))
+        two = np.setxor1d(one, np.unique(random.integers(0, 200, random.integers(1, 12)).astype(np.uint64)))
+        if not len(one) or not len(two) or 100 * len(np.intersect1d(one, two)) < percent * len(np.union1d(one, two)) or np.array_equal(two, centre):
+            continue
+        (grams, first, linked), (others, other_first, other_linked) = (ngram_join.telling_differences(centre, s, percent) for s in (one, two))
+        if linked and other_linked:
+            continue
+        pairs += 1
+        assert np.isin(grams if other_linked else grams[:first], others if linked else others[:other_first]).any()
+    assert pairs > 100
+
+
 def test_repeated_passage_goes_and_first_copy_stays(spark, odd_documents):
     passage = " ".join(f"Sentence {i} of the shared passage has words." for i in range(20))
     own = " ".join(f"Text {i} stands only here, in one document." for i in range(20))

@@ -7,7 +7,8 @@ key under which they meet. Sets that share a key are compared with the most
 shared one among them: the others form a prefix tree in global order, and a walk
 down the tree counts common n-grams once for all sets that begin alike, leaving
 every branch whose remaining length can't bring enough. Where sets under a key are
-still in different groups, their pairs are compared too, so no link is lost.
+still in different groups, two of them can only be similar if they differ from the
+centre in some of the same n-grams. Pairs that do are compared too, so no link is lost.
 
 Each set also has a bitmap with a few bits per n-gram. Two sets differ in at least
 as many n-grams as their bitmaps differ in bits, so most unlike pairs are ruled out by
@@ -34,8 +35,8 @@ from touchcredit.llm.hash_filter import key_filter, passes
 from touchcredit.llm.stored import stored
 from touchcredit.llm.words import Texts, mix, ngrams, slices
 
-#: Words of the short form of a bitmap, in which sets under one key are compared first.
-SHORT_WORDS = 8
+#: Bits of the shortest bitmap.
+LEAST_BITS = 512
 
 #: Sets that one prefix tree holds at most; larger groups are split, each with its own copy of the centre.
 TREE_SETS = 2000
@@ -65,7 +66,7 @@ def set_hash(grams: np.ndarray) -> np.uint64:
 
 def bitmap(grams: np.ndarray) -> np.ndarray:
     """One bit per n-gram hash, in 64-bit words; their number is a power of two, with two to four bits per n-gram."""
-    size = max(64 * SHORT_WORDS, 2 << max(0, len(grams) - 1).bit_length())
+    size = max(LEAST_BITS, 2 << max(0, len(grams) - 1).bit_length())
     bits = np.zeros(size, np.uint8)
     bits[grams & np.uint64(size - 1)] = 1
     return np.packbits(bits, bitorder="little").view(np.int64)
@@ -83,18 +84,6 @@ def may_be_similar(percent: int) -> Column:
         f"(100 + {percent}) * {apart} <= (100 - {percent}) * (size + other_size)")
 
 
-def short_form(bits: str) -> list[Column]:
-    """The words of a bitmap laid over each other until ``SHORT_WORDS`` are left."""
-    return [F.expr(f"aggregate(filter({bits}, (x, i) -> i % {SHORT_WORDS} = {w}), 0L, (all, x) -> all | x)").alias(f"word{w}") for w in range(SHORT_WORDS)]
-
-
-def short_forms_near(percent: int) -> Column:
-    """``may_be_similar`` for short forms: one compiled expression, as it is asked of many pairs."""
-    apart = " + ".join(f"bit_count(word{w} ^ other_word{w})" for w in range(SHORT_WORDS))
-    return F.expr(f"100 * least(size, other_size) >= {percent} * greatest(size, other_size)") & F.expr(
-        f"(100 + {percent}) * ({apart}) <= (100 - {percent}) * (size + other_size)")
-
-
 class Keys:
     """Keys under which sets of at least ``percent`` similarity meet.
 
@@ -228,32 +217,90 @@ def _grams_of(documents: DataFrame, nodes: DataFrame, n: int) -> DataFrame:
     return stored(sets.dropDuplicates(["node"]), "ngram-sets")
 
 
-def _compare(pairs: DataFrame, documents: DataFrame, n: int, percent: int) -> DataFrame:
-    """The pairs (centre, node) that are similar enough, as edges (a, b)."""
-    sets = _grams_of(documents, pairs.select("node").union(pairs.select("centre")).distinct(), n)
+def _beside_centres(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The sets of pairs (centre, node), those of one centre together and behind it; large groups are split."""
     trees = pairs.groupBy("centre").agg(F.ceil(F.count(F.lit(1)) / F.lit(TREE_SETS)).alias("trees"))
     centres = trees.join(sets.withColumnRenamed("node", "centre"), "centre").select(
         "centre", F.explode(F.sequence(F.lit(0).cast("long"), F.col("trees") - 1)).alias("tree"), F.lit(None).cast("long").alias("node"), "grams")
     members = pairs.join(sets, "node").join(trees, "centre").select("centre", F.pmod("node", "trees").alias("tree"), "node", "grams")
-    dealt = centres.union(members).repartition("centre", "tree").sortWithinPartitions("centre", "tree", F.asc_nulls_first("node"))
+    return centres.union(members).repartition("centre", "tree").sortWithinPartitions("centre", "tree", F.asc_nulls_first("node"))
+
+
+def _trees(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, np.ndarray, list[int], list[np.ndarray]]]]:
+    """Per batch of ``_beside_centres``: each centre, its n-grams, and the hashes and n-grams of the sets behind it."""
+    centre, grams = None, np.zeros(0, np.uint64)
+    for batch in batches:
+        # A tree that goes on in the next batch is continued there with the same centre.
+        nodes, groups, found = batch["node"].to_pylist(), batch["centre"].to_pylist(), []
+        start = 0
+        for row in range(len(nodes) + 1):
+            if row == len(nodes) or nodes[row] is None:
+                if row > start:
+                    found.append((centre, grams, nodes[start:row], [np.frombuffer(batch["grams"][i].as_buffer(), np.uint64) for i in range(start, row)]))
+                if row < len(nodes):
+                    centre, grams = groups[row], np.frombuffer(batch["grams"][row].as_py(), np.uint64)
+                start = row + 1
+        yield found
+
+
+def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (centre, node) that are similar enough, as edges (a, b)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        centre, grams = None, np.zeros(0, np.uint64)
-        for batch in batches:
-            # A tree that goes on in the next batch is continued there with the same centre.
-            nodes, groups, edges = batch["node"].to_pylist(), batch["centre"].to_pylist(), []
-            start = 0
-            for row in range(len(nodes) + 1):
-                if row == len(nodes) or nodes[row] is None:
-                    if row > start:
-                        held = [np.frombuffer(batch["grams"][i].as_buffer(), np.uint64) for i in range(start, row)]
-                        edges += [(centre, nodes[start + i]) for i in similar(grams, held, percent)]
-                    if row < len(nodes):
-                        centre, grams = groups[row], np.frombuffer(batch["grams"][row].as_py(), np.uint64)
-                    start = row + 1
+        for trees in _trees(batches):
+            edges = [(centre, nodes[i]) for centre, grams, nodes, held in trees for i in similar(grams, held, percent)]
             yield pa.RecordBatch.from_arrays([pa.array([e[i] for e in edges], pa.int64()) for i in (0, 1)], ["a", "b"])
 
-    return dealt.mapInArrow(run, "a long, b long")
+    return _beside_centres(pairs, sets).mapInArrow(run, "a long, b long")
+
+
+def telling_differences(centre: np.ndarray, grams: np.ndarray, percent: int) -> tuple[np.ndarray, int, bool]:
+    """N-grams in which a set differs from its centre, one of which any similar set of another group has too.
+
+    Returns them, how many of the first are enough if the other set isn't similar to the centre, and whether this one is.
+
+    Let S and T be similar and S not similar to the centre C. The differences of S and T from C overlap in
+    ``(|S^C| + |T^C| - |S^T|) / 2`` n-grams, which is more than half of ``|T^C| + r * (|C| - |T|)`` with
+    ``r = (100 - percent) / (100 + percent)``, and at least ``|T^C| - |S^T|`` and ``|S^C| - |S^T|``. In one order for all sets
+    of a centre, two sets with that overlap share one of their first n-grams. Those that the centre lacks come first, as
+    fewer sets have them.
+    """
+    added, missing = np.setdiff1d(grams, centre, assume_unique=True), np.setdiff1d(centre, grams, assume_unique=True)
+    apart, both = len(added) + len(missing), len(grams) + len(centre)
+    linked = (100 + percent) * apart <= (100 - percent) * both
+    most = min(apart, len(grams) * (100 - percent) // percent + 1)
+    overlap = ((100 + percent) * apart + (100 - percent) * (len(centre) - len(grams))) // (2 * (100 + percent))
+    first = min(most, apart - overlap)
+    return np.concatenate([added, missing])[: first if linked else most], first, linked
+
+
+def _other_pairs(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (centre, node) that may be similar, of sets (centre, node, component) of one centre and different components."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for trees in _trees(batches):
+            for centre, grams, nodes, held in trees:
+                found = [telling_differences(grams, h, percent) for h in held]
+                sizes = [len(f[0]) for f in found]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.full(sum(sizes), centre, np.int64)), pa.array(np.repeat(np.array(nodes, np.int64), sizes)),
+                    pa.array(np.concatenate([f[0] for f in found]).view(np.int64)),
+                    pa.array(np.concatenate([np.arange(len(f[0])) < f[1] for f in found])), pa.array(np.repeat([f[2] for f in found], sizes))],
+                    ["centre", "node", "gram", "first", "linked"])
+
+    told = _beside_centres(placed.select("centre", "node"), sets).mapInArrow(run, "centre long, node long, gram long, first boolean, linked boolean")
+    told = stored(told.join(placed, ["centre", "node"]), "differences")
+    # Only n-grams in which sets of different components differ from their centre can bring a new link.
+    met = told.groupBy("centre", "gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    told = told.join(met.select("centre", "gram"), ["centre", "gram"])
+    other = told.select(*[F.col(c).alias(f"other_{c}") for c in told.columns])
+    pairs = told.join(other, F.expr(
+        "centre = other_centre and gram = other_gram and component < other_component and (first or other_linked) and (other_first or linked)"))
+    return pairs.select(F.greatest("node", "other_node").alias("centre"), F.least("node", "other_node").alias("node")).distinct()
+
+
+def _nodes(pairs: DataFrame) -> DataFrame:
+    return pairs.select("node").union(pairs.select("centre")).distinct()
 
 
 def similar_sets(documents: DataFrame, n: int, percent: int) -> tuple[DataFrame, DataFrame]:
@@ -274,22 +321,19 @@ def similar_sets(documents: DataFrame, n: int, percent: int) -> tuple[DataFrame,
         return pairs.join(bitmaps, "node").join(others, "centre").where(may_be_similar(percent)).select("centre", "node")
 
     pairs = stored(near(pairs), "centre-pairs")
-    links = stored(_compare(pairs, documents, n, percent), "set-links")
+    links = stored(_compare(pairs, _grams_of(documents, _nodes(pairs), n), percent), "set-links")
     groups = connected_components(links)
 
     # A centre has met all sets under its key; the others may still have links among them.
-    placed = shared.join(centres, "key").where("node != centre").join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
+    placed = shared.join(centres, "key").where("node != centre").join(groups, "node", "left").select("key", "centre", "node", F.coalesce("component", "node").alias("component"))
     open_keys = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
-    placed = stored(placed.join(open_keys, "key").join(bitmaps.select("node", "size", *short_form("bits")), "node"), "open-keys")
-    other = placed.select(*[F.col(c).alias(f"other_{c}") for c in placed.columns])
-    rest = placed.join(other, F.expr("key = other_key and component < other_component") & short_forms_near(percent))
-    rest = near(rest.select(F.greatest("node", "other_node").alias("centre"), F.least("node", "other_node").alias("node")).distinct())
-    tested = pairs.select(F.greatest("centre", "node").alias("centre"), F.least("centre", "node").alias("node"))
-    rest = stored(rest.join(tested, ["centre", "node"], "left_anti"), "open-pairs")
-    if not rest.isEmpty():
-        more = stored(_compare(rest, documents, n, percent), "set-links")
+    placed = stored(placed.join(open_keys, "key").select("centre", "node", "component").distinct(), "open-sets")
+    if not placed.isEmpty():
+        sets = _grams_of(documents, _nodes(placed), n)
+        rest = stored(near(_other_pairs(placed, sets, percent)), "open-pairs")
+        more = stored(_compare(rest, sets, percent), "set-links")
         if not more.isEmpty():
-            groups = connected_components(links.union(more))
+            groups = connected_components(groups.toDF("a", "b").union(more))
     return rows.select("doc_id", "n_shingles", "node"), groups
 
 
