@@ -73,6 +73,13 @@ def test_repeated_passage_goes_and_first_copy_stays(spark, odd_documents):
     assert line_dedup.without_repeated(rows).count() == 5
 
 
+def test_short_text_beside_a_repeated_passage_stays(spark):
+    passage = "".join(f"Sentence {i} of the shared passage has words.\n" for i in range(20))
+    rows = spark.createDataFrame([(1, passage), (2, f"Own title\n{passage}12 May")], "doc_id long, text string")
+    left = {r.doc_id: r.text for r in line_dedup.without_repeated(rows).collect()}
+    assert left[1] == passage and left[2].startswith("Own title\n") and left[2].endswith("12 May")
+
+
 def test_mix_meets_targets(odd_documents, documents):
     texts = documents.select("doc_id", "text", "source").union(odd_documents.select("doc_id", "text", "source").where("doc_id != 8"))
     rows = mixing.mix(texts, mixing.word_count(F.col("text")), range_rows=7).join(texts.select("doc_id", F.xxhash64("text").alias("text_hash"), "source").distinct(), ["doc_id", "text_hash"]).collect()

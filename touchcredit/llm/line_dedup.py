@@ -10,7 +10,8 @@ Repeated chunks are found by hash first. A filter of their hashes, of bounded
 size, then lets through the texts of possible repeats only, and these are
 compared byte by byte with the first.
 
-Null and empty texts stay as they are. Repeated rows (equal doc_id and text) are
+What is not repeated stays, however short; only white space between removed chunks
+goes with them. Null and empty texts stay as they are. Repeated rows (equal doc_id and text) are
 one document: none is a repeat of the other. An empty table gives an empty one.
 Names of added columns start with ``chunk_``.
 """
@@ -28,7 +29,7 @@ from touchcredit.llm.hash_filter import key_filter, passes
 from touchcredit.llm.stored import stored
 from touchcredit.llm.words import Texts, mix, slices
 
-#: Least words of a chunk that may go; shorter leftovers between removed chunks go with them.
+#: Least words of a chunk that may go.
 MIN_WORDS = 10
 
 _PLACE = ["doc_id", "chunk_text_hash", "chunk_start"]
@@ -121,7 +122,7 @@ def remove_repeated(documents: DataFrame) -> DataFrame:
     borders = F.concat(F.array(F.lit(0).cast("long")), F.col("chunk_spans.chunk_end"))
     until = F.concat(F.col("chunk_spans.chunk_start"), F.array(F.octet_length("text").cast("long")))
     left = F.zip_with(borders, until, lambda a, b: F.substring(data, (a + 1).cast("int"), (b - a).cast("int")).cast("string"))
-    left = F.filter(left, lambda piece: F.regexp_count(piece, F.lit(r"[^\x20\x09-\x0D]+")) >= MIN_WORDS)
+    left = F.filter(left, lambda piece: piece.rlike(r"[^\x20\x09-\x0D]"))
     text = F.when(F.col("chunk_spans").isNull(), F.col("text")).otherwise(F.array_join(left, ""))
     columns = [text.alias("text") if c == "text" else documents[c] for c in documents.columns]
     return joined.select(*columns, F.coalesce(F.size("chunk_spans"), F.lit(0)).cast("long").alias("chunk_count"))
