@@ -80,6 +80,19 @@ def test_short_text_beside_a_repeated_passage_stays(spark):
     assert left[1] == passage and left[2].startswith("Own title\n") and left[2].endswith("12 May")
 
 
+def test_every_passage_of_fifty_words_goes_up_to_its_borders(spark):
+    random, rows, expected = np.random.default_rng(5), [], {}
+    for i in range(80):
+        # Made-up words; every second passage is a single sentence.
+        words = [f"{'été' if k % 9 == 4 else 'w'}{random.integers(10**6)}{'.' * (i % 2 and k % 14 == 13)}" for k in range(50 + i % 40)]
+        own = [" ".join(f"own{random.integers(10**9)}" for _ in range(random.integers(1, 60))) for _ in range(4)]
+        passage = " ".join(words)
+        rows += [(i, f"{own[0]} {passage} {own[1]}"), (1000 + i, f"{own[2]} {passage} {own[3]}")]
+        expected |= {i: rows[-2][1], 1000 + i: f"{own[2]} {own[3]}"}
+    left = line_dedup.remove_repeated(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in left} == expected
+
+
 def test_mix_meets_targets(odd_documents, documents):
     texts = documents.select("doc_id", "text", "source").union(odd_documents.select("doc_id", "text", "source").where("doc_id != 8"))
     rows = mixing.mix(texts, mixing.word_count(F.col("text")), range_rows=7).join(texts.select("doc_id", F.xxhash64("text").alias("text_hash"), "source").distinct(), ["doc_id", "text_hash"]).collect()

@@ -1,38 +1,43 @@
-"""Remove passages of several lines that stand elsewhere in the corpus.
-
-Texts are cut into lines, and long lines at sentence ends. A hash rolls over
-neighbouring lines, and a chunk begins where it is lower than before and after.
-So borders depend on the lines around them only: a passage is cut alike wherever
-it stands, and a chunk always has two lines or more. Of chunks with equal bytes,
-the first by doc_id stays and all others go, in any text.
-
-Repeated chunks are found by hash first. A filter of their hashes, of bounded
-size, then lets through the texts of possible repeats only, and these are
-compared byte by byte with the first.
-
-What is not repeated stays, however short; only white space between removed chunks
-goes with them. Null and empty texts stay as they are. Repeated rows (equal doc_id and text) are
-one document: none is a repeat of the other. An empty table gives an empty one.
-Names of added columns start with ``chunk_``.
+"""Remove passages that stand elsewhere in the corpus.
+
+A run of ``PASSAGE`` words or more that also stands at an earlier place (by doc_id,
+then by position) goes as a whole, in any text. Shorter passages go if they are
+whole chunks of lines. The first copy stays.
+
+Two kinds of runs are looked up by hash. Anchors have ``GRAM`` words; of all that
+begin and end in a passage's length, the one with the lowest hash is used, so every
+passage has an anchor that depends on its own words only. Chunks are some lines,
+cut where a hash that rolls over neighbouring lines is lowest. Runs that occur once
+are ruled out by a filter of bounded size. Each other one is laid over its first
+place and compared byte by byte, an anchor with the words around it, up to where
+the texts part.
+
+What is not repeated stays, however short; only white space between removed passages
+goes with them. Null and empty texts stay as they are. Repeated rows (equal doc_id
+and text) are one document: none is a repeat of the other. An empty table gives an
+empty one. Names of added columns start with ``chunk_``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchcredit.llm.hash_filter import key_filter, passes
 from touchcredit.llm.stored import stored
-from touchcredit.llm.words import Texts, mix, slices
+from touchcredit.llm.words import SLICE_BYTES, SPACED, Texts, mix, slices
 
-#: Least words of a chunk that may go.
+#: Words of a passage that always goes, and of an anchor.
+PASSAGE, GRAM = 50, 25
+#: Least words of a chunk of lines.
 MIN_WORDS = 10
 
-_PLACE = ["doc_id", "chunk_text_hash", "chunk_start"]
+_RANGE = ["chunk_from", "chunk_to", "chunk_around"]
 
 
 def line_breaks(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -73,59 +78,187 @@ def chunks(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
     return chunk_start[used], chunk_end[used], chunk_owner[used], hashes(chunk_start[used], chunk_end[used])
 
 
-def chunk_rows(documents: DataFrame, passing: np.ndarray | None = None) -> DataFrame:
-    """One row per chunk: its place, end and hash; with a filter, only chunks that pass it and also their bytes."""
-    keys = ["doc_id", "chunk_text_hash"]
-    names = [*_PLACE, "chunk_end", "chunk_hash"] + ["chunk_bytes"] * (passing is not None)
+def over_windows(values: np.ndarray, size: int, best: Callable) -> np.ndarray:
+    """The lowest or highest of each ``size`` values in a row, as ``best`` of two chooses."""
+    step = 1
+    while 2 * step <= size:
+        values = best(values[:-step], values[step:])
+        step *= 2
+    return best(values[: len(values) - size + step], values[size - step :])
+
+
+def anchors(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end, text number and hash of each anchor."""
+    starts, ends, owner = texts.words()
+    size = max(0, len(starts) - GRAM + 1)
+    same = np.flatnonzero(owner[:size] == owner[GRAM - 1 :][:size])
+    if not len(same):
+        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
+    starts, ends, owner = starts[same], ends[same + GRAM - 1], owner[same]
+    found = texts.hasher()(starts, ends)
+    window = PASSAGE - GRAM + 1
+    # No window crosses two texts.
+    lowest = over_windows(np.append(found, np.zeros(window - 1, np.uint64)), window, np.minimum)
+    lowest[np.append(owner, np.full(window - 1, -1))[window - 1 :] != owner] = 0
+    chosen = over_windows(np.append(np.zeros(window - 1, np.uint64), lowest), window, np.maximum) == found
+    return starts[chosen], ends[chosen], owner[chosen], found[chosen]
+
+
+def run_rows(documents: DataFrame, passing: np.ndarray | None = None) -> DataFrame:
+    """The hash of each anchor and chunk; with a filter, only those that pass it, with their places and the words to compare around them."""
+    names = ["chunk_hash"] + ["doc_id", "chunk_text", "chunk_start", "chunk_end", "chunk_around"] * (passing is not None)
     bits = documents.sparkSession.sparkContext.broadcast(passing) if passing is not None else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in slices(batch["text"]):
-                start, end, owner, found = chunks(texts)
-                extra = []
-                if bits is not None:
-                    used = passes(bits.value, found)
-                    start, end, owner, found = start[used], end[used], owner[used], found[used]
-                    data = texts.data.tobytes()
-                    extra = [pa.array([data[a:b] for a, b in zip(start.tolist(), end.tolist(), strict=True)], pa.binary())]
-                rows = pa.array(owner + texts.first)
-                offset = texts.offsets[owner]
-                yield pa.RecordBatch.from_arrays(
-                    [*[batch[k].take(rows) for k in keys], pa.array(start - offset), pa.array(end - offset), pa.array(found.view(np.int64)), *extra], names)
-
-    schema = "doc_id long, chunk_text_hash long, chunk_start long, chunk_end long, chunk_hash long" + ", chunk_bytes binary" * (passing is not None)
-    return documents.select("doc_id", F.xxhash64("text").alias("chunk_text_hash"), "text").mapInArrow(run, schema)
-
-
-def repeated_chunks(documents: DataFrame) -> DataFrame:
-    """Places of all chunks whose bytes stand at an earlier place: doc_id, text hash, start and end in bytes."""
-    place = F.struct(*_PLACE)
-    by_hash = chunk_rows(documents).groupBy("chunk_hash").agg(F.min(place).alias("chunk_first"), F.max(place).alias("chunk_last"))
-    repeated = stored(by_hash.where("chunk_first != chunk_last").select("chunk_hash", "chunk_first"), "repeated-chunks")
-    texts = stored(chunk_rows(documents, key_filter(repeated, "chunk_hash")), "chunk-texts")
-    joined = texts.join(repeated, "chunk_hash")
-    firsts = joined.where(place.eqNullSafe(F.col("chunk_first"))).groupBy("chunk_hash").agg(F.first("chunk_bytes").alias("first_bytes"))
-    later = joined.where(~place.eqNullSafe(F.col("chunk_first")))
-    return later.join(firsts, "chunk_hash").where("chunk_bytes = first_bytes").select(*_PLACE, "chunk_end").distinct()
+                for kind, around in ((anchors, PASSAGE), (chunks, 0)):
+                    start, end, owner, found = kind(texts)
+                    # The same run can be both.
+                    found = found ^ np.uint64(around)
+                    places = []
+                    if bits is not None:
+                        used = passes(bits.value, found)
+                        start, end, owner, found = start[used], end[used], owner[used], found[used]
+                        rows, offset = pa.array(owner + texts.first), texts.offsets[owner]
+                        places = [batch["doc_id"].take(rows), batch["chunk_text"].take(rows), pa.array(start - offset), pa.array(end - offset),
+                                  pa.array(np.full(len(start), around))]
+                    yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), *places], names)
+
+    return documents.select("doc_id", "chunk_text", "text").mapInArrow(run, ", ".join(f"{n} long" for n in names))
+
+
+def matches(documents: DataFrame) -> DataFrame:
+    """Texts laid over earlier ones: both texts, how far the later one is shifted, and from where to where the earlier one has equal runs."""
+    often = run_rows(documents).groupBy("chunk_hash").count().where("count > 1").select("chunk_hash")
+    places = stored(run_rows(documents, key_filter(stored(often, "repeated-runs"), "chunk_hash")), "run-places")
+    first = places.groupBy("chunk_hash").agg(F.min(F.struct("doc_id", "chunk_text", "chunk_start")).alias("first"))
+    later = places.join(stored(first, "first-places"), "chunk_hash").where("chunk_text != first.chunk_text or chunk_start != first.chunk_start")
+    shift = F.col("chunk_start") - F.col("first.chunk_start")
+    return later.groupBy("chunk_text", F.col("first.chunk_text").alias("chunk_first"), shift.alias("chunk_shift"), "chunk_around").agg(
+        F.min("first.chunk_start").alias("chunk_from"), F.max(F.col("chunk_end") - shift).alias("chunk_to"))
+
+
+def with_texts_of(documents: DataFrame, keys: DataFrame) -> DataFrame:
+    """Documents whose text may be among ``keys``, so that few others are sent to a join."""
+    bits = documents.sparkSession.sparkContext.broadcast(key_filter(keys, "chunk_text"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(passes(bits.value, batch["chunk_text"].to_numpy())))
+
+    return documents.select("chunk_text", "text").mapInArrow(run, "chunk_text long, text string")
+
+
+def excerpts(documents: DataFrame, found: DataFrame) -> DataFrame:
+    """The bytes of earlier texts to compare: the equal runs and the words around them."""
+    ranges = found.groupBy(F.col("chunk_first").alias("chunk_text")).agg(F.collect_set(F.struct(*_RANGE)).alias("ranges"))
+    ranges = stored(ranges, "excerpt-ranges")
+    names = ["chunk_first", *_RANGE, "chunk_start", "chunk_bytes"]
+    types = [pa.int64()] * 5 + [pa.binary()]
+
+    def cut(key: int, text: str, wanted: list[dict[str, int]]) -> Iterator[tuple[int | bytes, ...]]:
+        texts = next(slices(pa.array([text])))
+        starts, data = texts.words()[0], texts.data.tobytes()
+        # White space after a word belongs to it.
+        borders = np.append(starts, len(data))
+        for r in wanted:
+            first, last = np.searchsorted(starts, (r["chunk_from"], r["chunk_to"])).tolist()
+            begin, end = borders[max(first - r["chunk_around"], 0)], borders[min(last + r["chunk_around"], len(starts))]
+            yield key, *(r[name] for name in _RANGE), int(begin), data[begin:end]
+
+    def together(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, size = [], 0
+            for i in range(len(batch)):
+                for row in cut(*(batch[c][i].as_py() for c in ("chunk_text", "text", "ranges"))):
+                    rows.append(row)
+                    size += len(row[-1])
+                    if size > SLICE_BYTES:
+                        yield together(rows)
+                        rows, size = [], 0
+            if rows:
+                yield together(rows)
+
+    texts = with_texts_of(documents, ranges).join(ranges, "chunk_text")
+    rows = texts.mapInArrow(run, ", ".join(f"{n} long" for n in names[:-1]) + ", chunk_bytes binary")
+    return rows.dropDuplicates(["chunk_first", *_RANGE])
+
+
+def repeated_spans(text: str, laid_over: list[tuple[int, bytes, int]]) -> list[tuple[int, int]]:
+    """Start and end, in bytes, of the passages of a text that an excerpt laid over it at some byte also has, if they have enough words."""
+    texts = next(slices(pa.array([text])))
+    data, (starts, ends, _) = texts.data, texts.words()
+    whole = data.tobytes()
+    next_start = np.append(starts[1:], len(data))
+    spans = []
+    for at, piece, least in laid_over:
+        if least < PASSAGE and whole[at : at + len(piece)] == piece:
+            spans.append((at, at + len(piece)))
+            continue
+        low, high = max(at, 0), min(at + len(piece), len(data))
+        other = np.frombuffer(piece, np.uint8)[low - at : high - at]
+        unlike = np.concatenate([[0], np.cumsum(data[low:high] != other)])
+        a, b = np.searchsorted(starts, low), np.searchsorted(ends, high, side="right")
+        if a >= b:
+            continue
+        begin, end, until = starts[a:b] - low, ends[a:b] - low, np.minimum(next_start[a:b], high) - low
+        # A word is the same if it also begins and ends in the excerpt.
+        apart = np.concatenate([[True], ~SPACED[np.frombuffer(piece, np.uint8)], [True]])[low - at :]
+        same = (unlike[end] == unlike[begin]) & apart[begin] & apart[end + 1]
+        joined = same[1:] & same[:-1] & (unlike[begin[1:]] == unlike[end[:-1]])
+        first = np.flatnonzero(same & ~np.append(False, joined))
+        last = np.flatnonzero(same & ~np.append(joined, False))
+        for i, j in zip(first.tolist(), last.tolist(), strict=True):
+            if j - i + 1 >= least:
+                spans.append((int(begin[i]) + low, int(until[j] if unlike[until[j]] == unlike[end[j]] else end[j]) + low))
+    merged: list[tuple[int, int]] = []
+    for start, stop in sorted(spans):
+        if merged and start <= merged[-1][1]:
+            merged[-1] = (merged[-1][0], max(stop, merged[-1][1]))
+        else:
+            merged.append((start, stop))
+    return merged
+
+
+def without_spans(text: str, spans: list[tuple[int, int]]) -> str:
+    """A text without some of its bytes; white space alone does not stay."""
+    data = text.encode()
+    borders = zip([0, *(b for _, b in spans)], [*(a for a, _ in spans), len(data)], strict=True)
+    return b"".join(piece for a, b in borders if (piece := data[a:b]).strip()).decode()
 
 
 def remove_repeated(documents: DataFrame) -> DataFrame:
-    """``documents`` with repeated chunks cut out of ``text``, and ``chunk_count``, how many were."""
-    spans = repeated_chunks(documents).groupBy("doc_id", "chunk_text_hash").agg(
-        F.sort_array(F.collect_list(F.struct("chunk_start", "chunk_end"))).alias("chunk_spans")
-    ).withColumnRenamed("doc_id", "chunk_doc_id")
-    hashed = documents.withColumn("chunk_text_hash", F.xxhash64("text"))
-    joined = hashed.join(spans, hashed["doc_id"].eqNullSafe(spans["chunk_doc_id"]) & (hashed["chunk_text_hash"] == spans["chunk_text_hash"]), "left")
-    data = F.col("text").cast("binary")
-    # What is left lies before each removed chunk and after the last one.
-    borders = F.concat(F.array(F.lit(0).cast("long")), F.col("chunk_spans.chunk_end"))
-    until = F.concat(F.col("chunk_spans.chunk_start"), F.array(F.octet_length("text").cast("long")))
-    left = F.zip_with(borders, until, lambda a, b: F.substring(data, (a + 1).cast("int"), (b - a).cast("int")).cast("string"))
-    left = F.filter(left, lambda piece: piece.rlike(r"[^\x20\x09-\x0D]"))
-    text = F.when(F.col("chunk_spans").isNull(), F.col("text")).otherwise(F.array_join(left, ""))
-    columns = [text.alias("text") if c == "text" else documents[c] for c in documents.columns]
-    return joined.select(*columns, F.coalesce(F.size("chunk_spans"), F.lit(0)).cast("long").alias("chunk_count"))
+    """``documents`` with repeated passages cut out of ``text``, and ``chunk_count``, how many were."""
+    keyed = documents.withColumn("chunk_text", F.xxhash64("doc_id", "text"))
+    found = stored(matches(keyed), "passage-matches")
+    pieces = found.join(excerpts(keyed, found), ["chunk_first", *_RANGE]).groupBy("chunk_text").agg(
+        F.collect_list(F.struct((F.col("chunk_start") + F.col("chunk_shift")).alias("at"), F.col("chunk_bytes").alias("piece"),
+                                F.when(F.col("chunk_around") > 0, PASSAGE).otherwise(MIN_WORDS).alias("least"))).alias("chunk_pieces"))
+    names = documents.columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, counts = batch["text"], np.zeros(len(batch), np.int64)
+            rows = np.flatnonzero(batch["chunk_pieces"].is_valid().to_numpy(zero_copy_only=False))
+            left = []
+            for row in rows.tolist():
+                text = texts[row].as_py()
+                spans = repeated_spans(text, [(p["at"], p["piece"], p["least"]) for p in batch["chunk_pieces"][row].as_py()])
+                counts[row] = len(spans)
+                left.append(without_spans(text, spans) if spans else text)
+            if left:
+                changed = np.zeros(len(batch), bool)
+                changed[rows] = True
+                texts = pc.replace_with_mask(texts, pa.array(changed), pa.array(left, texts.type))
+            columns = [texts if name == "text" else batch[name] for name in names]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(counts)], [*names, "chunk_count"])
+
+    schema = documents.limit(0).withColumn("chunk_count", F.lit(0).cast("long")).schema
+    return keyed.join(pieces, "chunk_text", "left").select(*names, "chunk_pieces").mapInArrow(run, schema)
 
 
 def without_repeated(documents: DataFrame) -> DataFrame:
