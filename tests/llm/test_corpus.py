@@ -140,6 +140,12 @@ def test_toxicity_on_held_out_labels(spark, data_dir):
     assert right >= 0.85 * sum(r.toxic for r in rows) and right >= 0.8 * sum(r.predicted for r in rows)
 
 
+def test_toxicity_learns_from_few_labels(spark, data_dir):
+    rows = queries.toxic_documents(spark, f"{data_dir}/sf0.01").where("held_out").join(queries.table(spark, f"{data_dir}/sf0.01", "labels"), "doc_id").collect()
+    right = sum(r.predicted and r.toxic for r in rows)
+    assert right >= 0.6 * sum(r.toxic for r in rows) and right >= 0.5 * sum(r.predicted for r in rows)
+
+
 def test_weak_labels_agree_with_labels(spark, data_dir):
     rows = queries.weakly_labelled_quality(spark, f"{data_dir}/sf0.1").join(queries.table(spark, f"{data_dir}/sf0.1", "labels"), "doc_id").collect()
     good, bad = [r.kept for r in rows if r.quality == 1], [r.kept for r in rows if r.quality == 0]

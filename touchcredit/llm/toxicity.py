@@ -1,7 +1,7 @@
 """Toxicity from maximum-scoring passages.
 
 Words get log-odds of toxic against other documents, shrunk by a Dirichlet prior
-that follows the corpus; only clear ones count, and every word costs a little, so
+of fixed weight, whatever the amount of text; only clear ones count, and every word costs a little, so
 a text's total drifts down. A linear scan finds all maximal passages that rise
 against the drift. The extreme-value law for such passages in clean text of the
 same length says how surprising each one is; a text's surprises are added up and
@@ -30,8 +30,8 @@ from touchcredit.llm.words import ALPHANUMERIC, Texts, mix, slices
 BITS = 18
 #: Characters of a word's stem, which inflected forms share.
 STEM = 4
-#: Weight of the prior as a share of the corpus, least z-score of a word that counts, and cost of every word.
-PRIOR, LEAST_Z, DRIFT = 0.01, 8.0, 0.15
+#: Weight of the prior in words, least z-score of a word that counts, and cost of every word.
+PRIOR, LEAST_Z, DRIFT = 1.0, 4.0, 0.15
 #: Expected number of equally good passages in clean text, below which a passage is significant.
 SIGNIFICANT = 0.05
 TOXIC_FROM = 0.3
@@ -129,12 +129,17 @@ def word_totals(texts: DataFrame) -> np.ndarray:
 
 
 def word_scores(totals: np.ndarray) -> np.ndarray:
-    """Log-odds with a Dirichlet prior in proportion to the corpus; 0 unless clearly positive."""
-    prior = PRIOR * (totals.sum(0) + 0.5)
-    seen = totals + prior
-    odds = np.log(seen) - np.log(seen.sum(1, keepdims=True) - seen)
-    difference = odds[1] - odds[0]
-    return np.where(difference / np.sqrt((1 / seen).sum(0)) > LEAST_Z, np.maximum(difference, 0), 0.0)
+    """Log-odds of toxic against clean, shrunk by a prior of fixed weight; 0 unless clearly positive.
+
+    Clearly positive is judged by the likelihood ratio, which also holds for words that clean text never has.
+    """
+    share = totals.sum(1, keepdims=True) / max(1.0, totals.sum())
+    if not share.all():
+        return np.zeros(totals.shape[1])
+    expected = share * totals.sum(0)
+    surprise = 2 * (totals * np.log(np.where(totals > 0, totals, 1) / np.where(totals > 0, expected, 1))).sum(0)
+    odds = np.log((totals + PRIOR * share) / share)
+    return np.where(surprise > LEAST_Z**2, np.maximum(odds[1] - odds[0], 0), 0.0)
 
 
 def law(scores: np.ndarray, clean: np.ndarray) -> tuple[float, float]:
