@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from touchcredit.llm import line_dedup, mixing, neighbours, ngram_join, queries, toxicity, weak_labels
+from touchcredit.llm import licenses, line_dedup, mixing, neighbours, ngram_join, queries, toxicity, weak_labels
 
 
 def expected_components(rows, n, percent):
@@ -146,6 +146,21 @@ def test_toxicity_learns_from_few_labels(spark, data_dir):
     assert right >= 0.6 * sum(r.toxic for r in rows) and right >= 0.5 * sum(r.predicted for r in rows)
 
 
+def test_similar_license_notices_are_told_apart(spark):
+    # Made-up long license; the others are common notices.
+    whole = " ".join(f"clause{i} grants right{i}" for i in range(150))
+    texts = {
+        "Licensed under CC BY 4.0": "cc-by", "Licensed under CC BY-NC 4.0": "cc-by,cc-by-nc",
+        "Licensed under a Creative Commons Attribution 4.0 International License": "",
+        "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "cc-by-sa",
+        "Licensed under the GNU General Public License version 2": "gpl", "Licensed under the GNU General Public License, version 3": "gpl,gpl-3.0",
+        f"{'word ' * 100}{whole}": "whole",
+    }
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.labels for r in licenses.scan(rows, notices=licenses.NOTICES | {"whole": whole}).collect()}
+    assert [got[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_weak_labels_agree_with_labels(spark, data_dir):
     rows = queries.weakly_labelled_quality(spark, f"{data_dir}/sf0.1").join(queries.table(spark, f"{data_dir}/sf0.1", "labels"), "doc_id").collect()
     good, bad = [r.kept for r in rows if r.quality == 1], [r.kept for r in rows if r.quality == 0]

@@ -6,8 +6,11 @@ share of a notice only if it has one of the notice's first words (prefix), has
 enough different words (length), and enough of the notice is left after the
 first word found (position); blocks that pass are compared exactly.
 
-A block is ``BLOCK`` words in a row, and blocks overlap by half, so a notice of up
-to half a block always lies within one. Words are runs of letters and digits with
+A block also has to hold the words that tell the notice from similar ones, in a row.
+
+A block is ``BLOCK`` words in a row, or three times the notice if that is longer.
+Blocks overlap by half, so a whole notice always lies within one, also if some words
+are put in. Words are runs of letters and digits with
 A-Z lower-cased. Null and empty texts have no words and no labels. Repeated rows
 get equal results; an empty table gives an empty one; other columns are ignored.
 """
@@ -36,6 +39,10 @@ NOTICES = {
     "mpl-2.0": "this source code form is subject to the terms of the mozilla public license v 2 0",
     "proprietary": "all rights reserved no part of this may be reproduced without permission",
 }
+#: Words, by label, without which a notice is another one.
+DECIDING = {
+    "apache-2.0": "version 2 0", "cc-by-nc": "by nc", "cc-by-sa": "sharealike", "gpl-3.0": "version 3", "mpl-2.0": "mozilla public license",
+}
 BLOCK = 64
 #: Least share of a notice's different words, in percent, that a block must hold.
 CONTAINED = 85
@@ -67,12 +74,20 @@ def corpus_counts(documents: DataFrame, wanted: np.ndarray) -> dict[int, int]:
     return {int(word): times.get(i, 0) for i, word in enumerate(wanted)}
 
 
+def holds(words: np.ndarray, phrase: np.ndarray) -> bool:
+    """Whether the words of a phrase stand in a row."""
+    size = max(0, len(words) - len(phrase) + 1)
+    return bool(np.logical_and.reduce([words[k : k + size] == word for k, word in enumerate(phrase)]).any())
+
+
 class Notices:
     """Notices with their words in order of corpus frequency."""
 
-    def __init__(self, notices: dict[str, str], counts: dict[int, int], contained: int = CONTAINED):
+    def __init__(self, notices: dict[str, str], counts: dict[int, int], deciding: dict[str, str] = DECIDING, contained: int = CONTAINED):
         self.words = {label: sorted(set(word_hashes(text).tolist()), key=lambda w: (counts.get(w, 0), w)) for label, text in notices.items()}
         self.needed = {label: -(-contained * len(words) // 100) for label, words in self.words.items()}
+        self.deciding = {label: word_hashes(deciding[label]) for label in notices if label in deciding}
+        self.half = {label: max(BLOCK, 3 * len(word_hashes(text))) // 2 for label, text in notices.items()}
         self.first: dict[int, list[tuple[str, int]]] = {}
         for label, words in self.words.items():
             for position, word in enumerate(words[: len(words) - self.needed[label] + 1]):
@@ -82,30 +97,30 @@ class Notices:
     def find(self, words: np.ndarray, owner: np.ndarray, first_word: np.ndarray) -> dict[int, dict[str, float]]:
         """Per text number, the labels of notices that a block contains and the best share of each."""
         at = np.minimum(np.searchsorted(self.prefixes, words), len(self.prefixes) - 1)
-        half = BLOCK // 2
-        blocks: dict[tuple[int, int], set[int]] = {}
+        # Per text, half a block's length and number of the block: notices and the position of their first word found.
+        blocks: dict[tuple[int, int, int], dict[str, int]] = {}
         for place in np.flatnonzero(self.prefixes[at] == words).tolist():
             text = int(owner[place])
-            number = (place - int(first_word[text])) // half
-            for block in (number - 1, number) if number else (0,):
-                blocks.setdefault((text, block), set()).add(int(words[place]))
+            for label, position in self.first[int(words[place])]:
+                half = self.half[label]
+                number = (place - int(first_word[text])) // half
+                for block in (number - 1, number) if number else (0,):
+                    candidates = blocks.setdefault((text, half, block), {})
+                    candidates[label] = min(position, candidates.get(label, position))
         found: dict[int, dict[str, float]] = {}
-        for (text, block), hits in blocks.items():
+        for (text, half, block), candidates in blocks.items():
             start = int(first_word[text]) + block * half
+            row = words[start : min(start + 2 * half, int(first_word[text + 1]))]
             inside = None
-            candidates: dict[str, int] = {}
-            for hit in hits:
-                for label, position in self.first[hit]:
-                    candidates[label] = min(position, candidates.get(label, position))
             for label, position in candidates.items():
                 if len(self.words[label]) - position < self.needed[label]:
                     continue
                 if inside is None:
-                    inside = set(words[start : min(start + BLOCK, int(first_word[text + 1]))].tolist())
+                    inside = set(row.tolist())
                 if len(inside) < self.needed[label]:
                     continue
                 shared = len(inside.intersection(self.words[label]))
-                if shared >= self.needed[label]:
+                if shared >= self.needed[label] and (label not in self.deciding or holds(row, self.deciding[label])):
                     best = found.setdefault(text, {})
                     best[label] = max(best.get(label, 0.0), shared / len(self.words[label]))
         return found
@@ -124,13 +139,13 @@ def phrase_places(words: np.ndarray, owner: np.ndarray, phrases: dict[str, str])
     return places
 
 
-def scan(documents: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES) -> DataFrame:
+def scan(documents: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES, deciding: dict[str, str] = DECIDING) -> DataFrame:
     """One row per row of ``documents``.
 
     n_words; n_base, first_word and last_word of the phrases' places;
     base_labels, labels (with those of notices) and the best score, 1 for a phrase.
     """
-    known = Notices(notices, corpus_counts(documents, np.concatenate([word_hashes(t) for t in notices.values()])))
+    known = Notices(notices, corpus_counts(documents, np.concatenate([word_hashes(t) for t in notices.values()])), deciding)
     names = ["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"]
 
     def judge(texts: Texts) -> list[pa.Array]:
