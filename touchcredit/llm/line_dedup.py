@@ -10,7 +10,8 @@ passage has an anchor that depends on its own words only. Chunks are some lines,
 cut where a hash that rolls over neighbouring lines is lowest. Runs that occur once
 are ruled out by a filter of bounded size. Each other one is laid over its first
 place and compared byte by byte, an anchor with the words around it, up to where
-the texts part.
+the texts part. Only first places are compared: where neighbouring runs have
+theirs in different texts, fewer than ``PASSAGE`` words between them can stay.
 
 What is not repeated stays, however short; only white space between removed passages
 goes with them. Null and empty texts stay as they are. Repeated rows (equal doc_id
