@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchcredit.llm import bpe, licenses, line_dedup, mixing, neighbours, ngram_join, quality, toxicity, weak_labels
+from touchcredit.llm import bpe, lexical, licenses, line_dedup, mixing, neighbours, ngram_join, pivots, quality, toxicity, weak_labels
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -65,3 +65,13 @@ def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that the mix takes of each document."""
     return mixing.mix(table(spark, folder, "documents"), mixing.word_count(F.col("text"))).drop("text_hash")
+
+
+def top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 vectors with the largest inner products of every fiftieth vector, in steps of 1/256."""
+    return pivots.top(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5, scale=256)
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 documents that share the most telling words with each benchmark item."""
+    return lexical.ranked(table(spark, folder, "documents"), table(spark, folder, "benchmark"), k=10)
