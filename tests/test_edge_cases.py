@@ -154,5 +154,5 @@ def test_star_join_keeps_rows(case):
 
 def test_unattributed_reasons(case):
     reasons = {r["conversion_id"]: r["reason"] for r in
-               models.unattributed_conversions(case.conversions, case.touchpoints, case.journeys).collect()}
+               models.unattributed_conversions(case.conversions, case.line).collect()}
     assert reasons == {106: "no_earlier_touch"}

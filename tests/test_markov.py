@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from touchcredit.operators.markov import CONVERSION, NULL, START, markov_attribution, removal_effects, transitions
-from touchcredit.operators.cleaning import sequence_touches
+from touchcredit.operators.timeline import fold_copies, visitor_timeline
 
 
 def _conversion_probability(counts: dict, removed: str | None) -> float:
@@ -53,16 +53,16 @@ def test_hand_computed_chain(spark):
          (5, 4, "2024-01-02 10:00:00", "Display", "x"), (6, 4, "2024-01-02 11:00:00", "Email", "x")],
         "log_id long, user_id long, t string, channel string, campaign string",
     ).select("log_id", "user_id", F.to_timestamp("t").alias("timestamp"), "channel", "campaign")
-    tp = sequence_touches(touches)
     conversions = spark.createDataFrame(
         [(10, 1, "2024-01-01 12:00:00", "100.00"), (11, 2, "2024-01-01 12:00:00", "50.00"),
          (12, 4, "2024-01-02 12:00:00", "25.00")],
         "conversion_id long, user_id long, t string, revenue string",
     ).select("conversion_id", "user_id", F.to_timestamp("t").alias("converted_at"),
              F.col("revenue").cast("decimal(18,2)").alias("revenue"))
-    edges = {(r["from_state"], r["to_state"]): r["n"] for r in transitions(tp, conversions).collect()}
+    line = visitor_timeline(touches, fold_copies(conversions), None)
+    edges = {(r["from_state"], r["to_state"]): r["n"] for r in transitions(line).collect()}
     assert edges[("Email", CONVERSION)] == 3 and edges[(START, "Display")] == 3
-    result = {r["channel"]: r for r in markov_attribution(tp, conversions).collect()}
+    result = {r["channel"]: r for r in markov_attribution(line).collect()}
     assert result["Email"]["removal_effect"] == pytest.approx(1.0)
     assert result["Display"]["removal_effect"] == pytest.approx(2 / 3)
     assert sum(r["attributed_revenue"] for r in result.values()) == 175

@@ -1,11 +1,13 @@
 """Position-based and time-decay credit against a direct computation on the hand-worked case."""
 
+import dataclasses
 import datetime as dt
 from decimal import Decimal
 
 import pytest
 
 from tests.test_edge_cases import CONVERSIONS, SPEND, TOUCHES
+from touchcredit.config import DEFAULT_CONFIG
 from touchcredit.operators.rules import position_based, time_decay
 from touchcredit.plans.workload import Workload
 
@@ -20,7 +22,7 @@ def case(spark, tmp_path_factory):
 
 
 def test_position_based(case):
-    got = {r["channel"]: r["attributed_revenue"] for r in position_based(case.journeys_per_conversion).collect()}
+    got = {r["channel"]: r["attributed_revenue"] for r in position_based(case.line).collect()}
     # 101: Email, Search Ads, Referral -> 40/20/40 of 90; 102: Social alone; 103: Email alone;
     # 104: Email and Display Ads, half each.
     assert got == {"Email": Decimal("106.01"), "Search Ads": Decimal("18.00"), "Referral": Decimal("36.00"),
@@ -47,7 +49,7 @@ def test_time_decay(case):
         for c, w in weights:
             expected[c] = expected.get(c, 0.0) + revenue * w / total
     got = {r["channel"]: float(r["attributed_revenue"]) for r in
-           time_decay(case.journeys_per_conversion, half_life_hours=half_life).collect()}
+           time_decay(case.line, case.first_touch_at, half_life_hours=half_life).collect()}
     assert got == {c: pytest.approx(round(v, 2), abs=0.011) for c, v in expected.items()}
     assert sum(got.values()) == pytest.approx(240.01, abs=0.02)
 
@@ -56,6 +58,15 @@ def test_tables_fully_credited(spark, data_dir):
     w = Workload(spark, f"{data_dir}/odd")
     linear = sum(r["attributed_revenue"] for r in w.models_per_conversion.where("model = 'Linear'").collect()
                  if r["attributed_revenue"] is not None)
-    for result in (position_based(w.journeys_per_conversion), time_decay(w.journeys_per_conversion)):
+    for result in (position_based(w.line), time_decay(w.line, w.first_touch_at)):
         total = sum(r["attributed_revenue"] for r in result.collect() if r["attributed_revenue"] is not None)
         assert abs(total - linear) <= Decimal("1.00")
+
+
+def test_heavy_visitors_change_nothing(spark, data_dir):
+    plain = Workload(spark, f"{data_dir}/odd")
+    sliced = Workload(spark, f"{data_dir}/odd", dataclasses.replace(DEFAULT_CONFIG, heavy_user_rows=7))
+    assert sliced.heavy is not None
+    assert position_based(plain.line).collect() == position_based(sliced.line, sliced.heavy).collect()
+    pairs = [time_decay(w.line, w.first_touch_at, w.heavy).collect() for w in (plain, sliced)]
+    assert all(abs(a.attributed_revenue - b.attributed_revenue) <= Decimal("0.01") and a.conversions == b.conversions for a, b in zip(*pairs, strict=True))

@@ -8,20 +8,18 @@ ad_spend: add cost per click and click-through rate.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchcredit.config import DEFAULT_CONFIG, AttributionConfig
 from touchcredit.functions import exact_ratio, local_date, parse_wall_time, round_half_even
-from touchcredit.operators.skew import heavy_users, materialize, time_slice, with_heavy
+from touchcredit.operators.skew import TOUCH, heavy_layout, placed, with_slices
+from touchcredit.operators.timeline import with_totals
 
 TOUCHPOINT_COLUMNS = ["log_id", "user_id", "timestamp", "channel", "campaign", "touch_seq", "total_touches", "touch_position"]
 CONVERSION_COLUMNS = ["conversion_id", "user_id", "converted_at", "revenue", "status", "converted", "date"]
 AD_SPEND_COLUMNS = ["channel", "total_spend", "impressions", "clicks", "cpc", "ctr"]
 
-# Spread for rows without a visitor id: they are never numbered, so they only need to be evenly split.
-_ANONYMOUS_SPREAD = 4096
-
 
 def fill_campaign(c: Column, default: str) -> Column:
     """A missing or empty campaign becomes ``default``; other text is kept as is."""
@@ -54,79 +52,32 @@ def touch_position(seq: Column, total: Column) -> Column:
     return F.when(seq == 1, "first").when(seq == total, "last").otherwise("middle")
 
 
-def _slice_of_row(config: AttributionConfig) -> Column:
-    return (
-        F.when(F.col("user_id").isNull(), F.pmod(F.xxhash64("log_id"), F.lit(_ANONYMOUS_SPREAD)))
-        .when(F.col("heavy_n").isNull(), F.lit(0))
-        .when(F.col("timestamp").isNull(), F.col("heavy_slices"))
-        .otherwise(time_slice(F.col("timestamp")))
-        .cast("long")
-    )
-
-
-def sequence_touches(kept: DataFrame, config: AttributionConfig = DEFAULT_CONFIG, source: DataFrame | None = None,
-                     heavy: DataFrame | None = None, keep_slice: bool = False) -> DataFrame:
-    """Number each visitor's touches from 1 by time (nulls last), ties by log_id.
-
-    ``kept`` holds deduplicated touches; ``source`` the rows they were deduplicated
-    from (default: ``kept``). Adds touch_seq, total_touches and touch_position.
-    Rows without a visitor id get null numbers and position 'middle'.
+def sequence_touches(kept: DataFrame, heavy: DataFrame | None = None, keep_slice: bool = False) -> DataFrame:
+    """Number each visitor's deduplicated touches from 1 by time (nulls last), ties by log_id.
 
-    Heavy visitors are found by a cheap partial aggregate over ``source`` and are
-    numbered per time slice; a table with one row per slice of a heavy
-    visitor (built from the heavy visitors' rows only) holds each slice's offset
-    and the visitor's total, turning slice-local numbers into journey numbers.
-    ``heavy`` may pass in a layout already computed from ``source``. With
-    ``keep_slice`` the result keeps its ``slice`` column, so a journey join
-    with the same layout reuses this step's (user_id, slice) partitioning.
+    Adds touch_seq, total_touches and touch_position. Rows without a visitor id
+    get null numbers and position 'middle'. ``heavy`` is the layout of heavy
+    visitors, whose rows are numbered slice by slice. With ``keep_slice`` the
+    result keeps ``slice`` and ``is_heavy``, so a join with the same layout
+    reuses this step's partitioning.
     """
-    source = kept if source is None else source
-    if heavy is None:
-        heavy = materialize(heavy_users(source, config.heavy_user_rows), config.heavy_broadcast_rows)
-    heavy_rows = source.join(heavy.select("user_id"), "user_id", "left_semi")
-    if source is not kept:
-        heavy_rows = dedupe_touches(heavy_rows)
-    offsets = (
-        with_heavy(heavy_rows, heavy)
-        .withColumn("slice", _slice_of_row(config))
-        .groupBy("user_id", "slice")
-        .agg(F.count(F.lit(1)).alias("slice_rows"))
-    )
-    before = Window.partitionBy("user_id").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = offsets.select(
-        "user_id",
-        "slice",
-        F.coalesce(F.sum("slice_rows").over(before), F.lit(0)).alias("slice_offset"),
-        F.sum("slice_rows").over(Window.partitionBy("user_id")).alias("heavy_total"),
-    )
-
-    t = with_heavy(kept, heavy).withColumn("slice", _slice_of_row(config))
-    order = Window.partitionBy("user_id", "slice").orderBy(F.asc_nulls_last("timestamp"), F.asc("log_id"))
-    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    numbered = t.select(
-        "log_id", "user_id", "timestamp", "channel", "campaign", "slice",
-        F.row_number().over(order).alias("local_seq"),
-        F.count(F.lit(1)).over(whole).alias("slice_total"),
-    )
-    # The window already clustered the touches on (user_id, slice), so this
-    # join moves only the offsets (or broadcasts them, when small, at run time).
-    numbered = numbered.join(offsets, ["user_id", "slice"], "left")
+    rows = with_slices(kept.select("*", *placed("timestamp", TOUCH, "log_id")), heavy)
     known = F.col("user_id").isNotNull()
-    seq = F.when(known, F.col("local_seq") + F.coalesce(F.col("slice_offset"), F.lit(0))).cast("long")
-    total = F.when(known, F.coalesce(F.col("heavy_total"), F.col("slice_total"))).cast("long")
+    numbered = with_totals(rows, {"touches": (known.cast("int"), "long")}, heavy)
+    seq, total = F.when(known, F.col("touches_so_far")), F.when(known, F.col("touches_in_all"))
     return numbered.select(
         "log_id", "user_id", "timestamp", "channel", "campaign",
         seq.alias("touch_seq"),
         total.alias("total_touches"),
         touch_position(seq, total).alias("touch_position"),
-        *(["slice"] if keep_slice else []),
+        *(["slice", "is_heavy"] if keep_slice else []),
     )
 
 
 def clean_touchpoints(raw: DataFrame, config: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
     """Raw touch logs -> sequenced touchpoints, one row per kept log_id."""
     parsed = parse_touches(raw, config)
-    return sequence_touches(dedupe_touches(parsed), config, source=parsed)
+    return sequence_touches(dedupe_touches(parsed), heavy_layout(parsed, config=config))
 
 
 def clean_conversions(raw: DataFrame, config: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:

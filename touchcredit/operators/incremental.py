@@ -25,8 +25,9 @@ from touchcredit.operators.cleaning import (
     parse_touches,
     sequence_touches,
 )
-from touchcredit.operators.journeys import user_journeys
 from touchcredit.operators.models import credit_sums, stack_models
+from touchcredit.operators.skew import heavy_layout
+from touchcredit.operators.timeline import fold_copies, touch_credit, visitor_timeline
 
 _BASE = ["log_id", "user_id", "timestamp", "channel", "campaign"]
 CREDIT_COLUMNS = ["user_id", "channel", "first_sum", "last_sum", "linear_sum", "conversions"]
@@ -73,7 +74,7 @@ def merge_touches(stored: DataFrame, batch_raw: DataFrame, config: AttributionCo
         F.col("unit_channel").alias("affected_channel"),
     ).distinct()
     combined = _in_units(stored, units, "left_semi").select(*_BASE).unionByName(batch.select(*_BASE))
-    renumbered = sequence_touches(dedupe_touches(combined), config, source=combined)
+    renumbered = sequence_touches(dedupe_touches(combined), heavy_layout(combined, config=config))
     kept = _in_units(stored, units, "left_anti")
     return kept.select(*TOUCHPOINT_COLUMNS).unionByName(renumbered.select(*TOUCHPOINT_COLUMNS))
 
@@ -85,8 +86,10 @@ def conversions_of_batch(batch_raw: DataFrame, config: AttributionConfig = DEFAU
 
 def user_credit(touchpoints: DataFrame, conversions: DataFrame, config: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
     """Exact credit per (visitor, channel) under the three models, with distinct conversions."""
-    folded = user_journeys(touchpoints, conversions, config, expand_copies=False)
-    return credit_sums(folded, ["user_id", "channel"]).select(*CREDIT_COLUMNS)
+    folded = fold_copies(conversions)
+    heavy = heavy_layout(touchpoints, folded, config)
+    credit = touch_credit(visitor_timeline(touchpoints, folded, heavy), heavy)
+    return credit_sums(credit, ["user_id", "channel"]).select(*CREDIT_COLUMNS)
 
 
 def refresh_credit(credit: DataFrame, touchpoints: DataFrame, conversions: DataFrame, affected: DataFrame,

@@ -2,25 +2,26 @@
 
 Two sequencing scopes:
 
-* ``user`` (the default): touch_seq, total_touches and touch_position describe
-  the visitor's whole history, fixed before the join, so touches after a
-  conversion still dilute its linear weight and can take its 'last' label.
-* ``conversion``: only the touches up to each conversion are numbered, which
-  gives the full-credit first, last and linear models.
-
-The join keys on (user_id, slice): a heavy visitor's touches are split by time
-slice and each conversion is copied only to the slices that start before it,
-so every pair is produced exactly once and no task holds a heavy journey.
+* whole history: touch_seq, total_touches and touch_position describe all of the
+  visitor's touches, so touches after a conversion still dilute its linear
+  weight and can take its 'last' label.
+* per conversion: only the touches up to each conversion are numbered, which
+  gives the full-credit first, last and linear models. Their number comes from
+  the visitor's time line, so pairs are built once.
+
+Only datasets whose rows are these pairs are built here; sums over them come
+from the time line. A heavy visitor's touches are split by slice and its
+conversions into blocks, so a task holds one part of each.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchcredit.config import DEFAULT_CONFIG, AttributionConfig
 from touchcredit.operators.cleaning import touch_position
-from touchcredit.operators.skew import heavy_users, materialize, time_slice, with_heavy
+from touchcredit.operators.skew import CONVERSION, placed, with_slices
+from touchcredit.operators.timeline import linear_weight
 
 JOURNEY_COLUMNS = [
     "log_id", "user_id", "touch_time", "channel", "campaign", "touch_seq", "total_touches", "touch_position",
@@ -28,113 +29,44 @@ JOURNEY_COLUMNS = [
 ]
 
 
-def linear_weight(total):
-    """1 / total_touches, rounded half up to 6 places."""
-    return F.round(F.lit(1).cast("decimal(20,0)") / total.cast("decimal(20,0)"), 6).cast("decimal(7,6)")
-
-
-def _slices(touchpoints: DataFrame, conversions: DataFrame, config: AttributionConfig, heavy: DataFrame | None = None):
-    known = touchpoints.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
-    if heavy is not None and "slice" in touchpoints.columns:
-        # Sequenced with this layout: reuse its slices (and its partitioning).
-        touches = known
-    else:
-        if heavy is None:
-            heavy = materialize(heavy_users(touchpoints, config.heavy_user_rows, count_col="total_touches"),
-                                config.heavy_broadcast_rows)
-        touches = with_heavy(known.drop("slice"), heavy).withColumn(
-            "slice", F.coalesce(time_slice(F.col("timestamp")), F.lit(0).cast("long")))
-    last_slice = time_slice(F.col("converted_at"))
-    reach = F.when(F.col("heavy_n").isNull(), F.array(F.lit(0).cast("long"))).when(
-        last_slice < 0, F.array().cast("array<bigint>")
-    ).otherwise(F.sequence(F.lit(0).cast("long"), last_slice))
-    convs = with_heavy(
-        conversions.where(F.col("user_id").isNotNull() & F.col("converted_at").isNotNull()), heavy
-    ).withColumn("slice", F.explode(reach))
-    return touches.drop(*[c for c in touches.columns if c.startswith("heavy_")]), convs.drop(
-        *[c for c in convs.columns if c.startswith("heavy_")]
-    )
-
-
-def collapse_copies(conversions: DataFrame) -> DataFrame:
-    """Conversion rows that can pair, with identical rows folded into one carrying ``copies``.
-
-    Partial aggregation folds copies map-side, so a replayed export, however
-    large, costs one join row per distinct conversion row.
-    """
-    return (
-        conversions.where(F.col("user_id").isNotNull() & F.col("converted_at").isNotNull())
-        .groupBy("conversion_id", "user_id", "converted_at", "revenue")
-        .agg(F.count(F.lit(1)).alias("copies"))
-    )
-
-
-def _pairs(touches: DataFrame, convs: DataFrame) -> DataFrame:
-    t = touches.alias("t")
-    c = convs.alias("c")
-    cond = (
-        (F.col("t.user_id") == F.col("c.user_id"))
-        & (F.col("t.slice") == F.col("c.slice"))
-        & (F.col("t.timestamp") <= F.col("c.converted_at"))
-    )
-    return t.join(c, cond, "inner")
-
-
-def prefix_counts(touchpoints: DataFrame, conversions: DataFrame, config: AttributionConfig = DEFAULT_CONFIG,
-                  heavy: DataFrame | None = None) -> DataFrame:
-    """Per conversion row with an earlier touch: prefix_n, the visitor's touches at or before it.
-
-    Touches paired with a conversion are a prefix of the visitor's time order,
-    so prefix_n is also the touch_seq of the conversion's last touch. Keyed by
-    (user_id, conversion_id, converted_at); a repeated raw row gives one row.
-    """
-    touches, convs = _slices(touchpoints, collapse_copies(conversions), config, heavy)
-    slim = _pairs(touches.select("user_id", "slice", "timestamp", "touch_seq"),
-                  convs.select("user_id", "slice", "converted_at", "conversion_id", "revenue"))
-    return slim.groupBy(
-        F.col("c.user_id").alias("user_id"), F.col("c.conversion_id").alias("conversion_id"),
-        F.col("c.converted_at").alias("converted_at"), F.col("c.revenue").alias("revenue"),
-    ).agg(F.max("t.touch_seq").alias("prefix_n"))
-
-
-def user_journeys(touchpoints: DataFrame, conversions: DataFrame, config: AttributionConfig = DEFAULT_CONFIG,
-                  scope: str = "user", heavy: DataFrame | None = None, expand_copies: bool = True) -> DataFrame:
-    """Journey rows with the three attribution weights.
-
-    One row per (touchpoint row, conversion row) of the same non-null visitor
-    with touch timestamp <= converted_at. No lookback limit; a conversion row
-    present twice pairs twice. ``heavy`` may pass in the heavy-visitor layout
-    the touchpoints were sequenced with, which saves recomputing it.
-
-    Identical conversion rows are joined once; with ``expand_copies`` False the
-    rows keep a ``copies`` column instead of being repeated, which is all an
-    aggregate over the journeys needs.
+def _pairs(touches: DataFrame, conversions: DataFrame, heavy: DataFrame | None) -> DataFrame:
+    """Touches (t) joined with later conversions (c). Touches carry the slices of the layout ``heavy``."""
+    touches = touches.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
+    conversions = with_slices(conversions.drop("slice", "is_heavy").select("*", *placed("converted_at", CONVERSION, "conversion_id")), heavy)
+    keys = ["user_id", "slice"]
+    if heavy is not None:
+        # Each conversion meets all slices up to its own, in the one block that it falls into.
+        blocks = heavy.select("user_id", "blocks")
+        last = F.lit(0).cast("long")
+        conversions = conversions.withColumn("slice", F.explode(F.sequence(last, F.col("slice")))).join(blocks, "user_id", "left").withColumn(
+            "block", F.pmod(F.xxhash64("conversion_id"), F.coalesce("blocks", F.lit(1))))
+        touches = touches.join(blocks, "user_id", "left").withColumn(
+            "block", F.explode(F.sequence(last, F.coalesce("blocks", F.lit(1)) - 1)))
+        keys.append("block")
+    same = [F.col(f"t.{k}") == F.col(f"c.{k}") for k in keys]
+    return touches.alias("t").join(conversions.alias("c"), [*same, F.col("t.timestamp") <= F.col("c.converted_at")])
+
+
+def user_journeys(touches: DataFrame, conversions: DataFrame, heavy: DataFrame | None = None) -> DataFrame:
+    """Journey rows with the three attribution weights, one per (touchpoint row, conversion row).
+
+    ``touches`` are numbered and carry their slice; ``conversions`` are folded. If
+    these have ``touches_before``, each is sequenced on its own, else over the
+    whole history. A conversion row present twice pairs twice.
     """
-    if scope not in ("user", "conversion"):
-        raise ValueError("scope is 'user' or 'conversion'")
-    touches, convs = _slices(touchpoints, collapse_copies(conversions), config, heavy)
-    if scope == "conversion":
-        # Touches paired with a conversion are a prefix of the visitor's time
-        # order, so their per-conversion number is touch_seq and their count is
-        # the largest touch_seq paired with it.
-        slim = _pairs(touches.select("user_id", "slice", "timestamp", "touch_seq"),
-                      convs.select("user_id", "slice", "converted_at", "conversion_id"))
-        counts = slim.groupBy(F.col("c.user_id").alias("user_id"), F.col("c.conversion_id").alias("conversion_id"),
-                              F.col("c.converted_at").alias("converted_at")).agg(F.max("t.touch_seq").alias("prefix_n"))
-        convs = convs.join(counts, ["user_id", "conversion_id", "converted_at"], "inner")
-    p = _pairs(touches, convs)
     seq = F.col("t.touch_seq")
-    if scope == "user":
-        total = F.col("t.total_touches")
-        position = F.col("t.touch_position")
-        first_w = F.when(position == "first", 1).otherwise(0)
-        last_w = F.when(position == "last", 1).otherwise(0)
-    else:
-        total = F.col("c.prefix_n")
+    if "touches_before" in conversions.columns:
+        total = F.col("c.touches_before")
         position = touch_position(seq, total)
-        first_w = F.when(seq == 1, 1).otherwise(0)
-        last_w = F.when(seq == total, 1).otherwise(0)
-    rows = p.select(
+        first, last = seq == 1, seq == total
+    else:
+        total, position = F.col("t.total_touches"), F.col("t.touch_position")
+        first, last = position == "first", position == "last"
+
+    def flag(condition: Column) -> Column:
+        return F.when(condition, 1).otherwise(0).cast("int")
+
+    rows = _pairs(touches, conversions, heavy).select(
         F.col("t.log_id").alias("log_id"),
         F.col("t.user_id").alias("user_id"),
         F.col("t.timestamp").alias("touch_time"),
@@ -147,11 +79,33 @@ def user_journeys(touchpoints: DataFrame, conversions: DataFrame, config: Attrib
         F.col("c.converted_at").alias("converted_at"),
         F.col("c.revenue").alias("revenue"),
         linear_weight(total).alias("linear_weight"),
-        first_w.cast("int").alias("first_touch_weight"),
-        last_w.cast("int").alias("last_touch_weight"),
-        F.col("c.copies").alias("copies"),
+        flag(first).alias("first_touch_weight"),
+        flag(last).alias("last_touch_weight"),
+        F.explode(F.sequence(F.lit(1), F.col("c.copies").cast("int"))).alias("copy"),
     )
-    if not expand_copies:
-        return rows
-    repeated = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    return repeated.drop("copy", "copies")
+    return rows.drop("copy")
+
+
+def channel_openings(touches: DataFrame) -> DataFrame:
+    """Per visitor: ``openings``, the first touch of each of its channels, in order of time, ties by log_id.
+
+    The arrays hold as many entries as the visitor has channels, whatever the number of its touches.
+    """
+    firsts = touches.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull()).groupBy("user_id", "channel").agg(
+        F.min(F.struct("timestamp", "log_id")).alias("first"))
+    return firsts.groupBy("user_id").agg(
+        F.array_sort(F.collect_list(F.struct("first.timestamp", "first.log_id", "channel"))).alias("openings"))
+
+
+def conversion_channels(touches: DataFrame, conversions: DataFrame) -> DataFrame:
+    """Folded conversions with ``path``: the channels touched up to each, in the order they joined the journey."""
+    opened = conversions.join(channel_openings(touches), "user_id")
+    path = F.transform(F.filter("openings", lambda o: o["timestamp"] <= F.col("converted_at")), lambda o: o["channel"])
+    return opened.withColumn("path", path).drop("openings").where(F.size("path") > 0)
+
+
+def conversion_paths(touches: DataFrame, conversions: DataFrame) -> DataFrame:
+    """Conversions and revenue per path of channels."""
+    return conversion_channels(touches, conversions).groupBy("path").agg(
+        F.count("conversion_id").alias("conversions"),
+        F.sum(F.col("revenue") * F.col("copies").cast("decimal(11,0)")).cast("decimal(38,2)").alias("revenue"))

@@ -5,10 +5,8 @@ the touch after the previous conversion (or the first touch) to the last touch
 at or before a conversion and ends in the conversion state; touches after the
 visitor's last conversion form a path that ends in the null state. The revenue
 credited is that of the distinct conversions with at least one touch at or
-before them. Transition
-counts between states come from a self-join of touchpoints on
-(user_id, touch_seq) with (user_id, touch_seq + 1), so no task ever holds a
-whole journey.
+before them. Transitions are read off the visitors' time lines, where each row
+knows the one before it.
 
 The chain's size is fixed by the number of distinct channel values, not by the
 data, so the absorbing-chain algebra (one linear solve per removed channel)
@@ -25,12 +23,12 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchcredit.config import DEFAULT_CONFIG, AttributionConfig
 from touchcredit.functions import round_half_up
-from touchcredit.operators.journeys import prefix_counts
+from touchcredit.operators.skew import TOUCH
+from touchcredit.operators.timeline import followed_conversions, with_last
 
 START, CONVERSION, NULL = "(start)", "(conversion)", "(null)"
 # State name of touches whose channel is missing; reported back as a null channel.
@@ -43,26 +41,22 @@ MARKOV_COLUMNS = ["channel", "removal_effect", "attributed_revenue", "pct_credit
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def transitions(touchpoints: DataFrame, conversions: DataFrame, config: AttributionConfig = DEFAULT_CONFIG,
-                heavy: DataFrame | None = None) -> DataFrame:
-    """Counts of state transitions: (from_state, to_state, n)."""
-    closing = prefix_counts(touchpoints, conversions, config, heavy).groupBy("user_id", F.col("prefix_n").alias("touch_seq")).agg(
-        F.lit(True).alias("closed"))
-    t = (
-        touchpoints.where(F.col("user_id").isNotNull())
-        .select("user_id", "touch_seq", "total_touches", F.coalesce("channel", F.lit(NO_CHANNEL)).alias("state"))
-        .join(closing, ["user_id", "touch_seq"], "left")
-        .withColumn("closed", F.coalesce("closed", F.lit(False)))
-    )
-    prev = t.select("user_id", (F.col("touch_seq") + 1).alias("touch_seq"), F.col("state").alias("prev_state"),
-                    F.col("closed").alias("prev_closed"))
-    tt = t.join(prev, ["user_id", "touch_seq"], "left")
-    starts_path = F.col("prev_state").isNull() | F.col("prev_closed")
-    into = tt.select(F.when(starts_path, F.lit(START)).otherwise(F.col("prev_state")).alias("from_state"),
-                     F.col("state").alias("to_state"))
-    ends = tt.where(F.col("closed") | (F.col("touch_seq") == F.col("total_touches"))).select(
-        F.col("state").alias("from_state"), F.when(F.col("closed"), F.lit(CONVERSION)).otherwise(F.lit(NULL)).alias("to_state"))
-    return into.unionByName(ends).groupBy("from_state", "to_state").agg(F.count(F.lit(1)).cast("long").alias("n"))
+def transitions(line: DataFrame, heavy: DataFrame | None = None) -> DataFrame:
+    """Counts of state transitions, (from_state, to_state, n), from the visitors' time line."""
+    own = F.struct("kind", F.coalesce("channel", F.lit(NO_CHANNEL)).alias("state"))
+    rows = with_last(line, own, heavy, own=False)
+    before, state = F.col("latest"), F.coalesce("channel", F.lit(NO_CHANNEL))
+    came = F.when(before["kind"] == TOUCH, before["state"])
+
+    def edge(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("from_state"), end.alias("to_state"))
+
+    # A touch is entered from the one before it, or from the start if a purchase or nothing came before.
+    entered = F.when(F.col("kind") == TOUCH, edge(F.coalesce(came, F.lit(START)), state))
+    bought = F.when((F.col("kind") != TOUCH) & came.isNotNull(), edge(came, F.lit(CONVERSION)))
+    over = (F.col("kind") == TOUCH) & (F.col("touches_so_far") == F.col("touches_in_all")) & (F.col("conversions_so_far") == F.col("conversions_in_all"))
+    edges = rows.select(F.explode(F.array_compact(F.array(entered, bought, F.when(over, edge(state, F.lit(NULL)))))).alias("edge"))
+    return edges.groupBy("edge.from_state", "edge.to_state").agg(F.count(F.lit(1)).cast("long").alias("n"))
 
 
 def _conversion_probability(states: list[str], prob: np.ndarray, removed: int | None) -> float:
@@ -99,16 +93,13 @@ def removal_effects(counts: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"channel": channels, "removal_effect": effects})
 
 
-def markov_attribution(touchpoints: DataFrame, conversions: DataFrame, config: AttributionConfig = DEFAULT_CONFIG,
-                       heavy: DataFrame | None = None) -> DataFrame:
+def markov_attribution(line: DataFrame, heavy: DataFrame | None = None) -> DataFrame:
     """Per channel: removal effect, its share of all effects, and that share of converting paths' revenue."""
-    counts = transitions(touchpoints, conversions, config, heavy)
-    effects = counts.groupBy(F.lit(0).alias("chain")).applyInPandas(
+    effects = transitions(line, heavy).groupBy(F.lit(0).alias("chain")).applyInPandas(
         lambda pdf: removal_effects(pdf), "channel string, removal_effect double"
     )
     # Credited revenue: distinct conversions with at least one touch at or before them.
-    revenue = prefix_counts(touchpoints, conversions, config, heavy).groupBy(F.lit(0).alias("chain")).agg(
-        F.sum("revenue").cast("decimal(38,2)").alias("credited"))
+    revenue = followed_conversions(line).groupBy(F.lit(0).alias("chain")).agg(F.sum("revenue").cast("decimal(38,2)").alias("credited"))
     shares = effects.withColumn("chain", F.lit(0)).join(revenue, "chain", "left")
     total_effect = F.sum("removal_effect").over(Window.partitionBy())
     share = F.try_divide(F.col("removal_effect"), F.nullif(total_effect, F.lit(0.0)))

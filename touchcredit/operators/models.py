@@ -1,9 +1,9 @@
-"""Rule-based attribution models over journey rows.
+"""Rule-based attribution models over the credit of each touch.
 
-All three models come from one aggregate over the journeys: per group, the
-exact sums of revenue times each weight and the distinct conversions touched.
-The result is unpivoted into one row per model and group, and each row's share
-of its model's total is taken over the (small) aggregated rows only.
+All three models come from one aggregate: per group, the exact sums of credit
+and the distinct conversions touched. The result is unpivoted into one row per
+model and group, and each row's share of its model's total is taken over the
+(small) aggregated rows only.
 """
 
 from __future__ import annotations
@@ -13,28 +13,32 @@ from pyspark.sql import functions as F
 
 from touchcredit.config import CHANNELS, FIRST_TOUCH, LAST_TOUCH, LINEAR, MODEL_LABELS
 from touchcredit.functions import exact_ratio, round_half_up
+from touchcredit.operators.journeys import user_journeys
+from touchcredit.operators.skew import CONVERSION
 
 _EXACT = "decimal(38,8)"
 MODEL_COLUMNS = ["channel", "attributed_revenue", "conversions", "pct_credit", "model"]
 
 
-def _credit(journeys: DataFrame, weight: str) -> Column:
-    """Credited revenue per journey row, times its copies when repeated rows are folded.
+def credit_sums(credit: DataFrame, by: list[str]) -> DataFrame:
+    """Per group: the exact sum of each ``<model>_credit`` column as ``<model>_sum``, and distinct conversions touched.
 
-    The weight comes first and copies have few digits, so Spark keeps 8 decimal places.
+    ``credit`` has one row per touch (see ``timeline``). A visitor's conversions
+    that a group touched are those after its first touch in the group, so their
+    number is the largest one on its rows, and numbers of different visitors
+    add up. The first step stays in the partitions of the time line.
     """
-    credit = F.col("revenue") * F.col(weight)
-    return credit * F.col("copies").cast("decimal(11,0)") if "copies" in journeys.columns else credit
-
-
-def credit_sums(journeys: DataFrame, by: list[str]) -> DataFrame:
-    """Per group: exact credited sums of the three models and distinct conversions touched."""
-    return journeys.groupBy(*by).agg(
-        F.sum(_credit(journeys, "first_touch_weight")).cast(_EXACT).alias("first_sum"),
-        F.sum(_credit(journeys, "last_touch_weight")).cast(_EXACT).alias("last_sum"),
-        F.sum(_credit(journeys, "linear_weight")).cast(_EXACT).alias("linear_sum"),
-        F.count_distinct("conversion_id").alias("conversions"),
-    )
+    sums = {c.replace("_credit", "_sum"): c for c in credit.columns if c.endswith("_credit")}
+    visitor = [c for c in ("user_id", "slice", "is_heavy") if c not in by]
+    per_visitor = credit.groupBy(*visitor, *by).agg(
+        *[F.sum(c).cast(_EXACT).alias(name) for name, c in sums.items()], F.max("later_conversions").alias("conversions"))
+    # Only heavy visitors have several slices, whose numbers must not be added.
+    one = F.when(F.col("is_heavy"), F.col("user_id")).alias("heavy_user")
+    merged = per_visitor.groupBy(*by, one).agg(
+        *[F.sum(name).cast(_EXACT).alias(name) for name in sums], F.sum("conversions").alias("added"), F.max("conversions").alias("most"))
+    return merged.groupBy(*by).agg(
+        *[F.sum(name).cast(_EXACT).alias(name) for name in sums],
+        F.sum(F.when(F.col("heavy_user").isNull(), F.col("added")).otherwise(F.col("most"))).alias("conversions"))
 
 
 def stack_models(sums: DataFrame, by: list[str], models=MODEL_LABELS) -> DataFrame:
@@ -64,23 +68,21 @@ def order_models(models: DataFrame, by: list[str]) -> DataFrame:
     return models.orderBy(label_order, F.desc_nulls_last("attributed_revenue"), *[F.asc_nulls_first(c) for c in by])
 
 
-def attribute(journeys: DataFrame, by: list[str] | None = None, models=MODEL_LABELS) -> DataFrame:
+def attribute(credit: DataFrame, by: list[str] | None = None, models=MODEL_LABELS) -> DataFrame:
     """The stacked model table: one row per model and group present in the journeys."""
     by = by or ["channel"]
-    return order_models(stack_models(credit_sums(journeys, by), by, models), by)
+    return order_models(stack_models(credit_sums(credit, by), by, models), by)
 
 
-def single_model(journeys: DataFrame, model: str) -> DataFrame:
+def single_model(credit: DataFrame, model: str) -> DataFrame:
     """One model's rows per channel."""
-    return attribute(journeys, ["channel"], (model,))
+    return attribute(credit, ["channel"], (model,))
 
 
-def channel_revenue(journeys: DataFrame) -> DataFrame:
+def channel_revenue(credit: DataFrame) -> DataFrame:
     """Linear revenue (exact sum, rounded half up to 2 places) and distinct conversions per channel."""
-    return journeys.groupBy("channel").agg(
-        round_half_up(F.sum(_credit(journeys, "linear_weight")), 2).cast("decimal(38,2)").alias("linear_revenue"),
-        F.count_distinct("conversion_id").alias("conversions"),
-    )
+    return credit_sums(credit, ["channel"]).select(
+        "channel", round_half_up("linear_sum", 2).cast("decimal(38,2)").alias("linear_revenue"), "conversions")
 
 
 def channel_table(spark, channels=CHANNELS) -> DataFrame:
@@ -110,25 +112,23 @@ def model_comparison(models: DataFrame, channels: DataFrame, equal_share: float)
     )
 
 
-def journey_preview(journeys: DataFrame, n: int = 8) -> DataFrame:
-    """The first ``n`` journey rows by conversion_id, then log_id."""
-    return journeys.orderBy("conversion_id", "log_id").limit(n).select(
+def journey_preview(touches: DataFrame, followed: DataFrame, heavy: DataFrame | None, n: int = 8) -> DataFrame:
+    """The first ``n`` journey rows by conversion_id, then log_id.
+
+    Each conversion of ``followed`` has a journey row, so only the first ``n`` of them are paired.
+    """
+    rows = user_journeys(touches, followed.drop("touches_before").orderBy("conversion_id").limit(n), heavy)
+    return rows.orderBy("conversion_id", "log_id").limit(n).select(
         "conversion_id", "log_id", "user_id", "channel", "campaign", "touch_seq", "total_touches",
         "touch_position", "revenue", "linear_weight", "first_touch_weight", "last_touch_weight",
     )
 
 
-def _multiplicity(journeys: DataFrame) -> DataFrame:
-    """Conversion rows with at least one journey row, as (conversion_id, converted_at, user_id)."""
-    return journeys.select("user_id", "conversion_id", "converted_at").distinct()
-
-
-def attribution_reconciliation(models: DataFrame, journeys: DataFrame, conversions: DataFrame) -> DataFrame:
-    """Per model: credited total against the revenue of the conversions the journeys cover."""
-    covered = conversions.join(_multiplicity(journeys), ["user_id", "conversion_id", "converted_at"], "left_semi")
-    revenue = covered.groupBy(F.lit(0).alias("scope")).agg(
-        F.sum("revenue").cast("decimal(38,2)").alias("journey_revenue"),
-        F.count(F.lit(1)).alias("journey_conversions"),
+def attribution_reconciliation(models: DataFrame, followed: DataFrame) -> DataFrame:
+    """Per model: credited total against the revenue of ``followed``, the folded conversions with a touch before them."""
+    revenue = followed.groupBy(F.lit(0).alias("scope")).agg(
+        F.sum(F.col("revenue") * F.col("copies").cast("decimal(11,0)")).cast("decimal(38,2)").alias("journey_revenue"),
+        F.sum("copies").alias("journey_conversions"),
     )
     totals = models.groupBy("model").agg(F.sum("attributed_revenue").cast("decimal(38,2)").alias("attributed_total"))
     ratio = F.try_divide(F.col("attributed_total").cast("double"),
@@ -142,15 +142,15 @@ def attribution_reconciliation(models: DataFrame, journeys: DataFrame, conversio
     )
 
 
-def unattributed_conversions(conversions: DataFrame, touchpoints: DataFrame, journeys: DataFrame) -> DataFrame:
-    """Conversion rows without a journey row, with the first reason that applies."""
-    missing = conversions.join(_multiplicity(journeys), ["user_id", "conversion_id", "converted_at"], "left_anti")
-    touched = touchpoints.where(F.col("user_id").isNotNull()).select("user_id").distinct().withColumn("has_touch", F.lit(True))
-    flagged = missing.join(touched, "user_id", "left")
-    reason: Column = (
-        F.when(F.col("user_id").isNull(), "no_user")
-        .when(F.col("converted_at").isNull(), "no_time")
-        .when(F.col("has_touch").isNull(), "no_touch")
-        .otherwise("no_earlier_touch")
-    )
-    return flagged.select("conversion_id", "user_id", "converted_at", "revenue", reason.alias("reason"))
+def unattributed_conversions(conversions: DataFrame, line: DataFrame) -> DataFrame:
+    """Conversion rows that no touch can be credited for, with the first reason that applies.
+
+    ``line`` is the visitors' time line, which has all conversions with a visitor and a time.
+    """
+    columns = ["conversion_id", "user_id", "converted_at", "revenue"]
+    unplaced = conversions.where(F.col("user_id").isNull() | F.col("converted_at").isNull()).select(
+        *columns, F.when(F.col("user_id").isNull(), "no_user").otherwise("no_time").alias("reason"))
+    untouched = line.where((F.col("kind") == CONVERSION) & (F.col("touches_so_far") == 0)).select(
+        *columns, F.when(F.col("touches_in_all") == 0, "no_touch").otherwise("no_earlier_touch").alias("reason"),
+        F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+    return unplaced.union(untouched.drop("copy"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchcredit.config import DEFAULT_CONFIG, AttributionConfig
@@ -177,12 +177,12 @@ def daily_conversion_totals(conversions: DataFrame) -> DataFrame:
     )
 
 
-def unique_users(touchpoints: DataFrame, conversions: DataFrame, journeys: DataFrame) -> DataFrame:
-    """Distinct visitors with a touch, with a conversion, and with a journey row."""
+def unique_users(touchpoints: DataFrame, conversions: DataFrame, followed: DataFrame) -> DataFrame:
+    """Distinct visitors with a touch, with a conversion, and with a conversion that a touch came before."""
     return _one_row(
         touchpoints.agg(F.count_distinct("user_id").cast("long").alias("touch_users")),
         conversions.agg(F.count_distinct("user_id").cast("long").alias("buyer_users")),
-        journeys.agg(F.count_distinct("user_id").cast("long").alias("journey_users")),
+        followed.agg(F.count_distinct("user_id").cast("long").alias("journey_users")),
     )
 
 
@@ -197,11 +197,17 @@ def repeat_buyers(conversions: DataFrame) -> DataFrame:
     )
 
 
-def heavy_journey_users(journeys: DataFrame, touchpoints: DataFrame, n: int = 20) -> DataFrame:
-    """The ``n`` visitors with the most journey rows, ties by user_id."""
-    per_user = journeys.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("journey_rows"), F.count_distinct("conversion_id").alias("conversions")
-    )
+def journey_rows() -> Column:
+    """Number of journey rows that all conversions with earlier touches make."""
+    return F.coalesce(F.sum(F.col("copies") * F.col("touches_before")), F.lit(0)).cast("long")
+
+
+def heavy_journey_users(followed: DataFrame, touchpoints: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` visitors with the most journey rows, ties by user_id.
+
+    ``followed`` has the folded conversions with the number of touches before each.
+    """
+    per_user = followed.groupBy("user_id").agg(journey_rows().alias("journey_rows"), F.count("conversion_id").alias("conversions"))
     top = per_user.orderBy(F.desc("journey_rows"), F.asc("user_id")).limit(n)
     touches = _visitors(touchpoints).select("user_id", F.col("total_touches").alias("touches"))
     ranked = top.join(touches, "user_id", "left")
@@ -217,9 +223,9 @@ def approx_users_by_channel(touchpoints: DataFrame, rsd: float = 0.01) -> DataFr
     return touchpoints.groupBy("channel").agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("users_estimate"))
 
 
-def approx_conversions_by_channel(journeys: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct conversions touched per channel."""
-    return journeys.groupBy("channel").agg(
+def approx_conversions_by_channel(conversions: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct conversions touched per channel, from each conversion's path of channels."""
+    return conversions.select("conversion_id", F.explode("path").alias("channel")).groupBy("channel").agg(
         F.approx_count_distinct("conversion_id", rsd).cast("double").alias("conversions_estimate")
     )
 

@@ -1,83 +1,93 @@
-"""Heavy visitors: the few ids (shared defaults, bots) that hold a large share of all touches.
+"""Heavy visitors: the few ids (shared defaults, bots) that hold a large share of all rows.
 
 A window or join keyed by visitor alone would put a heavy visitor's whole
-history into one task. Instead each heavy visitor's timeline is cut into
-``slices`` equal time ranges holding about ``heavy_user_rows`` touches each,
-and windows and joins key on (user_id, slice). Light visitors keep a single
-slice 0, so for them nothing changes.
-
-The heavy table has at most (touch rows / heavy_user_rows) rows, because each
-of its visitors has more than heavy_user_rows touches. It is still counted once
-stored, and broadcast only when that count is within a row limit; beyond it,
-joins with it shuffle and adaptive execution splits skewed partitions.
+history into one task. Instead its time line is cut into slices of about
+``heavy_user_rows`` rows, and windows and joins key on (user_id, slice). The
+cuts are quantiles of the rows' order, taken from evenly spread marks: a burst
+is cut as finely as it is dense, and rows at the same instant, or without any,
+are cut by their id. Other visitors keep a single slice 0.
+
+The layout has one row per heavy visitor, so at most (rows / heavy_user_rows)
+rows. It is counted once stored, and broadcast only within a row limit; beyond
+it, joins with it shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-HEAVY_COLUMNS = ["user_id", "heavy_n", "heavy_lo", "heavy_width", "heavy_slices"]
+from touchcredit.config import DEFAULT_CONFIG, AttributionConfig
 
+#: Order of the rows of one visitor: instant, touches before conversions, id.
+ORDER = ["at", "kind", "id"]
+TOUCH, CONVERSION = 0, 1
 
-def heavy_users(touches: DataFrame, heavy_user_rows: int, count_col: str | None = None) -> DataFrame:
-    """Visitors with more than ``heavy_user_rows`` touches, with their time-slice layout.
+# Rows without an instant come last.
+_NEVER = 2**63 - 1
+# Spread for rows without a visitor id: they are never numbered, so they only need to be evenly split.
+_ANONYMOUS_SPREAD = 4096
+# Marks per slice that the cuts are taken from; at 64, slices stay within a few eighths of their intended size.
+_MARKS = 64
 
-    ``touches`` has user_id and timestamp. When ``count_col`` names a column that
-    already holds each visitor's touch count (total_touches), only rows of heavy
-    visitors are aggregated.
-    """
-    micros = F.unix_micros("timestamp")
-    src = touches.where(F.col("user_id").isNotNull())
-    if count_col:
-        src = src.where(F.col(count_col) > heavy_user_rows)
-        n = F.max(count_col)
-    else:
-        n = F.count(F.lit(1))
-    agg = src.groupBy("user_id").agg(n.alias("heavy_n"), F.min(micros).alias("lo"), F.max(micros).alias("hi"))
-    slices = F.ceil(F.col("heavy_n") / F.lit(heavy_user_rows)).cast("long")
-    lo = F.coalesce(F.col("lo"), F.lit(0))
-    span = F.coalesce(F.col("hi") - F.col("lo"), F.lit(0))
-    return agg.where(F.col("heavy_n") > heavy_user_rows).select(
-        "user_id",
-        F.col("heavy_n").cast("long").alias("heavy_n"),
-        lo.alias("heavy_lo"),
-        (F.floor(span / slices) + 1).cast("long").alias("heavy_width"),
-        slices.alias("heavy_slices"),
-    )
 
+def placed(instant: str, kind: int, id_column: str) -> list[Column]:
+    """The columns of ``ORDER`` for touches or conversions."""
+    return [F.coalesce(F.unix_micros(instant), F.lit(_NEVER)).alias("at"), F.lit(kind).alias("kind"), F.col(id_column).alias("id")]
 
-def materialize(heavy: DataFrame, broadcast_rows: int) -> DataFrame:
-    """Compute the (small) heavy table once and cut its lineage, so every plan that
-    uses it reads the stored rows instead of re-scanning the touches.
 
-    The stored table is counted; with at most ``broadcast_rows`` rows it carries
-    a broadcast hint, so joins with it leave the touches where they are. Uses
-    the session's checkpoint folder; without one the table stays lazy and
-    unhinted, and adaptive execution broadcasts it at run time if it is small.
-    """
-    sc = heavy.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        return heavy
-    # Cached while checkpointing, so writing the checkpoint does not recompute it.
-    cached = heavy.persist()
-    try:
-        stored = cached.checkpoint(eager=True)
-    finally:
-        cached.unpersist()
-    return F.broadcast(stored) if stored.count() <= broadcast_rows else stored
-
-
-def time_slice(ts: Column) -> Column:
-    """Slice of a heavy visitor's row at instant ``ts``; -1 before the first touch, null if not heavy.
-
-    Needs the columns of ``heavy_users`` joined in.
-    """
-    offset = F.unix_micros(ts) - F.col("heavy_lo")
-    raw = F.floor(offset / F.col("heavy_width")).cast("long")
-    return F.when(offset < 0, F.lit(-1).cast("long")).otherwise(F.least(raw, F.col("heavy_slices") - 1))
+def keep(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage, if the session has a checkpoint folder."""
+    return df.checkpoint() if df.sparkSession.sparkContext.getCheckpointDir() else df
+
 
+def heavy_layout(touches: DataFrame, conversions: DataFrame | None = None, config: AttributionConfig = DEFAULT_CONFIG) -> DataFrame | None:
+    """user_id, bounds and blocks of visitors with more than ``heavy_user_rows`` touches or conversions; None if there are none.
 
-def with_heavy(df: DataFrame, heavy: DataFrame) -> DataFrame:
-    """Left-join the heavy layout onto rows keyed by user_id (broadcast when ``materialize`` allowed it)."""
-    return df.join(heavy, "user_id", "left")
+    ``bounds`` are the last rows of all slices but the last; ``blocks`` is the
+    number of parts for the visitor's conversions. ``touches`` may be raw,
+    deduplicated or numbered; numbered ones are counted from their total_touches.
+    """
+    limit = config.heavy_user_rows
+    if "total_touches" in touches.columns:
+        counts = touches.where((F.col("total_touches") > limit) & (F.col("touch_seq") == 1)).select("user_id", F.col("total_touches").alias("touches"))
+    else:
+        counts = touches.select("user_id", F.lit(1).cast("long").alias("touches"))
+    rows = touches.select("user_id", *placed("timestamp", TOUCH, "log_id"))
+    counts = counts.withColumn("orders", F.lit(0).cast("long"))
+    if conversions is not None:
+        counts = counts.union(conversions.select("user_id", F.lit(0).cast("long"), F.lit(1).cast("long")))
+        rows = rows.union(conversions.select("user_id", *placed("converted_at", CONVERSION, "conversion_id")))
+    heavy = keep(
+        counts.where("user_id is not null").groupBy("user_id").agg(F.sum("touches").alias("touches"), F.sum("orders").alias("orders"))
+        .where((F.col("touches") > limit) | (F.col("orders") > limit))
+        .select("user_id", F.greatest(F.lit(1), F.ceil(F.col("orders") / limit)).cast("long").alias("blocks"))
+    )
+    found = heavy.count()
+    if not found:
+        return None
+    if found <= config.heavy_broadcast_rows:
+        heavy = F.broadcast(heavy)
+    stride = max(1, limit // _MARKS)
+    marks = rows.join(heavy, "user_id", "left_semi").where(F.pmod(F.xxhash64(*ORDER), F.lit(stride)) == 0)
+    number = F.row_number().over(Window.partitionBy("user_id").orderBy(*ORDER))
+    bounds = (
+        marks.withColumn("number", number).where(F.col("number") % max(1, limit // stride) == 0)
+        .groupBy("user_id").agg(F.collect_set(F.struct(*ORDER)).alias("bounds"))
+    )
+    layout = keep(heavy.join(bounds, "user_id", "left"))
+    return F.broadcast(layout) if found <= config.heavy_broadcast_rows else layout
+
+
+def with_slices(rows: DataFrame, heavy: DataFrame | None) -> DataFrame:
+    """Adds ``slice`` and ``is_heavy`` to rows that have user_id and the columns of ``ORDER``."""
+    anonymous = F.pmod(F.xxhash64("id"), F.lit(_ANONYMOUS_SPREAD))
+    if heavy is None:
+        return rows.select("*", F.when(F.col("user_id").isNull(), anonymous).otherwise(0).cast("long").alias("slice"), F.lit(False).alias("is_heavy"))
+    key = F.struct(*ORDER)
+    own = F.coalesce(F.size(F.filter("bounds", lambda bound: bound < key)), F.lit(0))
+    return rows.join(heavy, "user_id", "left").select(
+        *rows.columns,
+        F.when(F.col("user_id").isNull(), anonymous).when(F.col("bounds").isNull(), 0).otherwise(own).cast("long").alias("slice"),
+        F.col("blocks").isNotNull().alias("is_heavy"),
+    )

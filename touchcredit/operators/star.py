@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from touchcredit.config import DEFAULT_CONFIG, AttributionConfig
 from touchcredit.functions import day_name, is_weekend, iso_week, local_date, month_name, round_half_up, utc_date
-from touchcredit.operators.models import channel_table
+from touchcredit.operators.models import channel_table, credit_sums
 
 FACT_COLUMNS = [
     "log_id", "user_id", "channel", "campaign", "date_value", "touch_seq", "total_touches", "touch_position",
@@ -101,36 +101,38 @@ def star_join(fact: DataFrame, channels: DataFrame, campaigns: DataFrame, dates:
                          "funnel_stage", "date_key", "day_of_week", "is_weekend")
 
 
-def _credit_rollup(rows: DataFrame, by: list[str]) -> DataFrame:
-    return rows.groupBy(*by).agg(
-        F.sum("linear_revenue").cast("decimal(38,2)").alias("linear_revenue"),
-        F.sum("first_touch_revenue").cast("decimal(38,2)").alias("first_touch_revenue"),
-        F.sum("last_touch_revenue").cast("decimal(38,2)").alias("last_touch_revenue"),
-        F.count_distinct("conversion_id").alias("conversions"),
-    )
+def dated_credit(credit: DataFrame, tz: str | None = None) -> DataFrame:
+    """Credit per touch, in cents per conversion as the fact has it, with the touch's date."""
+    return credit.withColumn("date_value", star_date("timestamp", tz))
+
+
+def _credit_rollup(credit: DataFrame, by: list[str]) -> DataFrame:
+    return credit_sums(credit, by).select(
+        *by, *[F.col(f"{short}_sum").cast("decimal(38,2)").alias(name) for short, name in
+               (("linear", "linear_revenue"), ("first", "first_touch_revenue"), ("last", "last_touch_revenue"))], "conversions")
 
 
-def funnel_stage_revenue(fact: DataFrame, config: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
+def funnel_stage_revenue(credit: DataFrame, config: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
     """Credited revenue per funnel stage under each model."""
-    return _credit_rollup(fact.withColumn("funnel_stage", funnel_stage(F.col("campaign"), config)), ["funnel_stage"])
+    return _credit_rollup(credit.withColumn("funnel_stage", funnel_stage(F.col("campaign"), config)), ["funnel_stage"])
 
 
-def daily_channel_revenue(fact: DataFrame) -> DataFrame:
+def daily_channel_revenue(credit: DataFrame) -> DataFrame:
     """Credited revenue per touch date and channel."""
-    return _credit_rollup(fact, ["date_value", "channel"])
+    return _credit_rollup(credit, ["date_value", "channel"])
 
 
-def weekend_revenue_split(fact: DataFrame) -> DataFrame:
+def weekend_revenue_split(credit: DataFrame) -> DataFrame:
     """Credited revenue of weekend against weekday touches."""
-    return _credit_rollup(fact.withColumn("is_weekend", is_weekend("date_value")), ["is_weekend"])
+    return _credit_rollup(credit.withColumn("is_weekend", is_weekend("date_value")), ["is_weekend"])
 
 
-def channel_group_revenue(fact: DataFrame, channels: DataFrame) -> DataFrame:
+def channel_group_revenue(credit: DataFrame, channels: DataFrame) -> DataFrame:
     """Credited revenue per channel group; unlisted channels form a null group."""
-    grouped = fact.join(F.broadcast(channels.select("channel", "channel_group")), "channel", "left")
+    grouped = credit.join(F.broadcast(channels.select("channel", "channel_group")), "channel", "left")
     return _credit_rollup(grouped, ["channel_group"])
 
 
-def weekly_channel_revenue(fact: DataFrame) -> DataFrame:
+def weekly_channel_revenue(credit: DataFrame) -> DataFrame:
     """Credited revenue per ISO week (without year) and channel."""
-    return _credit_rollup(fact.withColumn("week_number", iso_week("date_value")), ["week_number", "channel"])
+    return _credit_rollup(credit.withColumn("week_number", iso_week("date_value")), ["week_number", "channel"])

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from touchcredit.operators import kpis, profiling, star
 from touchcredit.operators.cleaning import AD_SPEND_COLUMNS, TOUCHPOINT_COLUMNS
-from touchcredit.operators.journeys import user_journeys
-from touchcredit.plans.workload import Workload
+from touchcredit.plans.workload import StoredWorkload, Workload
 from touchcredit.sources.store import TableStore
 
 # CSV layout of exported text tables: instants carry their UTC offset.
@@ -57,20 +56,13 @@ def ingest_clean(w: Workload) -> DataFrame:
     return table_counts_of(store, ["touchpoints", "conversions", "ad_spend"], with_columns=True)
 
 
-def _from_store(w: Workload) -> Workload:
-    """A workload whose cleaned tables are the stored ones."""
-    stored = Workload(w.spark, w.folder, w.config, store=w.store)
-    stored.touchpoints = w.store.load("touchpoints")
-    stored.heavy = None
-    stored.conversions = w.store.load("conversions")
-    stored.ad_spend = w.store.load("ad_spend")
-    return stored
+def _from_store(w: Workload) -> StoredWorkload:
+    return StoredWorkload(w.spark, w.folder, w.config, store=w.store)
 
 
 def attribution(w: Workload) -> DataFrame:
     """Journeys from the stored cleaned tables, the stacked model table stored and written as CSV."""
     stored = _from_store(w)
-    stored.journeys = user_journeys(stored.touchpoints, stored.conversions, w.config)
     stored.journeys.createOrReplaceTempView("user_journeys")
     models = w.store.save(stored.models, "attribution_models")
     w.store.save(models, "attribution_models_csv", fmt="csv", view=False, **CSV_OPTIONS)
@@ -104,7 +96,6 @@ def export_star(w: Workload, stored: Workload | None = None) -> DataFrame:
 def kpi_star(w: Workload) -> DataFrame:
     """KPIs, overall KPIs, dimensions and fact from the stored tables; exported for BI tools."""
     stored = _from_store(w)
-    stored.journeys = user_journeys(stored.touchpoints, stored.conversions, w.config)
     store = w.store
     kpi = store.save(stored.kpi_master, "kpi_master")
     stored.kpi_master = kpi
@@ -166,10 +157,9 @@ def table_counts(spark: SparkSession, folder: str) -> DataFrame:
     w = Workload(spark, folder)
     ingest_clean(w)
     stored = _from_store(w)
-    journeys = user_journeys(stored.touchpoints, stored.conversions, w.config)
-    journeys.createOrReplaceTempView("user_journeys")
+    stored.journeys.createOrReplaceTempView("user_journeys")
     counts = table_counts_of(w.store, ["touchpoints", "conversions", "ad_spend"])
-    view = journeys.agg(F.lit("user_journeys").alias("table_name"), F.count(F.lit(1)).cast("long").alias("row_count"))
+    view = stored.followed.agg(F.lit("user_journeys").alias("table_name"), profiling.journey_rows().alias("row_count"))
     return counts.unionByName(view)
 
 

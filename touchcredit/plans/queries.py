@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchcredit.config import FIRST_TOUCH, LAST_TOUCH, LINEAR
-from touchcredit.operators import kpis, models, profiling, star, validation
+from touchcredit.operators import journeys, kpis, models, profiling, rules, star, validation
 from touchcredit.operators.cleaning import AD_SPEND_COLUMNS
 from touchcredit.plans.workload import Workload
 
@@ -102,7 +102,7 @@ def daily_conversions(spark: SparkSession, folder: str) -> DataFrame:
 
 def unique_users(spark: SparkSession, folder: str) -> DataFrame:
     w = Workload(spark, folder)
-    return profiling.unique_users(w.touchpoints, w.conversions, w.folded_journeys)
+    return profiling.unique_users(w.touchpoints, w.conversions, w.followed)
 
 
 def repeat_buyers(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,7 +111,7 @@ def repeat_buyers(spark: SparkSession, folder: str) -> DataFrame:
 
 def heavy_journey_users(spark: SparkSession, folder: str) -> DataFrame:
     w = Workload(spark, folder)
-    return profiling.heavy_journey_users(w.journeys, w.touchpoints)
+    return profiling.heavy_journey_users(w.followed, w.touchpoints)
 
 
 def approx_unique_users_by_channel(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,7 +119,8 @@ def approx_unique_users_by_channel(spark: SparkSession, folder: str) -> DataFram
 
 
 def approx_conversions_by_channel(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.approx_conversions_by_channel(Workload(spark, folder).folded_journeys)
+    w = Workload(spark, folder)
+    return profiling.approx_conversions_by_channel(journeys.conversion_channels(w.kept_touches, w.folded_conversions))
 
 
 def approx_daily_visitors(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,9 +131,9 @@ def approx_daily_visitors(spark: SparkSession, folder: str) -> DataFrame:
 # -- journeys and models ------------------------------------------------------
 def user_journeys(spark: SparkSession, folder: str) -> DataFrame:
     """Journey rows, registered as the view ``user_journeys``."""
-    j = Workload(spark, folder).journeys
-    j.createOrReplaceTempView("user_journeys")
-    return j
+    rows = Workload(spark, folder).journeys
+    rows.createOrReplaceTempView("user_journeys")
+    return rows
 
 
 def user_journeys_per_conversion(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,15 +141,15 @@ def user_journeys_per_conversion(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def first_touch_attribution(spark: SparkSession, folder: str) -> DataFrame:
-    return models.single_model(Workload(spark, folder).journeys, FIRST_TOUCH)
+    return models.single_model(Workload(spark, folder).credit, FIRST_TOUCH)
 
 
 def last_touch_attribution(spark: SparkSession, folder: str) -> DataFrame:
-    return models.single_model(Workload(spark, folder).journeys, LAST_TOUCH)
+    return models.single_model(Workload(spark, folder).credit, LAST_TOUCH)
 
 
 def linear_attribution(spark: SparkSession, folder: str) -> DataFrame:
-    return models.single_model(Workload(spark, folder).journeys, LINEAR)
+    return models.single_model(Workload(spark, folder).credit, LINEAR)
 
 
 def attribution_models(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,7 +163,7 @@ def attribution_models_per_conversion(spark: SparkSession, folder: str) -> DataF
 
 
 def campaign_attribution(spark: SparkSession, folder: str) -> DataFrame:
-    return models.attribute(Workload(spark, folder).folded_journeys, ["channel", "campaign"])
+    return models.attribute(Workload(spark, folder).credit, ["channel", "campaign"])
 
 
 def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,17 +172,24 @@ def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def journey_preview(spark: SparkSession, folder: str) -> DataFrame:
-    return models.journey_preview(Workload(spark, folder).journeys)
+    w = Workload(spark, folder)
+    return models.journey_preview(w.sequenced, w.followed, w.heavy)
 
 
 def attribution_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     w = Workload(spark, folder)
-    return models.attribution_reconciliation(w.models, w.folded_journeys, w.conversions)
+    return models.attribution_reconciliation(w.models, w.followed)
 
 
 def unattributed_conversions(spark: SparkSession, folder: str) -> DataFrame:
     w = Workload(spark, folder)
-    return models.unattributed_conversions(w.conversions, w.touchpoints, w.folded_journeys)
+    return models.unattributed_conversions(w.conversions, w.line)
+
+
+def conversion_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversions and revenue by the channels that led to them, in the order they joined the journey."""
+    w = Workload(spark, folder)
+    return journeys.conversion_paths(w.kept_touches, w.folded_conversions)
 
 
 # -- KPIs -----------------------------------------------------------------------
@@ -263,24 +271,24 @@ def star_join(spark: SparkSession, folder: str) -> DataFrame:
 
 def funnel_stage_revenue(spark: SparkSession, folder: str) -> DataFrame:
     w = Workload(spark, folder)
-    return star.funnel_stage_revenue(w.fact, w.config)
+    return star.funnel_stage_revenue(w.dated_credit, w.config)
 
 
 def daily_channel_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return star.daily_channel_revenue(Workload(spark, folder).fact)
+    return star.daily_channel_revenue(Workload(spark, folder).dated_credit)
 
 
 def weekend_revenue_split(spark: SparkSession, folder: str) -> DataFrame:
-    return star.weekend_revenue_split(Workload(spark, folder).fact)
+    return star.weekend_revenue_split(Workload(spark, folder).dated_credit)
 
 
 def channel_group_revenue(spark: SparkSession, folder: str) -> DataFrame:
     w = Workload(spark, folder)
-    return star.channel_group_revenue(w.fact, w.channels)
+    return star.channel_group_revenue(w.dated_credit, w.channels)
 
 
 def weekly_channel_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return star.weekly_channel_revenue(Workload(spark, folder).fact)
+    return star.weekly_channel_revenue(Workload(spark, folder).dated_credit)
 
 
 # -- data-driven models ----------------------------------------------------------
@@ -289,26 +297,24 @@ def markov_channel_attribution(spark: SparkSession, folder: str) -> DataFrame:
     from touchcredit.operators.markov import markov_attribution
 
     w = Workload(spark, folder)
-    return markov_attribution(w.journey_touches(), w.conversions, w.config, w.heavy)
+    return markov_attribution(w.line, w.heavy)
 
 
 def conversion_propensity(spark: SparkSession, folder: str) -> DataFrame:
-    """Each visitor's modelled chance of converting, with label and train/test split."""
-    from touchcredit.operators.propensity import score_propensity, visitor_features
+    """Each visitor's modelled chance of buying within the next 30 days."""
+    from touchcredit.operators.propensity import conversion_propensity as propensity
 
     w = Workload(spark, folder)
-    return score_propensity(visitor_features(w.journey_touches(), w.conversions, w.config, w.heavy))
+    return propensity(w.kept_touches, w.folded_conversions, w.config)
 
 
 def position_based_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """U-shaped credit (40% first, 40% last, 20% over the middle) per channel, each conversion in full."""
-    from touchcredit.operators.rules import position_based
-
-    return position_based(Workload(spark, folder).journeys_per_conversion)
+    w = Workload(spark, folder)
+    return rules.position_based(w.line, w.heavy)
 
 
 def time_decay_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Credit halving every 7 days before the conversion, normalised per conversion, per channel."""
-    from touchcredit.operators.rules import time_decay
-
-    return time_decay(Workload(spark, folder).journeys_per_conversion)
+    w = Workload(spark, folder)
+    return rules.time_decay(w.line, w.first_touch_at, w.heavy)

@@ -7,14 +7,16 @@ Catalyst prunes and pushes down as a whole.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchcredit.config import DEFAULT_CONFIG, AttributionConfig
-from touchcredit.operators import cleaning, journeys, kpis, models, star
-from touchcredit.operators.skew import heavy_users, materialize
+from touchcredit.operators import cleaning, journeys, kpis, models, star, timeline
+from touchcredit.operators.skew import TOUCH, heavy_layout, placed, with_slices
 from touchcredit.sources import RawInputs, TableStore, default_store
 
 
@@ -43,68 +45,87 @@ class Workload:
     def parsed_touches(self) -> DataFrame:
         return cleaning.parse_touches(self.raw.touch_logs, self.config)
 
+    @cached_property
+    def kept_touches(self) -> DataFrame:
+        return cleaning.dedupe_touches(self.parsed_touches)
+
+    @cached_property
+    def first_touch_at(self) -> dt.datetime:
+        """When the first touch of all was (an instant long ago if there is none)."""
+        return self.parsed_touches.agg(F.min("timestamp")).first()[0] or dt.datetime(2000, 1, 1)
+
     @cached_property
     def heavy(self) -> DataFrame | None:
-        """Heavy-visitor layout shared by sequencing and the journey join (None: derive from touchpoints)."""
-        return materialize(heavy_users(self.parsed_touches, self.config.heavy_user_rows), self.config.heavy_broadcast_rows)
+        """Layout of heavy visitors that all steps share; None if there are none."""
+        return heavy_layout(self.parsed_touches, self.folded_conversions, self.config)
 
     @cached_property
     def sequenced(self) -> DataFrame:
-        """Touchpoints plus their time-slice column, for joins that reuse the sequencing layout."""
-        parsed = self.parsed_touches
-        return cleaning.sequence_touches(cleaning.dedupe_touches(parsed), self.config, source=parsed,
-                                         heavy=self.heavy, keep_slice=True)
+        """Touchpoints plus their slice, for joins that reuse the sequencing layout."""
+        return cleaning.sequence_touches(self.kept_touches, self.heavy, keep_slice=True)
 
     @cached_property
     def touchpoints(self) -> DataFrame:
-        return self.sequenced.drop("slice")
-
-    def journey_touches(self) -> DataFrame:
-        """Touchpoints for joins: with their slices when sequenced here, else as assigned."""
-        if "sequenced" in self.__dict__ or "touchpoints" not in self.__dict__:
-            return self.sequenced
-        return self.touchpoints
+        return self.sequenced.drop("slice", "is_heavy")
 
     @cached_property
     def conversions(self) -> DataFrame:
         return cleaning.clean_conversions(self.raw.crm_records, self.config)
 
+    @cached_property
+    def folded_conversions(self) -> DataFrame:
+        """Conversions that can follow a touch, repeated rows folded into a ``copies`` column."""
+        return timeline.fold_copies(self.conversions)
+
     @cached_property
     def ad_spend(self) -> DataFrame:
         return cleaning.clean_spend(self.raw.spend_summary)
 
     # -- journeys and models --------------------------------------------------
     @cached_property
-    def journeys(self) -> DataFrame:
-        return journeys.user_journeys(self.journey_touches(), self.conversions, self.config, heavy=self.heavy)
+    def line(self) -> DataFrame:
+        """Touches and conversions of each visitor in order, with running totals."""
+        return timeline.visitor_timeline(self.kept_touches, self.folded_conversions, self.heavy)
 
     @cached_property
-    def journeys_per_conversion(self) -> DataFrame:
-        return journeys.user_journeys(self.journey_touches(), self.conversions, self.config, scope="conversion",
-                                      heavy=self.heavy)
+    def followed(self) -> DataFrame:
+        """Folded conversions with a touch before them, and how many."""
+        return timeline.followed_conversions(self.line)
 
     @cached_property
-    def folded_journeys(self) -> DataFrame:
-        """Journey rows with repeated conversion rows folded into a ``copies`` column, for aggregates."""
-        return journeys.user_journeys(self.journey_touches(), self.conversions, self.config, heavy=self.heavy,
-                                      expand_copies=False)
+    def credit(self) -> DataFrame:
+        """What the models credit each touch, numbered over the whole history."""
+        return timeline.touch_credit(self.line, self.heavy)
 
     @cached_property
-    def folded_journeys_per_conversion(self) -> DataFrame:
-        return journeys.user_journeys(self.journey_touches(), self.conversions, self.config, scope="conversion",
-                                      heavy=self.heavy, expand_copies=False)
+    def full_credit(self) -> DataFrame:
+        """What the models credit each touch when every conversion is credited in full."""
+        return timeline.full_touch_credit(self.line, self.heavy)
+
+    @cached_property
+    def dated_credit(self) -> DataFrame:
+        """Credit per touch as the attribution fact adds it up, with the touch's date."""
+        return star.dated_credit(timeline.touch_credit(self.line, self.heavy, cents=True))
+
+    @cached_property
+    def journeys(self) -> DataFrame:
+        return journeys.user_journeys(self.sequenced, self.folded_conversions, self.heavy)
+
+    @cached_property
+    def journeys_per_conversion(self) -> DataFrame:
+        return journeys.user_journeys(self.sequenced, self.followed, self.heavy)
 
     @cached_property
     def models(self) -> DataFrame:
-        return models.attribute(self.folded_journeys)
+        return models.attribute(self.credit)
 
     @cached_property
     def models_per_conversion(self) -> DataFrame:
-        return models.attribute(self.folded_journeys_per_conversion)
+        return models.attribute(self.full_credit)
 
     @cached_property
     def channel_revenue(self) -> DataFrame:
-        return models.channel_revenue(self.folded_journeys)
+        return models.channel_revenue(self.credit)
 
     @cached_property
     def channels(self) -> DataFrame:
@@ -134,3 +155,31 @@ class Workload:
     @cached_property
     def fact(self) -> DataFrame:
         return star.fact_attribution(self.journeys)
+
+
+class StoredWorkload(Workload):
+    """A workload whose cleaned tables are those that an earlier step stored."""
+
+    @cached_property
+    def touchpoints(self) -> DataFrame:
+        return self.store.load("touchpoints")
+
+    @cached_property
+    def kept_touches(self) -> DataFrame:
+        return self.touchpoints
+
+    @cached_property
+    def heavy(self) -> DataFrame | None:
+        return heavy_layout(self.touchpoints, self.folded_conversions, self.config)
+
+    @cached_property
+    def sequenced(self) -> DataFrame:
+        return with_slices(self.touchpoints.select("*", *placed("timestamp", TOUCH, "log_id")), self.heavy)
+
+    @cached_property
+    def conversions(self) -> DataFrame:
+        return self.store.load("conversions")
+
+    @cached_property
+    def ad_spend(self) -> DataFrame:
+        return self.store.load("ad_spend")
