@@ -24,6 +24,8 @@ def _norm(v):
         return None if v != v else round(v, 6)
     if isinstance(v, decimal.Decimal):
         return v.normalize() if v == v else None
+    if isinstance(v, list):
+        return tuple(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)

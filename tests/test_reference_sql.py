@@ -39,6 +39,7 @@ CASES = {
     "journey_preview": (queries.journey_preview, sql.JOURNEY_PREVIEW_SQL),
     "attribution_reconciliation": (queries.attribution_reconciliation, sql.ATTRIBUTION_RECONCILIATION_SQL),
     "unattributed_conversions": (queries.unattributed_conversions, sql.UNATTRIBUTED_CONVERSIONS_SQL),
+    "conversion_paths": (queries.conversion_paths, sql.CONVERSION_PATHS_SQL),
     "spend_kpis": (queries.spend_kpis, sql.SPEND_KPIS_SQL),
     "channel_revenue": (queries.channel_revenue, sql.CHANNEL_REVENUE_SQL),
     "kpi_master": (queries.kpi_master, sql.KPI_MASTER_SQL),

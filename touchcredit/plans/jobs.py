@@ -1,9 +1,14 @@
-"""The pipeline's stages as jobs that store their outputs.
+"""The pipeline's stages as jobs that publish their outputs.
 
-ingest_clean -> attribution -> kpi_star, or all three as end_to_end. Every
-output goes through the versioned store: a version becomes visible only once
-Spark has committed it, so a job stopped at any point and started again ends
-with the same tables as one uninterrupted run, never a partial or doubled one.
+ingest_clean -> attribution and kpi_star, or all three as end_to_end. Each job
+publishes its tables as one release at fixed paths below the store's root, so a
+job that is stopped at any point leaves the last release as it was, and started
+again it ends like one uninterrupted run.
+
+    cleaned/current      touchpoints, conversions, ad_spend and their profiles
+    attribution/current  attribution_models, also as CSV
+    star/current         kpi_master, overall_kpis, the dimensions and the fact, split by date
+    pipeline/current     all of these, from one end_to_end run
 """
 
 from __future__ import annotations
@@ -13,114 +18,122 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchcredit.operators import kpis, profiling, star
+from touchcredit.operators import kpis, profiling
 from touchcredit.operators.cleaning import AD_SPEND_COLUMNS, TOUCHPOINT_COLUMNS
-from touchcredit.plans.workload import StoredWorkload, Workload
-from touchcredit.sources.store import TableStore
-
-# CSV layout of exported text tables: instants carry their UTC offset.
-# Values keep their leading and trailing spaces; empty text and null stay apart.
-CSV_OPTIONS = {
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
-    "escape": '"',
-    "multiLine": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+from touchcredit.plans.workload import CleanedWorkload, Workload
+from touchcredit.sources.release import Release
 
+CLEANED_TABLES = ("touchpoints", "conversions", "ad_spend")
 STAR_TABLES = ("fact_attribution", "dim_channel", "dim_campaign", "dim_date", "kpi_master")
+PIPELINE_TABLES = (*CLEANED_TABLES, "attribution_models", "kpi_master", "dim_channel", "dim_campaign", "dim_date", "fact_attribution")
+
 
+def release(w: Workload, name: str, run: str | None = None) -> Release:
+    return Release(w.spark, f"{w.store.root}/{name}", run)
 
-def table_counts_of(store: TableStore, names: list[str], with_columns: bool = False) -> DataFrame:
-    """(table_name, row_count[, column_count]) of stored tables, counted by Spark."""
+
+def table_counts_of(tables: dict[str, DataFrame], with_columns: bool = False) -> DataFrame:
+    """(table_name, row_count[, column_count]) of tables, counted by Spark."""
     parts = []
-    for name in names:
-        stored = store.load(name)
+    for name, table in tables.items():
         cols = [F.lit(name).alias("table_name"), F.count(F.lit(1)).cast("long").alias("row_count")]
         if with_columns:
-            cols.append(F.lit(len(stored.columns)).cast("int").alias("column_count"))
-        parts.append(stored.agg(*cols))
-    return reduce(lambda a, b: a.unionByName(b), parts)
-
-
-def ingest_clean(w: Workload) -> DataFrame:
-    """Clean the three raw inputs, store them and their profiles; one count row per cleaned table."""
-    store = w.store
-    store.save(w.touchpoints.select(*TOUCHPOINT_COLUMNS), "touchpoints")
-    store.save(w.conversions, "conversions")
-    store.save(w.ad_spend.select(*AD_SPEND_COLUMNS), "ad_spend")
-    stored = _from_store(w)
-    store.save(profiling.profile_touchpoints(w.parsed_touches, w.raw.touch_logs, stored.touchpoints), "profile_touchpoints")
-    store.save(profiling.profile_conversions(w.raw.crm_records, stored.conversions), "profile_conversions")
-    store.save(profiling.profile_spend(stored.ad_spend), "profile_spend")
-    return table_counts_of(store, ["touchpoints", "conversions", "ad_spend"], with_columns=True)
-
-
-def _from_store(w: Workload) -> StoredWorkload:
-    return StoredWorkload(w.spark, w.folder, w.config, store=w.store)
-
-
-def attribution(w: Workload) -> DataFrame:
-    """Journeys from the stored cleaned tables, the stacked model table stored and written as CSV."""
-    stored = _from_store(w)
-    stored.journeys.createOrReplaceTempView("user_journeys")
-    models = w.store.save(stored.models, "attribution_models")
-    w.store.save(models, "attribution_models_csv", fmt="csv", view=False, **CSV_OPTIONS)
-    return models
-
-
-def export_star(w: Workload, stored: Workload | None = None) -> DataFrame:
-    """Write fact, dimensions and KPIs as datasets for BI tools; the fact split by date_value.
-
-    Returns one row per dataset with its row count as read back.
-    """
-    src = stored or w
-    tables = {
-        "fact_attribution": src.fact,
-        "dim_channel": src.channels,
-        "dim_campaign": src.dim_campaign,
-        "dim_date": src.dim_date,
-        "kpi_master": src.kpi_master,
-    }
-    for name, df in tables.items():
-        w.store.save(df, f"export_{name}", partition_by=["date_value"] if name == "fact_attribution" else None,
-                     view=False)
-    parts = [
-        w.store.load(f"export_{name}", schema=tables[name].schema).agg(
-            F.lit(name).alias("table_name"), F.count(F.lit(1)).cast("long").alias("row_count"))
-        for name in STAR_TABLES
-    ]
-    return reduce(lambda a, b: a.unionByName(b), parts)
-
-
-def kpi_star(w: Workload) -> DataFrame:
-    """KPIs, overall KPIs, dimensions and fact from the stored tables; exported for BI tools."""
-    stored = _from_store(w)
-    store = w.store
-    kpi = store.save(stored.kpi_master, "kpi_master")
-    stored.kpi_master = kpi
-    store.save(stored.channels, "dim_channel")
-    stored.dim_campaign = store.save(stored.dim_campaign, "dim_campaign")
-    stored.dim_date = store.save(stored.dim_date, "dim_date")
-    stored.fact = store.save(stored.fact, "fact_attribution")
-    store.save(kpis.overall_kpis(stored.raw.spend_summary, stored.conversions), "overall_kpis")
-    export_star(w, stored)
-    return kpi
-
-
-def end_to_end(w: Workload) -> DataFrame:
-    """All stages in one run; one count row per stored output."""
-    ingest_clean(w)
-    attribution(w)
-    kpi_star(w)
-    return table_counts_of(w.store, ["touchpoints", "conversions", "ad_spend", "attribution_models", "kpi_master",
-                                     "dim_channel", "dim_campaign", "dim_date", "fact_attribution"])
-
-
-def write_touchpoints_csv(w: Workload) -> DataFrame:
-    """Write touchpoints as headed CSV with offset timestamps and read them back with the declared schema."""
-    tp = w.touchpoints.select(*TOUCHPOINT_COLUMNS)
-    return w.store.save(tp, "touchpoints_csv", fmt="csv", view=False, **CSV_OPTIONS)
+            cols.append(F.lit(len(table.columns)).cast("int").alias("column_count"))
+        parts.append(table.agg(*cols))
+    return reduce(DataFrame.unionByName, parts)
+
+
+# -- stages: each saves its tables to a release --------------------------------
+def save_cleaned(w: Workload, to: Release) -> CleanedWorkload:
+    """Clean the three raw inputs and save them with their profiles; returns a workload that goes on from there."""
+    cleaned = CleanedWorkload(
+        w,
+        to.save(w.touchpoints.select(*TOUCHPOINT_COLUMNS), "touchpoints"),
+        to.save(w.conversions, "conversions"),
+        to.save(w.ad_spend.select(*AD_SPEND_COLUMNS), "ad_spend"),
+    )
+    to.save(profiling.profile_touchpoints(w.parsed_touches, w.raw.touch_logs, cleaned.touchpoints), "profile_touchpoints")
+    to.save(profiling.profile_conversions(w.raw.crm_records, cleaned.conversions), "profile_conversions")
+    to.save(profiling.profile_spend(cleaned.ad_spend), "profile_spend")
+    return cleaned
+
+
+def save_models(w: Workload, to: Release) -> None:
+    """Save the stacked model table, also as CSV, and register the journey view."""
+    w.journeys.createOrReplaceTempView("user_journeys")
+    w.models = to.save(w.models, "attribution_models")
+    to.save(w.models, "attribution_models_csv", fmt="csv")
+
+
+def save_star(w: Workload, to: Release) -> None:
+    """Save the dimensions, the fact (one folder per date) and the channel KPIs."""
+    w.kpi_master = to.save(w.kpi_master, "kpi_master")
+    to.save(w.channels, "dim_channel")
+    to.save(w.dim_campaign, "dim_campaign")
+    to.save(w.dim_date, "dim_date")
+    to.save(w.fact, "fact_attribution", partition_by=["date_value"])
+
+
+# -- jobs ------------------------------------------------------------------------
+def ingest_clean(w: Workload, run: str | None = None) -> DataFrame:
+    """Publish the cleaned tables and their profiles; one count row per cleaned table."""
+    to = release(w, "cleaned", run)
+    save_cleaned(w, to)
+    to.publish()
+    return table_counts_of({name: to.load(name) for name in CLEANED_TABLES}, with_columns=True)
+
+
+def published_cleaned(w: Workload) -> CleanedWorkload:
+    """A workload over the cleaned tables that were published last."""
+    cleaned = release(w, "cleaned")
+    return CleanedWorkload(w, *[cleaned.load(name) for name in CLEANED_TABLES])
+
+
+def attribution(w: Workload, run: str | None = None) -> DataFrame:
+    """Publish the model table, built from the published cleaned tables."""
+    to = release(w, "attribution", run)
+    save_models(published_cleaned(w), to)
+    to.publish()
+    return to.load("attribution_models")
+
+
+def kpi_star(w: Workload, run: str | None = None) -> DataFrame:
+    """Publish KPIs, business totals and the star schema, built from the published cleaned tables."""
+    to = release(w, "star", run)
+    cleaned = published_cleaned(w)
+    save_star(cleaned, to)
+    to.save(kpis.overall_kpis(cleaned.raw.spend_summary, cleaned.conversions), "overall_kpis")
+    to.publish()
+    return to.load("kpi_master")
+
+
+def export_star(w: Workload, run: str | None = None) -> DataFrame:
+    """Publish the star schema straight from the raw inputs; one count row per dataset as read back."""
+    to = release(w, "star", run)
+    save_star(w, to)
+    to.publish()
+    return table_counts_of({name: to.load(name) for name in STAR_TABLES})
+
+
+def end_to_end(w: Workload, run: str | None = None) -> DataFrame:
+    """All stages as one release; one count row per output."""
+    to = release(w, "pipeline", run)
+    cleaned = save_cleaned(w, to)
+    save_models(cleaned, to)
+    save_star(cleaned, to)
+    to.save(kpis.overall_kpis(cleaned.raw.spend_summary, cleaned.conversions), "overall_kpis")
+    to.publish()
+    # The view reads the cleaned tables, which have moved to where they are published.
+    CleanedWorkload(w, *[to.load(name) for name in CLEANED_TABLES]).journeys.createOrReplaceTempView("user_journeys")
+    return table_counts_of({name: to.load(name) for name in PIPELINE_TABLES})
+
+
+def export_csv(w: Workload, run: str | None = None) -> DataFrame:
+    """Publish touchpoints as headed CSV with offset timestamps; returns them as read back with the declared schema."""
+    to = release(w, "touchpoints_csv", run)
+    to.save(w.touchpoints.select(*TOUCHPOINT_COLUMNS), "touchpoints_csv", fmt="csv")
+    to.publish()
+    return to.load("touchpoints_csv")
 
 
 # -- query functions ----------------------------------------------------------
@@ -149,17 +162,15 @@ def export_star_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_cleaned_csv(spark: SparkSession, folder: str) -> DataFrame:
-    return write_touchpoints_csv(Workload(spark, folder))
+    return export_csv(Workload(spark, folder))
 
 
 def table_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Row counts of the stored cleaned tables and of the user_journeys view over them."""
+    """Row counts of the published cleaned tables and of the user_journeys view over them."""
     w = Workload(spark, folder)
     ingest_clean(w)
-    stored = _from_store(w)
-    stored.journeys.createOrReplaceTempView("user_journeys")
-    counts = table_counts_of(w.store, ["touchpoints", "conversions", "ad_spend"])
-    view = stored.followed.agg(F.lit("user_journeys").alias("table_name"), profiling.journey_rows().alias("row_count"))
+    cleaned = published_cleaned(w)
+    cleaned.journeys.createOrReplaceTempView("user_journeys")
+    counts = table_counts_of({"touchpoints": cleaned.touchpoints, "conversions": cleaned.conversions, "ad_spend": cleaned.ad_spend})
+    view = cleaned.followed.agg(F.lit("user_journeys").alias("table_name"), profiling.journey_rows().alias("row_count"))
     return counts.unionByName(view)
-
-

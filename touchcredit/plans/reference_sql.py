@@ -402,3 +402,9 @@ UNION ALL SELECT 'dim_channel', {_COUNT.format('channels')}
 UNION ALL SELECT 'dim_campaign', (SELECT CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT channel, campaign FROM touchpoints))
 UNION ALL SELECT 'dim_date', (SELECT CAST(count(DISTINCT {_UTC_DATE.format('"timestamp"')}) AS BIGINT) FROM touchpoints)
 UNION ALL SELECT 'fact_attribution', {_COUNT.format('fact')}"""
+
+CONVERSION_PATHS_SQL = BASE_CTES + """, joined AS (
+  SELECT conversion_id, channel, min(struct_pack(t := touch_time, l := log_id)) AS first FROM journeys GROUP BY ALL),
+paths AS (SELECT conversion_id, list(channel ORDER BY first) AS path FROM joined GROUP BY ALL)
+SELECT path, CAST(count(DISTINCT conversion_id) AS BIGINT) AS conversions, CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue
+FROM paths JOIN conversions USING (conversion_id) GROUP BY path"""

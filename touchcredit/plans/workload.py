@@ -28,6 +28,7 @@ class Workload:
         self.spark = spark
         self.folder = folder
         self.config = config
+        self.fmt = fmt
         self.raw = RawInputs(spark, folder, fmt)
         self._store = store
 
@@ -157,16 +158,13 @@ class Workload:
         return star.fact_attribution(self.journeys)
 
 
-class StoredWorkload(Workload):
-    """A workload whose cleaned tables are those that an earlier step stored."""
+class CleanedWorkload(Workload):
+    """A workload that starts from cleaned tables instead of cleaning the raw ones."""
 
-    @cached_property
-    def touchpoints(self) -> DataFrame:
-        return self.store.load("touchpoints")
-
-    @cached_property
-    def kept_touches(self) -> DataFrame:
-        return self.touchpoints
+    def __init__(self, w: Workload, touchpoints: DataFrame, conversions: DataFrame, ad_spend: DataFrame):
+        super().__init__(w.spark, w.folder, w.config, w.fmt, w._store)
+        self.touchpoints = self.kept_touches = touchpoints
+        self.conversions, self.ad_spend = conversions, ad_spend
 
     @cached_property
     def heavy(self) -> DataFrame | None:
@@ -175,11 +173,3 @@ class StoredWorkload(Workload):
     @cached_property
     def sequenced(self) -> DataFrame:
         return with_slices(self.touchpoints.select("*", *placed("timestamp", TOUCH, "log_id")), self.heavy)
-
-    @cached_property
-    def conversions(self) -> DataFrame:
-        return self.store.load("conversions")
-
-    @cached_property
-    def ad_spend(self) -> DataFrame:
-        return self.store.load("ad_spend")
