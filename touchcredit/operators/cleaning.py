@@ -26,14 +26,15 @@ def fill_campaign(c: Column, default: str) -> Column:
     return F.when(c.isNull() | (c == F.lit("")), F.lit(default)).otherwise(c)
 
 
-def parse_touches(raw: DataFrame, config: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
-    """One row per raw row: log_id, user_id, timestamp (instant), channel, filled campaign."""
+def parse_touches(raw: DataFrame, config: AttributionConfig = DEFAULT_CONFIG, *more: Column) -> DataFrame:
+    """One row per raw row: log_id, user_id, timestamp (instant), channel, filled campaign, and ``more`` columns."""
     return raw.select(
         "log_id",
         "user_id",
         parse_wall_time("touch_time", config.source_tz).alias("timestamp"),
         "channel",
         fill_campaign(F.col("campaign"), config.missing_campaign).alias("campaign"),
+        *more,
     )
 
 
@@ -80,8 +81,8 @@ def clean_touchpoints(raw: DataFrame, config: AttributionConfig = DEFAULT_CONFIG
     return sequence_touches(dedupe_touches(parsed), heavy_layout(parsed, config=config))
 
 
-def clean_conversions(raw: DataFrame, config: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Raw CRM records -> completed conversions; repeated raw rows stay repeated.
+def clean_conversions(raw: DataFrame, config: AttributionConfig = DEFAULT_CONFIG, *more: Column) -> DataFrame:
+    """Raw CRM records -> completed conversions, with ``more`` columns; repeated raw rows stay repeated.
 
     Status must equal the completed status exactly (case and spaces matter).
     """
@@ -94,6 +95,7 @@ def clean_conversions(raw: DataFrame, config: AttributionConfig = DEFAULT_CONFIG
         "status",
         F.lit(1).alias("converted"),
         local_date(converted_at, config.source_tz).alias("date"),
+        *more,
     )
 
 

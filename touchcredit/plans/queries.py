@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchcredit.config import FIRST_TOUCH, LAST_TOUCH, LINEAR
-from touchcredit.operators import journeys, kpis, models, profiling, rules, star, validation
+from touchcredit.operators import history, journeys, kpis, models, profiling, rules, star, validation
 from touchcredit.operators.cleaning import AD_SPEND_COLUMNS
 from touchcredit.plans.workload import Workload
 
@@ -192,6 +192,12 @@ def conversion_paths(spark: SparkSession, folder: str) -> DataFrame:
     return journeys.conversion_paths(w.kept_touches, w.folded_conversions)
 
 
+def weekly_attribution_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The channel revenue table as it stood each Monday, from the rows that had arrived by then."""
+    w = Workload(spark, folder)
+    return history.weekly_channel_revenue_history(w.raw.touch_logs, w.raw.crm_records, w.config)
+
+
 # -- KPIs -----------------------------------------------------------------------
 def spend_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.spend_kpis(Workload(spark, folder).raw.spend_summary)
