@@ -8,6 +8,7 @@ again it ends like one uninterrupted run.
     cleaned/current      touchpoints, conversions, ad_spend and their profiles
     attribution/current  attribution_models, also as CSV
     star/current         kpi_master, overall_kpis, the dimensions and the fact, split by date
+    campaigns/current    the cleaned tables and campaign_attribution
     pipeline/current     all of these, from one end_to_end run
 """
 
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from touchcredit.operators import kpis, profiling
 from touchcredit.operators.cleaning import AD_SPEND_COLUMNS, TOUCHPOINT_COLUMNS
+from touchcredit.operators.models import attribute
 from touchcredit.plans.workload import CleanedWorkload, Workload
 from touchcredit.sources.release import Release
 
@@ -128,6 +130,14 @@ def end_to_end(w: Workload, run: str | None = None) -> DataFrame:
     return table_counts_of({name: to.load(name) for name in PIPELINE_TABLES})
 
 
+def campaign_run(w: Workload, run: str | None = None) -> DataFrame:
+    """Publish the cleaned tables with the credit of each channel and campaign; returns the latter."""
+    to = release(w, "campaigns", run)
+    to.save(attribute(save_cleaned(w, to).credit, ["channel", "campaign"]), "campaign_attribution")
+    to.publish()
+    return to.load("campaign_attribution")
+
+
 def export_csv(w: Workload, run: str | None = None) -> DataFrame:
     """Publish touchpoints as headed CSV with offset timestamps; returns them as read back with the declared schema."""
     to = release(w, "touchpoints_csv", run)

@@ -70,6 +70,14 @@ channels(channel_key, channel, channel_type, channel_group) AS (
 """
 
 
+def over(query: str, inputs: dict[str, str]) -> str:
+    """``query`` over other raw tables: each name of ``inputs`` stands for the rows that its SQL selects."""
+    for name in inputs:
+        query = query.replace(f"FROM {name}", f"FROM given_{name}")
+    given = ", ".join(f"given_{name} AS ({rows})" for name, rows in inputs.items())
+    return query.replace("WITH ", f"WITH {given}, ", 1)
+
+
 def _model_cte(source: str, by: str, models: tuple[str, ...]) -> str:
     """CTE ``m``: stacked model rows of ``source`` journeys grouped by ``by``."""
     parts = []

@@ -70,8 +70,8 @@ def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Columns of ``schema`` in order and type.
 
     A column that the input lacks is null, but a missing key column is an error.
-    Visitor ids may be text: numbers keep their value, others get a 64-bit hash,
-    the same in every table.
+    Visitor ids that are text stay text, so '007' and '7' are two visitors; only
+    outer white space is dropped, and a blank id is missing.
     """
     if absent := sorted(KEYS.intersection(schema.names) - set(df.columns)):
         raise ValueError(f"missing columns: {', '.join(absent)}")
@@ -82,8 +82,7 @@ def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
         value = df[f"`{f.name}`"]
         cast = value.try_cast(f.dataType)
         if f.name == "user_id" and isinstance(df.schema[f.name].dataType, T.StringType):
-            text = F.trim(value)
-            return F.coalesce(cast, F.when(text != "", F.xxhash64(text)))
+            return F.nullif(F.trim(value), F.lit(""))
         return cast
 
     return df.select([column(f).alias(f.name) for f in schema.fields])
@@ -93,9 +92,10 @@ def _read(spark: SparkSession, path: str, schema: T.StructType, headers: dict[st
     if fmt == "parquet":
         return _conform(rename_columns(spark.read.parquet(path), headers), schema)
     if fmt == "csv":
-        # Text columns stay text; numbers and instants are cast to the declared types.
+        # Text columns stay text; numbers and instants are cast to the declared types. As cells may hold
+        # line breaks, a file is read by one task: large inputs should come as many files.
         text = spark.read.csv(path, header=True, inferSchema=False, ignoreLeadingWhiteSpace=False,
-                              ignoreTrailingWhiteSpace=False)
+                              ignoreTrailingWhiteSpace=False, escape='"', multiLine=True)
         text = text.select([F.when(~text[f"`{c}`"].isin(MISSING), text[f"`{c}`"]).alias(c) for c in text.columns])
         return _conform(rename_columns(text, headers), schema)
     raise ValueError(f"unsupported input format {fmt!r}")

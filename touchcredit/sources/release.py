@@ -10,8 +10,8 @@ all of the run before. They are also registered as views under their names:
     <root>/earlier/<run>      releases that were replaced
 
 A run that was stopped and is started again under its name keeps the tables it
-had finished. Nothing is deleted: how long earlier releases are kept is up to
-their owner.
+had finished. How long earlier releases are kept is up to their owner;
+``remove_replaced`` deletes only those that this process published itself.
 """
 
 from __future__ import annotations
@@ -38,6 +38,11 @@ CSV_OPTIONS = {
 READ_OPTIONS = CSV_OPTIONS | {"nullValue": "\0"}
 
 
+# Releases published by this process, and those among them that were replaced since; only these may be deleted.
+_PUBLISHED: set[str] = set()
+_REPLACED: set[str] = set()
+
+
 class DamagedTable(RuntimeError):
     """A written table that doesn't read back as what was to be written."""
 
@@ -61,6 +66,7 @@ class Release:
         self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._finish_swap()
+        self._resumed = self._exists(self._staged)
 
     def _exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
@@ -115,11 +121,29 @@ class Release:
         """Replace the current release by this run's tables, all at once."""
         self._files.mkdirs(self._path(f"{self._staged}/_COMPLETE"))
         if self._exists(f"{self.root}/current"):
-            self._move(f"{self.root}/current", f"{self.root}/earlier/{uuid.uuid4().hex}")
+            replaced = f"{self.root}/earlier/{uuid.uuid4().hex}"
+            self._move(f"{self.root}/current", replaced)
+            if self.root in _PUBLISHED:
+                _REPLACED.add(replaced)
         self._move(self._staged, f"{self.root}/current")
+        (_PUBLISHED.discard if self._resumed else _PUBLISHED.add)(self.root)
         for name in self._tables:
             self.load(name).createOrReplaceTempView(name)
 
+    def remove_replaced(self) -> list[str]:
+        """Delete the earlier releases that this process made; returns the folders of others, which are their owner's to delete."""
+        left = []
+        for folder in ("earlier", "unfinished"):
+            path = self._path(f"{self.root}/{folder}")
+            for status in self._files.listStatus(path) if self._files.exists(path) else []:
+                name = f"{self.root}/{folder}/{status.getPath().getName()}"
+                if name in _REPLACED:
+                    self._files.delete(self._path(name), True)
+                    _REPLACED.discard(name)
+                else:
+                    left.append(name)
+        return left
+
     # -- reading --------------------------------------------------------------
     def path(self, name: str) -> str:
         """Where readers find a table, whatever run it is from."""
