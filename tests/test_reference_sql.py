@@ -40,6 +40,10 @@ CASES = {
     "attribution_reconciliation": (queries.attribution_reconciliation, sql.ATTRIBUTION_RECONCILIATION_SQL),
     "unattributed_conversions": (queries.unattributed_conversions, sql.UNATTRIBUTED_CONVERSIONS_SQL),
     "conversion_paths": (queries.conversion_paths, sql.CONVERSION_PATHS_SQL),
+    "conversion_lag": (queries.conversion_lag, sql.CONVERSION_LAG_SQL),
+    "visitor_profiles": (queries.visitor_profiles, sql.VISITOR_PROFILES_SQL),
+    "acquisition_cohorts": (queries.acquisition_cohorts, sql.ACQUISITION_COHORTS_SQL),
+    "unify_labels_job": (jobs.unify_labels_job, sql.UNIFIED_CAMPAIGN_ATTRIBUTION_SQL),
     "spend_kpis": (queries.spend_kpis, sql.SPEND_KPIS_SQL),
     "channel_revenue": (queries.channel_revenue, sql.CHANNEL_REVENUE_SQL),
     "kpi_master": (queries.kpi_master, sql.KPI_MASTER_SQL),

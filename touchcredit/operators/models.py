@@ -85,6 +85,11 @@ def channel_revenue(credit: DataFrame) -> DataFrame:
         "channel", round_half_up("linear_sum", 2).cast("decimal(38,2)").alias("linear_revenue"), "conversions")
 
 
+def linear_revenue(models: DataFrame) -> DataFrame:
+    """The same from the stacked model table."""
+    return models.where(F.col("model") == LINEAR).select("channel", F.col("attributed_revenue").alias("linear_revenue"), "conversions")
+
+
 def channel_table(spark, channels=CHANNELS) -> DataFrame:
     """The listed channels as a small table: channel_key, channel, channel_type, channel_group."""
     return spark.createDataFrame(

@@ -34,12 +34,10 @@ def _one_row(*frames: DataFrame) -> DataFrame:
 def profile_touchpoints(parsed: DataFrame, raw: DataFrame, touchpoints: DataFrame) -> DataFrame:
     """Sizes, duplicates, users, channels, campaigns, time range, depth and missing cells.
 
-    ``parsed`` is the raw rows with parsed timestamps (one per raw row).
+    ``parsed`` is the raw rows with parsed timestamps (one per raw row); touchpoints
+    are what is left of them without duplicates.
     """
-    raw_side = parsed.agg(
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.count_distinct(F.struct("user_id", "timestamp", "channel")).alias("combos"),
-    )
+    raw_side = parsed.agg(F.count(F.lit(1)).alias("raw_rows"))
     clean_side = touchpoints.agg(
         F.count(F.lit(1)).alias("clean_rows"),
         F.count_distinct("user_id").alias("unique_users"),
@@ -52,7 +50,7 @@ def profile_touchpoints(parsed: DataFrame, raw: DataFrame, touchpoints: DataFram
     )
     return _one_row(raw_side, clean_side).select(
         F.col("raw_rows").cast("long"),
-        (F.col("raw_rows") - F.col("combos")).cast("long").alias("duplicate_rows"),
+        (F.col("raw_rows") - F.col("clean_rows")).cast("long").alias("duplicate_rows"),
         F.col("clean_rows").cast("long"),
         F.col("unique_users").cast("long"),
         F.col("channels").cast("long"),

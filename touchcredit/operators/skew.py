@@ -8,8 +8,8 @@ is cut as finely as it is dense, and rows at the same instant, or without any,
 are cut by their id. Other visitors keep a single slice 0.
 
 The layout has one row per heavy visitor, so at most (rows / heavy_user_rows)
-rows. It is counted once stored, and broadcast only within a row limit; beyond
-it, joins with it shuffle.
+rows. They are counted, and broadcast only within a row limit; beyond it, joins
+with them shuffle.
 """
 
 from __future__ import annotations
@@ -38,7 +38,14 @@ def placed(instant: str, kind: int, id_column: str) -> list[Column]:
 
 def keep(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage, if the session has a checkpoint folder."""
-    return df.checkpoint() if df.sparkSession.sparkContext.getCheckpointDir() else df
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        return df
+    # Cached while checkpointing, so writing the checkpoint does not compute it again.
+    cached = df.persist()
+    try:
+        return cached.checkpoint()
+    finally:
+        cached.unpersist()
 
 
 def heavy_layout(touches: DataFrame, conversions: DataFrame | None = None, config: AttributionConfig = DEFAULT_CONFIG) -> DataFrame | None:
@@ -58,7 +65,7 @@ def heavy_layout(touches: DataFrame, conversions: DataFrame | None = None, confi
     if conversions is not None:
         counts = counts.union(conversions.select("user_id", F.lit(0).cast("long"), F.lit(1).cast("long")))
         rows = rows.union(conversions.select("user_id", *placed("converted_at", CONVERSION, "conversion_id")))
-    heavy = keep(
+    heavy = (
         counts.where("user_id is not null").groupBy("user_id").agg(F.sum("touches").alias("touches"), F.sum("orders").alias("orders"))
         .where((F.col("touches") > limit) | (F.col("orders") > limit))
         .select("user_id", F.greatest(F.lit(1), F.ceil(F.col("orders") / limit)).cast("long").alias("blocks"))
@@ -66,6 +73,7 @@ def heavy_layout(touches: DataFrame, conversions: DataFrame | None = None, confi
     found = heavy.count()
     if not found:
         return None
+    heavy = keep(heavy)
     if found <= config.heavy_broadcast_rows:
         heavy = F.broadcast(heavy)
     stride = max(1, limit // _MARKS)

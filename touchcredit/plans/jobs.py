@@ -9,6 +9,7 @@ again it ends like one uninterrupted run.
     attribution/current  attribution_models, also as CSV
     star/current         kpi_master, overall_kpis, the dimensions and the fact, split by date
     campaigns/current    the cleaned tables and campaign_attribution
+    labels/current       campaign_attribution over unified spellings, and the spellings
     pipeline/current     all of these, from one end_to_end run
 """
 
@@ -19,9 +20,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchcredit.operators import kpis, profiling
-from touchcredit.operators.cleaning import AD_SPEND_COLUMNS, TOUCHPOINT_COLUMNS
-from touchcredit.operators.models import attribute
+from touchcredit.operators import kpis, labels, profiling
+from touchcredit.operators.cleaning import AD_SPEND_COLUMNS, TOUCHPOINT_COLUMNS, parse_touches
+from touchcredit.operators.models import attribute, linear_revenue
 from touchcredit.plans.workload import CleanedWorkload, Workload
 from touchcredit.sources.release import Release
 
@@ -64,6 +65,7 @@ def save_models(w: Workload, to: Release) -> None:
     """Save the stacked model table, also as CSV, and register the journey view."""
     w.journeys.createOrReplaceTempView("user_journeys")
     w.models = to.save(w.models, "attribution_models")
+    w.channel_revenue = linear_revenue(w.models)
     to.save(w.models, "attribution_models_csv", fmt="csv")
 
 
@@ -138,6 +140,18 @@ def campaign_run(w: Workload, run: str | None = None) -> DataFrame:
     return to.load("campaign_attribution")
 
 
+def unify_labels(w: Workload, run: str | None = None) -> DataFrame:
+    """Publish the credit per campaign over unified spellings, with the mapping from each spelling to its label."""
+    to = release(w, "labels", run)
+    raw = w.raw.touch_logs
+    mapping = to.save(labels.spellings(raw, "channel").union(labels.spellings(raw, "campaign", w.config.missing_campaign)), "spellings")
+    unified = Workload(w.spark, w.folder, w.config, w.fmt, w.store)
+    unified.parsed_touches = parse_touches(labels.with_labels(labels.with_labels(raw, mapping, "channel"), mapping, "campaign"), w.config)
+    to.save(attribute(unified.credit, ["channel", "campaign"]), "campaign_attribution")
+    to.publish()
+    return to.load("campaign_attribution")
+
+
 def export_csv(w: Workload, run: str | None = None) -> DataFrame:
     """Publish touchpoints as headed CSV with offset timestamps; returns them as read back with the declared schema."""
     to = release(w, "touchpoints_csv", run)
@@ -175,6 +189,10 @@ def export_cleaned_csv(spark: SparkSession, folder: str) -> DataFrame:
     return export_csv(Workload(spark, folder))
 
 
+def unify_labels_job(spark: SparkSession, folder: str) -> DataFrame:
+    return unify_labels(Workload(spark, folder))
+
+
 def table_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of the published cleaned tables and of the user_journeys view over them."""
     w = Workload(spark, folder)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchcredit.config import FIRST_TOUCH, LAST_TOUCH, LINEAR
-from touchcredit.operators import history, journeys, kpis, models, profiling, rules, star, validation
+from touchcredit.operators import history, journeys, kpis, models, profiling, rules, star, validation, visitors
 from touchcredit.operators.cleaning import AD_SPEND_COLUMNS
 from touchcredit.plans.workload import Workload
 
@@ -192,6 +192,24 @@ def conversion_paths(spark: SparkSession, folder: str) -> DataFrame:
     return journeys.conversion_paths(w.kept_touches, w.folded_conversions)
 
 
+def conversion_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from a visitor's first touch to each conversion, per opening channel."""
+    w = Workload(spark, folder)
+    return visitors.conversion_lag(w.kept_touches, w.folded_conversions)
+
+
+def visitor_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """One profile per visitor from touches and orders."""
+    w = Workload(spark, folder)
+    return visitors.visitor_profiles(w.line, w.conversions)
+
+
+def acquisition_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each week's new visitors per opening channel, and how they buy in later weeks."""
+    w = Workload(spark, folder)
+    return visitors.acquisition_cohorts(w.kept_touches, w.folded_conversions, w.config)
+
+
 def weekly_attribution_history(spark: SparkSession, folder: str) -> DataFrame:
     """The channel revenue table as it stood each Monday, from the rows that had arrived by then."""
     w = Workload(spark, folder)

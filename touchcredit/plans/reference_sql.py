@@ -416,3 +416,54 @@ CONVERSION_PATHS_SQL = BASE_CTES + """, joined AS (
 paths AS (SELECT conversion_id, list(channel ORDER BY first) AS path FROM joined GROUP BY ALL)
 SELECT path, CAST(count(DISTINCT conversion_id) AS BIGINT) AS conversions, CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue
 FROM paths JOIN conversions USING (conversion_id) GROUP BY path"""
+
+CONVERSION_LAG_SQL = BASE_CTES + """, opened AS (
+  SELECT conversion_id, min(touch_time) AS t, any_value(converted_at) AS sold_at,
+    arg_min(struct_pack(c := channel), struct_pack(t := touch_time, l := log_id)).c AS first_channel
+  FROM journeys GROUP BY conversion_id)
+SELECT first_channel, CAST(floor((epoch(sold_at) - epoch(t)) / 86400) AS BIGINT) AS lag_days, CAST(count(DISTINCT conversion_id) AS BIGINT) AS conversions,
+  CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue
+FROM opened JOIN conversions USING (conversion_id) GROUP BY 1, 2"""
+
+VISITOR_PROFILES_SQL = BASE_CTES + """, orders AS (
+  SELECT user_id, count(DISTINCT conversion_id) AS n, CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue, max(converted_at) AS last_order_at
+  FROM conversions WHERE user_id IS NOT NULL GROUP BY user_id),
+ranked AS (
+  SELECT t.*, row_number() OVER (PARTITION BY t.user_id ORDER BY "timestamp", log_id) AS up, row_number() OVER (PARTITION BY t.user_id ORDER BY "timestamp" DESC, log_id DESC) AS down,
+    o.last_order_at
+  FROM touchpoints t LEFT JOIN orders o USING (user_id) WHERE t.user_id IS NOT NULL AND "timestamp" IS NOT NULL),
+moves AS (
+  SELECT user_id, count(*) AS n, min("timestamp") AS first_at, max("timestamp") AS last_at, max(channel) FILTER (up = 1) AS first_channel,
+    max(channel) FILTER (down = 1) AS last_channel, count(*) FILTER (last_order_at IS NULL OR "timestamp" > last_order_at) AS since
+  FROM ranked GROUP BY user_id),
+everyone AS (SELECT user_id FROM touchpoints WHERE user_id IS NOT NULL UNION SELECT user_id FROM orders)
+SELECT user_id, CAST(coalesce(m.n, 0) AS BIGINT) AS touches, first_at AS first_touch_at, last_at AS last_touch_at, first_channel, last_channel,
+  CAST(coalesce(o.n, 0) AS BIGINT) AS conversions, revenue, last_order_at, CAST(coalesce(since, 0) AS BIGINT) AS touches_since_order
+FROM everyone LEFT JOIN moves m USING (user_id) LEFT JOIN orders o USING (user_id)"""
+
+ACQUISITION_COHORTS_SQL = BASE_CTES + """, firsts AS (
+  SELECT user_id, "timestamp" AS first_at, channel AS first_channel, CAST(date_trunc('week', timezone('Asia/Kolkata', "timestamp")) AS DATE) AS cohort_week
+  FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY "timestamp", log_id) AS k FROM touchpoints WHERE user_id IS NOT NULL AND "timestamp" IS NOT NULL) WHERE k = 1),
+sizes AS (SELECT cohort_week, first_channel, count(*) AS visitors FROM firsts GROUP BY ALL),
+orders AS (
+  SELECT f.*, revenue, date_diff('day', cohort_week, CAST(date_trunc('week', timezone('Asia/Kolkata', converted_at)) AS DATE)) // 7 AS week_no
+  FROM conversions c JOIN firsts f ON c.user_id = f.user_id AND converted_at >= first_at),
+weeks AS (SELECT cohort_week, first_channel, 0 AS week_no FROM sizes UNION SELECT cohort_week, first_channel, week_no FROM orders)
+SELECT w.cohort_week, w.first_channel, CAST(w.week_no AS BIGINT) AS week_no, any_value(visitors) AS visitors, count(DISTINCT o.user_id) AS buyers,
+  CAST(coalesce(sum(o.revenue), 0) AS DECIMAL(38,2)) AS revenue
+FROM weeks w JOIN sizes s ON w.cohort_week = s.cohort_week AND w.first_channel IS NOT DISTINCT FROM s.first_channel
+LEFT JOIN orders o ON o.cohort_week = w.cohort_week AND o.first_channel IS NOT DISTINCT FROM w.first_channel AND o.week_no <= w.week_no
+GROUP BY 1, 2, w.week_no"""
+
+
+def _unified(column: str, blank: str) -> str:
+    tidy = f"nullif(trim(regexp_replace({column}, '\\s+', ' ', 'g')), '')"
+    return f"""(SELECT given, first_value(form) OVER (PARTITION BY lower(form) ORDER BY n DESC, form) AS label FROM (
+      SELECT {column} AS given, coalesce({tidy}, {blank}) AS form, sum(count(DISTINCT log_id)) OVER (PARTITION BY coalesce({tidy}, {blank})) AS n
+      FROM touch_logs GROUP BY {column}))"""
+
+
+UNIFIED_CAMPAIGN_ATTRIBUTION_SQL = over(CAMPAIGN_ATTRIBUTION_SQL, {"touch_logs": f"""
+  SELECT t.* REPLACE (a.label AS channel, b.label AS campaign) FROM touch_logs t
+  JOIN {_unified("channel", "NULL")} a ON t.channel IS NOT DISTINCT FROM a.given
+  JOIN {_unified("campaign", "'unknown'")} b ON t.campaign IS NOT DISTINCT FROM b.given"""})

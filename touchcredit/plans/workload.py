@@ -139,10 +139,7 @@ class Workload:
 
     @cached_property
     def kpi_master_per_conversion(self) -> DataFrame:
-        linear = self.models_per_conversion.where("model = 'Linear'").select(
-            "channel", "attributed_revenue", "conversions"
-        ).withColumnRenamed("attributed_revenue", "linear_revenue")
-        return kpis.kpi_master(self.raw.spend_summary, linear)
+        return kpis.kpi_master(self.raw.spend_summary, models.linear_revenue(self.models_per_conversion))
 
     # -- star schema ----------------------------------------------------------
     @cached_property

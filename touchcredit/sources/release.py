@@ -99,7 +99,9 @@ class Release:
                 # Left by a stop within this table. It moves out of the way and is never published.
                 self._move(path, f"{self.root}/unfinished/{self.run}-{name}-{uuid.uuid4().hex}")
             written = Observation()
-            writer = df.observe(written, *fingerprint(df.columns)).write.partitionBy(*(partition_by or []))
+            # One folder per value would otherwise get a file from every task.
+            rows = df.hint("rebalance", *partition_by) if partition_by else df
+            writer = rows.observe(written, *fingerprint(df.columns)).write.partitionBy(*(partition_by or []))
             writer.options(**CSV_OPTIONS).csv(path) if fmt == "csv" else writer.parquet(path)
             self.check(path, df.schema, written.get, fmt)
             self._files.mkdirs(self._path(checked))
