@@ -3,11 +3,13 @@
 import collections
 import hashlib
 import re
+import time
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from touchcredit.llm import bpe, chat, licenses, quality
+from touchcredit.llm import bpe, chat, licenses, quality, toxicity
 from touchcredit.llm.queries import tokenizer_file
 
 
@@ -98,3 +100,25 @@ def test_chat_attachments_keep_order(spark):
 @pytest.mark.parametrize("operator", [lambda d: quality.judge(d, None), licenses.scan, lambda d: bpe.encode_texts(d, tokenizer_file())])
 def test_empty_tables(documents, operator):
     assert operator(documents.limit(0)).count() == 0
+
+
+def test_sample_skips_long_texts_and_copies(spark):
+    # Made-up texts: 50 copies of one, one that is too long, and others.
+    rows = [(i, "the same text again") for i in range(50)] + [(100, "x" * 5000), (101, None), (102, "")] + [(200 + i, f"text number {i}") for i in range(30)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    targets = table.select("doc_id", F.lit(1).alias("target"))
+    batches, found = quality.sample_texts(table, targets, characters=400)
+    taken = [bytes(t.data[a:b]).decode() for t in batches for a, b in zip(t.offsets, t.offsets[1:], strict=False)]
+    assert len(taken) == len(set(taken)) == len(found) > 20 and sum(map(len, taken)) <= 400 and "x" * 5000 not in taken
+    assert quality.fit_quality(table, targets.limit(0).withColumnRenamed("target", "quality")) is None
+
+
+def test_many_scattered_toxic_words_take_little_time():
+    begun = time.perf_counter()
+    assert len(toxicity.maximal_segments(list(range(0, 2_000_000, 20)), [1.0] * 100_000)) == 100_000
+    assert time.perf_counter() - begun < 1
+
+
+def test_without_labels_nothing_is_toxic(spark, odd_documents):
+    labels = spark.createDataFrame([], "doc_id long, toxic int")
+    assert {r.predicted for r in toxicity.held_out(odd_documents, labels).collect()} == {0}

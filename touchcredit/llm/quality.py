@@ -69,27 +69,37 @@ def text_counts(texts: Texts) -> dict[str, np.ndarray]:
     }
 
 
-def sample_texts(documents: DataFrame, target: str) -> tuple[list[Texts], np.ndarray]:
-    """A bounded random sample of (text, target) rows for fitting a model on the driver.
-
-    Documents come in hash order until either bound is met.
+def sample_texts(documents: DataFrame, targets: DataFrame | None = None, most: int = SAMPLE_DOCUMENTS,
+                 characters: int = SAMPLE_CHARACTERS) -> tuple[list[Texts], np.ndarray]:
+    """A bounded random sample of different texts, with their targets, for fitting a model on the driver.
+
+    ``targets`` has doc_id and target; without it all documents are drawn from, with
+    target 0. The draw looks at sizes and hashes only, so just the chosen texts
+    move. At most ``most`` texts are taken, and bytes up to ``characters``; a text
+    that doesn't fit is skipped.
     """
-    rows = (
-        documents.where(F.col("text").isNotNull() & F.col(target).isNotNull())
-        .select("text", F.col(target).cast("double").alias("target"), F.xxhash64("text").alias("order"))
-        .orderBy("order", "target").limit(SAMPLE_DOCUMENTS).toArrow().sort_by([("order", "ascending"), ("target", "ascending")])
-    )
-    size = np.cumsum(rows["text"].combine_chunks().cast(pa.large_string()).fill_null("").cast(pa.large_binary()).to_pandas().map(len)) if rows.num_rows else np.zeros(0)
-    rows = rows.slice(0, int((size <= SAMPLE_CHARACTERS).sum()))
-    if not rows.num_rows:
+    sizes = documents.where("text is not null").select("doc_id", F.xxhash64("text").alias("same"), F.octet_length("text").alias("size"))
+    if targets is not None:
+        sizes = sizes.join(targets.select("doc_id", "target").where("target is not null"), "doc_id")
+    target = F.lit(0.0) if targets is None else F.avg("target").cast("double")
+    drawn = sizes.where(F.col("size") <= characters).groupBy("same").agg(target.alias("target"), F.min("doc_id").alias("doc_id"), F.max("size").alias("size"))
+    chosen, left = [], characters
+    for row in drawn.where("doc_id is not null").orderBy("same").limit(most).collect():
+        if row["size"] <= left:
+            chosen.append((row["doc_id"], row["same"], row["target"]))
+            left -= row["size"]
+    if not chosen:
         return [], np.zeros(0)
+    wanted = documents.sparkSession.createDataFrame(chosen, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, same long, target double")
+    rows = documents.select("doc_id", "text").withColumn("same", F.xxhash64("text")).join(F.broadcast(wanted), ["doc_id", "same"])
+    rows = rows.dropDuplicates(["same"]).select("text", "target", "same").toArrow().sort_by("same")
     return list(slices(rows["text"].combine_chunks())), rows["target"].to_numpy()
 
 
-def fit_quality(documents: DataFrame, labels: DataFrame) -> LinearModel | None:
-    """The classifier of ``labels.quality``; None if no document is labelled."""
-    marked = labels.where("quality is not null").groupBy("doc_id").agg(F.avg("quality").alias("quality"))
-    batches, targets = sample_texts(documents.select("doc_id", "text").join(marked, "doc_id"), "quality")
+def fit_quality(documents: DataFrame, labels: DataFrame, **sample: int) -> LinearModel | None:
+    """The classifier of ``labels.quality``; None if no document is labelled. ``sample`` goes to ``sample_texts``."""
+    marked = labels.where("quality is not null").groupBy("doc_id").agg(F.avg("quality").alias("target"))
+    batches, targets = sample_texts(documents, marked, **sample)
     return fit(batches, targets) if len(targets) else None
 
 
