@@ -35,6 +35,10 @@ PRIOR, LEAST_Z, DRIFT = 1.0, 4.0, 0.15
 #: Expected number of equally good passages in clean text, below which a passage is significant.
 SIGNIFICANT = 0.05
 TOXIC_FROM = 0.3
+#: Intercept of the score if no label says how common toxic texts are: without evidence, a text counts as clean.
+UNLABELLED = -2.0
+#: Labels up to this number are sent to the texts; more are joined by moving both.
+SENT_LABELS = 2_000_000
 
 
 def counters(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -55,7 +59,7 @@ class PassageModel:
     decay: float
     scale: float
     slope: float = 1.0
-    intercept: float = 0.0
+    intercept: float = UNLABELLED
 
     def passages(self, texts: Texts) -> list[tuple[int, int, int, float]]:
         """Significant passages: text number, first and last word, and surprise (negative log of the expected number)."""
@@ -88,25 +92,25 @@ class PassageModel:
 def maximal_segments(places: list[int], gains: list[float]) -> list[tuple[int, int, float]]:
     """All maximal-scoring runs of words, in one pass; words between the given places only cost ``DRIFT``.
 
-    Each candidate keeps the running total before and after it. A new one joins
-    the nearest earlier candidate that starts lower, if that also ends lower.
+    Each candidate keeps the running total before and after it, and where the
+    nearest earlier one stands that starts lower. A new one joins that, if it also ends lower.
     """
-    runs: list[tuple[int, int, float, float]] = []
+    runs: list[tuple[int, int, float, float, int]] = []
     total, seen = 0.0, 0
     for place, gain in zip(places, gains, strict=True):
         total -= DRIFT * (place - seen)
         before, total, seen = total, total + gain - DRIFT, place + 1
-        run = (place, place, before, total)
+        first, at = place, len(runs) - 1
         while True:
-            at = len(runs) - 1
-            while at >= 0 and runs[at][2] >= run[2]:
-                at -= 1
-            if at < 0 or runs[at][3] >= run[3]:
-                runs.append(run)
+            while at >= 0 and runs[at][2] >= before:
+                at = runs[at][4]
+            if at < 0 or runs[at][3] >= total:
+                runs.append((first, place, before, total, at))
                 break
-            run = (runs[at][0], run[1], runs[at][2], run[3])
+            first, _, before, _, lower = runs[at]
             del runs[at:]
-    return [(first, last, after - before) for first, last, before, after in runs]
+            at = lower
+    return [(first, last, after - before) for first, last, before, after, _ in runs]
 
 
 def word_totals(texts: DataFrame) -> np.ndarray:
@@ -161,11 +165,11 @@ def law(scores: np.ndarray, clean: np.ndarray) -> tuple[float, float]:
 def fit_toxicity(documents: DataFrame, labels: DataFrame) -> PassageModel:
     """Learn from all labelled rows; the last calibration uses a bounded sample of them."""
     marked = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    known = documents.select("doc_id", "text").join(marked, "doc_id")
-    totals = word_totals(known)
+    sent = F.broadcast(marked) if marked.count() <= SENT_LABELS else marked
+    totals = word_totals(documents.select("doc_id", "text").join(sent, "doc_id"))
     scores = word_scores(totals)
     model = PassageModel(scores, *law(scores, totals[0]))
-    batches, targets = sample_texts(known, "toxic")
+    batches, targets = sample_texts(documents, marked.withColumnRenamed("toxic", "target"))
     if len(targets):
         evidence = np.concatenate([model.evidence(t) for t in batches])
         model.slope, model.intercept = calibrate(evidence, targets, 1.0, -2.0)
