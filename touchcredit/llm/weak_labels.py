@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchcredit.llm.linear import LinearModel, fit, logistic
-from touchcredit.llm.quality import text_counts
+from touchcredit.llm.quality import sample_texts, text_counts
 from touchcredit.llm.words import Texts, slices
 
 #: Labellers that vote "bad" if a rate is above their limit. Each kind of junk meets at least two of them.
@@ -107,12 +107,7 @@ def fit_scorer(documents: DataFrame) -> LinearModel | None:
     if not len(times):
         return None
     right = estimate(patterns, times)
-    sample = documents.where("text is not null").select("text", F.xxhash64("text").alias("order")).orderBy("order").limit(SAMPLE_DOCUMENTS).toArrow()
-    batches, taken = [], 0
-    for texts in slices(sample["text"].combine_chunks()) if sample.num_rows else []:
-        taken += len(texts.data)
-        if taken <= SAMPLE_CHARACTERS or not batches:
-            batches.append(texts)
+    batches, _ = sample_texts(documents)
     return fit(batches, np.concatenate([posterior(votes(t), right) for t in batches])) if batches else None
 
 
