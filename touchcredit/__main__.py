@@ -24,6 +24,8 @@ STAGES = {
     "kpi_star": jobs.kpi_star,
     "end_to_end": jobs.end_to_end,
     "export_star": jobs.export_star,
+    "campaigns": jobs.campaign_run,
+    "unify_labels": jobs.unify_labels,
 }
 
 
@@ -49,6 +51,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.store:
         builder = builder.config(STORE_ROOT_CONF, args.store)
     spark = builder.getOrCreate()
+    if args.store and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{args.store.rstrip('/')}/checkpoints")
     if args.command == "query":
         if not args.name:
             raise SystemExit("query needs a dataset name")

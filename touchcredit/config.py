@@ -38,11 +38,11 @@ KNOWN_STATUSES = ("Completed", "Refunded", "Pending", "Cancelled")
 class AttributionConfig:
     """Everything a job can be told; defaults follow the shipped workload.
 
-    heavy_user_rows: a visitor with more touches than this is a heavy key. Its
-        journey is numbered in time slices and its join with conversions is
-        salted, so no single task holds a whole heavy journey.
-    heavy_broadcast_rows: the heavy-visitor table (and its slice offsets) is
-        broadcast when it has at most this many rows, and shuffled otherwise.
+    heavy_user_rows: a visitor with more touches or conversions than this is
+        heavy. Its rows are dealt into slices of about this many, so no single
+        task holds a whole heavy journey.
+    heavy_broadcast_rows: the layout of heavy visitors is broadcast when it has
+        at most this many rows, and shuffled otherwise.
     """
 
     source_tz: str = "Asia/Kolkata"

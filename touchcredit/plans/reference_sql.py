@@ -91,7 +91,7 @@ def _model_cte(source: str, by: str, models: tuple[str, ...]) -> str:
     return f""", model_sums AS ({union}),
 m AS (
   SELECT {by}, CAST(round(s, 2) AS DECIMAL(38,2)) AS attributed_revenue, CAST(n AS BIGINT) AS conversions,
-    CAST(round(100 * s / NULLIF(sum(s) OVER (PARTITION BY model), 0), 2) AS DOUBLE) AS pct_credit, model
+    CAST(round(100 * s / NULLIF(CAST(sum(s) OVER (PARTITION BY model) AS DOUBLE), 0), 2) AS DOUBLE) AS pct_credit, model
   FROM model_sums)"""
 
 
