@@ -85,13 +85,13 @@ def _model_cte(source: str, by: str, models: tuple[str, ...]) -> str:
                           ("Linear", "linear_weight")):
         if label in models:
             parts.append(f"""
-  SELECT {by}, sum(revenue * {weight}) AS s, count(DISTINCT conversion_id) AS n, '{label}' AS model
+  SELECT {by}, CAST(sum(revenue * {weight}) AS DECIMAL(38,8)) AS s, count(DISTINCT conversion_id) AS n, '{label}' AS model
   FROM {source} GROUP BY {by}""")
     union = " UNION ALL ".join(parts)
     return f""", model_sums AS ({union}),
 m AS (
   SELECT {by}, CAST(round(s, 2) AS DECIMAL(38,2)) AS attributed_revenue, CAST(n AS BIGINT) AS conversions,
-    CAST(round(100 * s / NULLIF(CAST(sum(s) OVER (PARTITION BY model) AS DOUBLE), 0), 2) AS DOUBLE) AS pct_credit, model
+    CAST(round(100 * s / NULLIF(sum(s) OVER (PARTITION BY model), 0), 2) AS DOUBLE) AS pct_credit, model
   FROM model_sums)"""
 
 
