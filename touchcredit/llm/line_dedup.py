@@ -1,8 +1,8 @@
 """Remove passages that stand elsewhere in the corpus.
 
 A run of ``PASSAGE`` words or more that also stands at an earlier place (by doc_id,
-then by position) goes as a whole, in any text. Shorter passages go if they are
-whole chunks of lines. The first copy stays.
+then by position) goes, in any text, but for the limit below. Shorter passages go if
+they are whole chunks of lines. The first copy stays.
 
 Two kinds of runs are looked up by hash. Anchors have ``GRAM`` words; of all that
 begin and end in a passage's length, the one with the lowest hash is used, so every
@@ -10,8 +10,8 @@ passage has an anchor that depends on its own words only. Chunks are some lines,
 cut where a hash that rolls over neighbouring lines is lowest. Runs that occur once
 are ruled out by a filter of bounded size. Each other one is laid over its first
 place and compared byte by byte, an anchor with the words around it, up to where
-the texts part. Only first places are compared: where neighbouring runs have
-theirs in different texts, fewer than ``PASSAGE`` words between them can stay.
+the texts part. Only first places are compared: a passage can stay if the first place
+of its anchor is in a text that has most of the passage's words, but not all.
 
 What is not repeated stays, however short; only white space between removed passages
 goes with them. Null and empty texts stay as they are. Repeated rows (equal doc_id
