@@ -1,14 +1,19 @@
 """Join documents whose n-gram sets have a high Jaccard similarity, exactly.
 
-All n-grams have one global order, that of their hashes. Documents with equal
-sets are one set from the start. The order is cut into ranges, one more than two
-similar sets can differ in, so similar sets agree on a whole range: its hash is a
-key under which they meet. Sets that share a key are compared with the most
-shared one among them: the others form a prefix tree in global order, and a walk
-down the tree counts common n-grams once for all sets that begin alike, leaving
-every branch whose remaining length can't bring enough. Where sets under a key are
-still in different groups, two of them can only be similar if they differ from the
-centre in some of the same n-grams. Pairs that do are compared too, so no link is lost.
+All n-grams have one global order, rare ones first. Documents with equal sets are
+one set from the start. Two similar sets lack so few of each other's n-grams that
+they share one among the first of either: with a class of sizes, these are the keys
+under which sets meet.
+Common phrases stand late in the order, so they bring few unlike sets together.
+Counts for the order come from a table of bounded size, in which several n-grams
+share a place; that can only make keys less telling, as any order gives all links.
+
+Sets that share a key are compared with the most shared one among them: the others
+form a prefix tree in the order of their hashes, and a walk down the tree counts
+common n-grams once for all sets that begin alike, leaving every branch whose
+remaining length can't bring enough. Where sets under a key are still in different
+groups, two of them can only be similar if they differ from the centre in some of
+the same n-grams. Pairs that do are compared too, so no link is lost.
 
 Each set also has a bitmap with a few bits per n-gram. Two sets differ in at least
 as many n-grams as their bitmaps differ in bits, so most unlike pairs are ruled out by
@@ -38,6 +43,9 @@ from touchcredit.llm.words import Texts, mix, ngrams, slices
 #: Bits of the shortest bitmap.
 LEAST_BITS = 512
 
+#: Places in the table of n-gram counts, a power of two.
+PLACES = 1 << 20
+
 #: Sets that one prefix tree holds at most; larger groups are split, each with its own copy of the centre.
 TREE_SETS = 2000
 
@@ -84,42 +92,42 @@ def may_be_similar(percent: int) -> Column:
         f"(100 + {percent}) * {apart} <= (100 - {percent}) * (size + other_size)")
 
 
-class Keys:
-    """Keys under which sets of at least ``percent`` similarity meet.
+def gram_levels(documents: DataFrame, n: int) -> np.ndarray:
+    """How common the n-grams of each place in a table of ``PLACES`` are, as a logarithm of their number."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(PLACES, np.int64)
+        for batch in batches:
+            for texts in slices(batch["text"]):
+                starts, ends, owner = texts.words()
+                grams, _ = ngrams(texts.hasher(folded=True)(starts, ends), owner, n)
+                counts += np.bincount((grams % np.uint64(PLACES)).astype(np.int64), minlength=PLACES)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used])], ["place", "grams"])
+
+    counted = documents.select("text").mapInArrow(run, "place int, grams long").groupBy("place").agg(F.floor(4 * F.log2(F.sum("grams"))).cast("int").alias("level")).toArrow()
+    levels = np.zeros(PLACES, np.uint8)
+    levels[counted["place"].to_numpy()] = counted["level"].to_numpy()
+    return levels
 
-    Sizes are put in classes. Two sets whose larger one has fewer than ``top``
-    n-grams differ in at most ``2 * top * (100 - percent) / (100 + percent)``; a
-    class has that many ranges, one more, and some to spare for empty ranges. A
-    set has keys for its own class, and for the next if its partner may be there.
-    """
 
-    def __init__(self, percent: int):
-        self.percent = percent
-        self.classes: list[tuple[int, int, int]] = []
-        low = 1
-        while low < 2**40:
-            top = max(low + 1, low * 3 // 2)
-            self.classes.append((low, 2 * (top - 1) * (100 - percent) // (100 + percent), top))
-            low = top
-        self.lows = [c[0] for c in self.classes]
-
-    def of(self, grams: np.ndarray) -> np.ndarray:
-        n, keys = len(grams), []
-        number = int(np.searchsorted(self.lows, n, side="right")) - 1
-        while number >= 0 and 100 * n >= self.percent * self.lows[number] and n > 0:
-            _, differ, _ = self.classes[number]
-            if differ:
-                spare = 2 + (differ + 1) // 16
-                ranges = differ + 1 + spare
-                part = ((grams >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
-                begin = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-                sums, at = np.add.reduceat(mix(grams), begin), part[begin]
-                if ranges - len(begin) > spare:
-                    empty = np.setdiff1d(np.arange(ranges, dtype=np.uint64), at)
-                    sums, at = np.append(sums, np.zeros(len(empty), np.uint64)), np.append(at, empty)
-                keys.append(mix(sums + mix(at + np.uint64(number << 32))))
-            number += 1
-        return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+def size_classes(percent: int) -> np.ndarray:
+    """The least size of each class; a set has similar ones in its own class and in those beside it."""
+    lows = [1]
+    while lows[-1] < 2**40:
+        lows.append(max(lows[-1] + 1, lows[-1] * 10_000 // percent**2))
+    return np.array(lows)
+
+
+def meeting_keys(grams: np.ndarray, levels: np.ndarray, lows: np.ndarray, percent: int) -> np.ndarray:
+    """Keys under which a set meets every similar one: the n-grams that come first in the global order, by size class.
+
+    The smaller set of a pair also has keys for the class of the larger one.
+    """
+    order = np.argsort(levels[grams % np.uint64(len(levels))], kind="stable")
+    first = grams[order[: len(grams) * (100 - percent) // 100 + 1]]
+    own, last = np.searchsorted(lows, (len(grams), 100 * len(grams) // percent), side="right") - 1
+    return mix(first + mix(np.arange(own, last + 1))[:, None]).ravel()
 
 
 def similar(centre: np.ndarray, sets: list[np.ndarray], percent: int) -> list[int]:
@@ -165,7 +173,7 @@ def similar(centre: np.ndarray, sets: list[np.ndarray], percent: int) -> list[in
 
 def _sets(documents: DataFrame, n: int, percent: int) -> DataFrame:
     """Per row: doc_id, size of its set, hash of its set (null if empty), bitmap and keys."""
-    make = Keys(percent)
+    levels, lows = documents.sparkSession.sparkContext.broadcast(gram_levels(documents, n)), size_classes(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -173,7 +181,8 @@ def _sets(documents: DataFrame, n: int, percent: int) -> DataFrame:
                 sets = ngram_sets(texts, n)
                 sizes = np.array([len(s) for s in sets], np.int64)
                 nodes = np.array([set_hash(s) for s in sets], np.uint64).view(np.int64)
-                lists = [_list_array([f(s).view(np.int64) for s in sets]) for f in (bitmap, make.of)]
+                keys = [meeting_keys(s, levels.value, lows, percent).view(np.int64) if len(s) else s.view(np.int64) for s in sets]
+                lists = [_list_array([bitmap(s) for s in sets]), _list_array(keys)]
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].slice(texts.first, len(texts)), pa.array(sizes), pa.array(nodes, mask=sizes == 0), *lists],
                     ["doc_id", "n_shingles", "node", "bits", "keys"])
@@ -274,28 +283,40 @@ def telling_differences(centre: np.ndarray, grams: np.ndarray, percent: int) ->
     return np.concatenate([added, missing])[: first if linked else most], first, linked
 
 
+def parities(grams: np.ndarray) -> np.ndarray:
+    """For each of 256 classes of n-grams, whether the set has an odd number of them; two sets differ in at least as many n-grams as bits."""
+    odd = np.bincount((grams & np.uint64(255)).astype(np.int64), minlength=256) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
+
+
 def _other_pairs(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (centre, node) that may be similar, of sets (centre, node, component) of one centre and different components."""
+    odds = [f"odd{i}" for i in range(4)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for trees in _trees(batches):
             for centre, grams, nodes, held in trees:
                 found = [telling_differences(grams, h, percent) for h in held]
                 sizes = [len(f[0]) for f in found]
+                odd = np.repeat(np.array([parities(h) for h in held]), sizes, axis=0)
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.full(sum(sizes), centre, np.int64)), pa.array(np.repeat(np.array(nodes, np.int64), sizes)),
                     pa.array(np.concatenate([f[0] for f in found]).view(np.int64)),
-                    pa.array(np.concatenate([np.arange(len(f[0])) < f[1] for f in found])), pa.array(np.repeat([f[2] for f in found], sizes))],
-                    ["centre", "node", "gram", "first", "linked"])
+                    pa.array(np.concatenate([np.arange(len(f[0])) < f[1] for f in found])), pa.array(np.repeat([f[2] for f in found], sizes)),
+                    pa.array(np.repeat([len(h) for h in held], sizes)), *(pa.array(odd[:, i]) for i in range(4))],
+                    ["centre", "node", "gram", "first", "linked", "size", *odds])
 
-    told = _beside_centres(placed.select("centre", "node"), sets).mapInArrow(run, "centre long, node long, gram long, first boolean, linked boolean")
+    told = _beside_centres(placed.select("centre", "node"), sets).mapInArrow(
+        run, "centre long, node long, gram long, first boolean, linked boolean, size long, " + ", ".join(f"{o} long" for o in odds))
     told = stored(told.join(placed, ["centre", "node"]), "differences")
     # Only n-grams in which sets of different components differ from their centre can bring a new link.
     met = told.groupBy("centre", "gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     told = told.join(met.select("centre", "gram"), ["centre", "gram"])
     other = told.select(*[F.col(c).alias(f"other_{c}") for c in told.columns])
+    apart = " + ".join(f"bit_count({o} ^ other_{o})" for o in odds)
     pairs = told.join(other, F.expr(
-        "centre = other_centre and gram = other_gram and component < other_component and (first or other_linked) and (other_first or linked)"))
+        "centre = other_centre and gram = other_gram and component < other_component and (first or other_linked) and (other_first or linked) "
+        f"and (100 + {percent}) * ({apart}) <= (100 - {percent}) * (size + other_size)"))
     return pairs.select(F.greatest("node", "other_node").alias("centre"), F.least("node", "other_node").alias("node")).distinct()
 
 
