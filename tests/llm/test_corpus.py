@@ -80,6 +80,16 @@ def test_short_text_beside_a_repeated_passage_stays(spark):
     assert left[1] == passage and left[2].startswith("Own title\n") and left[2].endswith("12 May")
 
 
+def test_line_dedup_keeps_columns_with_names_of_its_own(spark):
+    passage = " ".join(f"Sentence {i} of the shared passage has words." for i in range(20))
+    names = ["chunk_text", "chunk_key", "chunk_spans", "chunk_shift"]
+    rows = spark.createDataFrame([(1, passage), (2, f"Own. {passage}")], "doc_id long, text string").select("*", *[F.lit(n).alias(n) for n in names])
+    left = line_dedup.remove_repeated(rows)
+    assert left.columns == [*rows.columns, "chunk_count"]
+    assert sorted(tuple(r) for r in left.collect()) == [(1, passage, *names, 0), (2, "Own. ", *names, 1)]
+    assert line_dedup.remove_repeated(rows.limit(0)).count() == 0
+
+
 def test_every_passage_of_fifty_words_goes_up_to_its_borders(spark):
     random, rows, expected = np.random.default_rng(5), [], {}
     for i in range(80):

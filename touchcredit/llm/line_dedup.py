@@ -16,7 +16,7 @@ of its anchor is in a text that has most of the passage's words, but not all.
 What is not repeated stays, however short; only white space between removed passages
 goes with them. Null and empty texts stay as they are. Repeated rows (equal doc_id
 and text) are one document: none is a repeat of the other. An empty table gives an
-empty one. Names of added columns start with ``chunk_``.
+empty one. Other columns may have any name.
 """
 
 from __future__ import annotations
@@ -184,9 +184,9 @@ def excerpts(documents: DataFrame, found: DataFrame) -> DataFrame:
             if rows:
                 yield together(rows)
 
-    texts = with_texts_of(documents, ranges).join(ranges, "chunk_text")
-    rows = texts.mapInArrow(run, ", ".join(f"{n} long" for n in names[:-1]) + ", chunk_bytes binary")
-    return rows.dropDuplicates(["chunk_first", *_RANGE])
+    # One of repeated rows is enough; they are together after the join.
+    texts = with_texts_of(documents, ranges).join(ranges, "chunk_text").dropDuplicates(["chunk_text"])
+    return texts.mapInArrow(run, ", ".join(f"{n} long" for n in names[:-1]) + ", chunk_bytes binary")
 
 
 def repeated_spans(text: str, laid_over: list[tuple[int, bytes, int]]) -> list[tuple[int, int]]:
@@ -216,6 +216,11 @@ def repeated_spans(text: str, laid_over: list[tuple[int, bytes, int]]) -> list[t
         for i, j in zip(first.tolist(), last.tolist(), strict=True):
             if j - i + 1 >= least:
                 spans.append((int(begin[i]) + low, int(until[j] if unlike[until[j]] == unlike[end[j]] else end[j]) + low))
+    return joined_spans(spans)
+
+
+def joined_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Spans in order, with those that overlap or touch as one."""
     merged: list[tuple[int, int]] = []
     for start, stop in sorted(spans):
         if merged and start <= merged[-1][1]:
@@ -232,34 +237,66 @@ def without_spans(text: str, spans: list[tuple[int, int]]) -> str:
     return b"".join(piece for a, b in borders if (piece := data[a:b]).strip()).decode()
 
 
+def spans_of(documents: DataFrame, found: DataFrame) -> DataFrame:
+    """Start and end of the repeated passages of each text: (chunk_text, chunk_spans).
+
+    Each text is followed by the excerpts laid over it, which are compared one after another and not kept.
+    """
+    pieces = found.join(excerpts(documents, found), ["chunk_first", *_RANGE]).select(
+        "chunk_text", (F.col("chunk_start") + F.col("chunk_shift")).alias("at"), F.col("chunk_bytes").alias("piece"),
+        F.when(F.col("chunk_around") > 0, PASSAGE).otherwise(MIN_WORDS).alias("least"))
+    texts = with_texts_of(documents, stored(found.select("chunk_text").distinct(), "later-texts"))
+    rows = texts.unionByName(pieces, allowMissingColumns=True)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, text = None, ""
+        for batch in batches:
+            keys, is_text = batch["chunk_text"].to_pylist(), batch["text"].is_valid().to_pylist()
+            at, least = batch["at"].to_pylist(), batch["least"].to_pylist()
+            spans, start = [], 0
+            while start < len(keys):
+                if is_text[start]:
+                    key, text = keys[start], batch["text"][start].as_py()
+                    start += 1
+                    continue
+                end = start
+                while end < len(keys) and not is_text[end]:
+                    end += 1
+                laid_over = [(at[i], batch["piece"][i].as_py(), least[i]) for i in range(start, end)]
+                spans += [(key, *span) for span in repeated_spans(text, laid_over)]
+                start = end
+            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in spans], pa.int64()) for i in range(3)], ["chunk_text", "start", "end"])
+
+    rows = rows.repartition("chunk_text").sortWithinPartitions("chunk_text", F.asc_nulls_first("at"))
+    spans = rows.mapInArrow(run, "chunk_text long, start long, end long")
+    return stored(spans.groupBy("chunk_text").agg(F.collect_set(F.struct("start", "end")).alias("chunk_spans")), "passage-spans")
+
+
 def remove_repeated(documents: DataFrame) -> DataFrame:
-    """``documents`` with repeated passages cut out of ``text``, and ``chunk_count``, how many were."""
-    keyed = documents.withColumn("chunk_text", F.xxhash64("doc_id", "text"))
-    found = stored(matches(keyed), "passage-matches")
-    pieces = found.join(excerpts(keyed, found), ["chunk_first", *_RANGE]).groupBy("chunk_text").agg(
-        F.collect_list(F.struct((F.col("chunk_start") + F.col("chunk_shift")).alias("at"), F.col("chunk_bytes").alias("piece"),
-                                F.when(F.col("chunk_around") > 0, PASSAGE).otherwise(MIN_WORDS).alias("least"))).alias("chunk_pieces"))
+    """``documents`` with repeated passages cut out of ``text``, and ``chunk_count``, how many were (in place of a column of that name)."""
+    documents = documents.drop("chunk_count")
     names = documents.columns
+    key, found_spans = (name + "_" * max(map(len, names)) for name in ("chunk_key", "chunk_spans"))
+    keyed = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("chunk_text"))
+    spans = spans_of(keyed, stored(matches(keyed), "passage-matches")).toDF(key, found_spans)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, counts = batch["text"], np.zeros(len(batch), np.int64)
-            rows = np.flatnonzero(batch["chunk_pieces"].is_valid().to_numpy(zero_copy_only=False))
+            changed = batch[found_spans].is_valid().to_numpy(zero_copy_only=False)
             left = []
-            for row in rows.tolist():
-                text = texts[row].as_py()
-                spans = repeated_spans(text, [(p["at"], p["piece"], p["least"]) for p in batch["chunk_pieces"][row].as_py()])
-                counts[row] = len(spans)
-                left.append(without_spans(text, spans) if spans else text)
+            for row in np.flatnonzero(changed).tolist():
+                cut = joined_spans([(s["start"], s["end"]) for s in batch[found_spans][row].as_py()])
+                counts[row] = len(cut)
+                left.append(without_spans(texts[row].as_py(), cut))
             if left:
-                changed = np.zeros(len(batch), bool)
-                changed[rows] = True
                 texts = pc.replace_with_mask(texts, pa.array(changed), pa.array(left, texts.type))
             columns = [texts if name == "text" else batch[name] for name in names]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(counts)], [*names, "chunk_count"])
 
     schema = documents.limit(0).withColumn("chunk_count", F.lit(0).cast("long")).schema
-    return keyed.join(pieces, "chunk_text", "left").select(*names, "chunk_pieces").mapInArrow(run, schema)
+    rows = documents.withColumn(key, F.xxhash64("doc_id", "text")).join(spans, key, "left")
+    return rows.select(*names, found_spans).mapInArrow(run, schema)
 
 
 def without_repeated(documents: DataFrame) -> DataFrame:
