@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from touchcredit.llm import licenses, line_dedup, mixing, neighbours, ngram_join, queries, toxicity, weak_labels
+from touchcredit.llm.stored import stored
 
 
 def expected_components(rows, n, percent):
@@ -45,6 +46,28 @@ def test_near_duplicates(spark, odd_documents, documents, n, percent):
     assert got == expected_components([tuple(r) for r in texts.collect()], n, percent)
 
 
+def test_many_sets_under_a_key_lose_no_link(spark, documents, monkeypatch):
+    monkeypatch.setattr(ngram_join, "FEW_SETS", 2)
+    base = " ".join(f"w{i}" for i in range(60))
+    # Made-up texts around one that none is close to; some are close to each other.
+    cut = [re.sub(rf"w\d*[{k}] ", f"gone{k} ", base) for k in range(6)]
+    copies = [(1000 + i, base) for i in range(2)] + [(2000 + 10 * k + i, f"{text} end{i}") for k, text in enumerate(cut) for i in range(3)]
+    texts = documents.select("doc_id", "text").union(spark.createDataFrame(copies, "doc_id long, text string"))
+    got = sorted((tuple(r) for r in ngram_join.components(texts, 3, 90).collect()), key=repr)
+    assert got == expected_components([tuple(r) for r in texts.collect()], 3, 90)
+
+
+def test_few_unlike_texts_with_a_common_passage_store_no_differences(spark, monkeypatch):
+    written, random = [], np.random.default_rng(2)
+    monkeypatch.setattr(ngram_join, "stored", lambda df, name: written.append((name, stored(df, name))) or written[-1][1])
+    # Made-up texts: six share a passage of their own, the rest is made of passages that many have.
+    common = [" ".join(f"common{i}x{k}" for k in range(20)) for i in range(30)]
+    rows = [(i, " ".join([*random.choice(common, 5, replace=False), *(f"shared{i // 6}x{k}" for k in range(40))])) for i in range(120)]
+    found = ngram_join.components(spark.createDataFrame(rows, "doc_id long, text string"), 3, 80)
+    assert found.where("doc_id != component_id").count() == 0
+    assert dict(written)["shared-keys"].count() and not sum(table.count() for name, table in written if name == "differences")
+
+
 @pytest.mark.parametrize("percent", [60, 80, 90])
 def test_similar_sets_differ_alike_from_an_unlike_centre(percent):
     random, pairs = np.random.default_rng(percent), 0

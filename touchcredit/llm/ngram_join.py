@@ -11,9 +11,10 @@ share a place; that can only make keys less telling, as any order gives all link
 Sets that share a key are compared with the most shared one among them: the others
 form a prefix tree in the order of their hashes, and a walk down the tree counts
 common n-grams once for all sets that begin alike, leaving every branch whose
-remaining length can't bring enough. Where sets under a key are still in different
-groups, two of them can only be similar if they differ from the centre in some of
-the same n-grams. Pairs that do are compared too, so no link is lost.
+remaining length can't bring enough. Sets under a key that are still in different
+groups are compared too, so no link is lost: each with each if they are few. Of many,
+two can only be similar if they differ from the centre in some of the same n-grams,
+and only pairs that do are compared.
 
 Each set also has a bitmap with a few bits per n-gram. Two sets differ in at least
 as many n-grams as their bitmaps differ in bits, so most unlike pairs are ruled out by
@@ -32,7 +33,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchcredit.llm.components import connected_components
@@ -45,6 +46,11 @@ LEAST_BITS = 512
 
 #: Places in the table of n-gram counts, a power of two.
 PLACES = 1 << 20
+#: Places whose counts are added up together.
+BLOCK = 1 << 12
+
+#: Of up to this many sets under a key, all pairs of different groups are tried.
+FEW_SETS = 32
 
 #: Sets that one prefix tree holds at most; larger groups are split, each with its own copy of the centre.
 TREE_SETS = 2000
@@ -102,13 +108,26 @@ def gram_levels(documents: DataFrame, n: int) -> np.ndarray:
                 starts, ends, owner = texts.words()
                 grams, _ = ngrams(texts.hasher(folded=True)(starts, ends), owner, n)
                 counts += np.bincount((grams % np.uint64(PLACES)).astype(np.int64), minlength=PLACES)
-        used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used])], ["place", "grams"])
+        yield blocks_of(counts)
+
+    def blocks_of(counts: np.ndarray) -> pa.RecordBatch:
+        parts = np.split(counts, PLACES // BLOCK)
+        used = [i for i, part in enumerate(parts) if part.any()]
+        # Most counts of a task are small, so that their bytes compress well.
+        return pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array([parts[i].tobytes() for i in used], pa.binary())], ["block", "counts"])
 
-    counted = documents.select("text").mapInArrow(run, "place int, grams long").groupBy("place").agg(F.floor(4 * F.log2(F.sum("grams"))).cast("int").alias("level")).toArrow()
-    levels = np.zeros(PLACES, np.uint8)
-    levels[counted["place"].to_numpy()] = counted["level"].to_numpy()
-    return levels
+    def add(block: pa.Table) -> pa.Table:
+        total = np.zeros(BLOCK, np.int64)
+        for counts in block["counts"]:
+            total += np.frombuffer(counts.as_buffer(), np.int64)
+        levels = np.floor(4 * np.log2(np.maximum(total, 1))).astype(np.uint8)
+        return pa.table({"block": block["block"][:1], "levels": pa.array([levels.tobytes()], pa.binary())})
+
+    counted = documents.select("text").mapInArrow(run, "block int, counts binary").groupBy("block").applyInArrow(add, "block int, levels binary").toArrow()
+    levels = np.zeros((PLACES // BLOCK, BLOCK), np.uint8)
+    for block, found in zip(counted["block"].to_pylist(), counted["levels"].to_pylist(), strict=True):
+        levels[block] = np.frombuffer(found, np.uint8)
+    return levels.ravel()
 
 
 def size_classes(percent: int) -> np.ndarray:
@@ -195,20 +214,34 @@ def _list_array(lists: list[np.ndarray]) -> pa.ListArray:
 
 
 def _shared_keys(rows: DataFrame) -> DataFrame:
-    """Keys that sets of different hash have in common: (key, node), each once."""
-    pairs = rows.where("node is not null").select(F.explode("keys").alias("key"), "node")
-    met = stored(pairs.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high").select("key"), "met-keys")
-    bits = rows.sparkSession.sparkContext.broadcast(key_filter(met, "key"))
+    """Keys that sets of different hash have in common: (key, node, sets), each once, with the number of sets that have the key.
+
+    Most keys belong to one set. They are ruled out by counting short hashes of all
+    keys, where equal sets count once, so that few keys are moved along with their sets.
+    """
+    context = rows.sparkSession.sparkContext
+    rows = rows.where("node is not null")
+    firsts = stored(rows.groupBy("node").agg(F.min("row").alias("row")).select("row"), "first-rows")
+    first = context.broadcast(key_filter(firsts, "row"))
+
+    def short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.filter(pa.array(passes(first.value, batch["row"].to_numpy())))["keys"]
+            yield pa.RecordBatch.from_arrays([pa.array(lists.flatten().to_numpy().astype(np.int32))], ["short"])
+
+    often = rows.select("row", "keys").mapInArrow(short, "short int").groupBy("short").count().where("count > 1")
+    bits = context.broadcast(key_filter(stored(often.select(F.col("short").cast("long").alias("key")), "met-keys"), "key"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(passes(first.value, batch["row"].to_numpy())))
             lists = batch["keys"]
             keys, nodes = lists.flatten().to_numpy(), np.repeat(batch["node"].to_numpy(), lists.value_lengths().to_numpy())
             used = passes(bits.value, keys)
             yield pa.RecordBatch.from_arrays([pa.array(keys[used]), pa.array(nodes[used])], ["key", "node"])
 
-    passed = rows.where("node is not null").select("keys", "node").mapInArrow(run, "key long, node long")
-    return stored(passed.distinct().join(met, "key"), "shared-keys")
+    passed = rows.select("row", "keys", "node").mapInArrow(run, "key long, node long").repartition("key").distinct()
+    return stored(passed.withColumn("sets", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("sets > 1"), "shared-keys")
 
 
 def _grams_of(documents: DataFrame, nodes: DataFrame, n: int) -> DataFrame:
@@ -326,16 +359,16 @@ def _nodes(pairs: DataFrame) -> DataFrame:
 
 def similar_sets(documents: DataFrame, n: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """Rows (doc_id, n_shingles, node) and components (node, component) of sets linked by similarity."""
-    rows = stored(_sets(documents, n, percent), "set-keys")
+    rows = stored(_sets(documents, n, percent).withColumn("row", F.xxhash64(F.monotonically_increasing_id())), "set-keys")
     shared = _shared_keys(rows)
     bitmaps = rows.where("node is not null").groupBy("node").agg(F.first("n_shingles").alias("size"), F.first("bits").alias("bits"))
     bitmaps = stored(bitmaps.join(shared.select("node").distinct(), "node", "left_semi"), "bitmaps")
     # The set that shares most is the centre of its keys: in a group of near copies, the text they come from.
-    held = shared.groupBy("key").agg(F.count(F.lit(1)).alias("sets"))
-    weight = shared.join(held, "key").groupBy("node").agg(F.sum("sets").alias("weight"))
+    weight = shared.groupBy("node").agg(F.sum("sets").alias("weight"))
     weighed = shared.join(weight, "node")
     centres = weighed.groupBy("key").agg(F.max(F.struct("weight", "node"))["node"].alias("centre"))
-    pairs = shared.join(centres, "key").where("node != centre").select("centre", "node").distinct()
+    shared = stored(shared.join(centres, "key").where("node != centre"), "centred-keys")
+    pairs = shared.select("centre", "node").distinct()
 
     def near(pairs: DataFrame) -> DataFrame:
         others = bitmaps.select(F.col("node").alias("centre"), F.col("size").alias("other_size"), F.col("bits").alias("other_bits"))
@@ -346,12 +379,17 @@ def similar_sets(documents: DataFrame, n: int, percent: int) -> tuple[DataFrame,
     groups = connected_components(links)
 
     # A centre has met all sets under its key; the others may still have links among them.
-    placed = shared.join(centres, "key").where("node != centre").join(groups, "node", "left").select("key", "centre", "node", F.coalesce("component", "node").alias("component"))
+    placed = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     open_keys = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
-    placed = stored(placed.join(open_keys, "key").select("centre", "node", "component").distinct(), "open-sets")
-    if not placed.isEmpty():
-        sets = _grams_of(documents, _nodes(placed), n)
-        rest = stored(near(_other_pairs(placed, sets, percent)), "open-pairs")
+    placed = stored(placed.join(open_keys, "key"), "open-sets")
+    few = placed.where(F.col("sets") <= FEW_SETS).select("key", "node", "component")
+    others = few.toDF("key", "centre", "other")
+    few = stored(near(few.join(others, "key").where("component < other").select(F.greatest("centre", "node").alias("centre"), F.least("centre", "node").alias("node")).distinct()), "open-pairs")
+    many = placed.where(F.col("sets") > FEW_SETS).select("centre", "node", "component").distinct()
+    needed = stored(_nodes(few).union(_nodes(many)).distinct(), "open-nodes")
+    if not needed.isEmpty():
+        sets = _grams_of(documents, needed, n)
+        rest = stored(few.union(near(_other_pairs(many, sets, percent))).distinct(), "open-pairs")
         more = stored(_compare(rest, sets, percent), "set-links")
         if not more.isEmpty():
             groups = connected_components(groups.toDF("a", "b").union(more))
