@@ -1,16 +1,19 @@
 """Prepare a training corpus: filter, deduplicate, mix and encode the documents of a folder.
 
 Each stage takes what the one before it kept and is written as Parquet, so a
-stage that fails can start again from the last table.
+stage that fails can start again from the last table. Tables that only one stage
+needs are deleted at its end.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from touchcredit.llm import bpe, line_dedup, mixing, ngram_join, quality
 from touchcredit.llm.queries import table, tokenizer_file
-from touchcredit.llm.stored import stored
+from touchcredit.llm.stored import stored_alone
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,5 +54,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a folder."""
     docs = table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        docs = stored_alone(spark, partial(stage, spark, docs, sf_dir), name.replace(" ", "-"))
     return docs

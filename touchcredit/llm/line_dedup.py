@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchcredit.llm.hash_filter import key_filter, passes
-from touchcredit.llm.stored import stored
+from touchcredit.llm.stored import stored, stored_alone
 from touchcredit.llm.words import SLICE_BYTES, SPACED, Texts, mix, slices
 
 #: Words of a passage that always goes, and of an anchor.
@@ -269,7 +269,7 @@ def spans_of(documents: DataFrame, found: DataFrame) -> DataFrame:
 
     rows = rows.repartition("chunk_text").sortWithinPartitions("chunk_text", F.asc_nulls_first("at"))
     spans = rows.mapInArrow(run, "chunk_text long, start long, end long")
-    return stored(spans.groupBy("chunk_text").agg(F.collect_set(F.struct("start", "end")).alias("chunk_spans")), "passage-spans")
+    return spans.groupBy("chunk_text").agg(F.collect_set(F.struct("start", "end")).alias("chunk_spans"))
 
 
 def remove_repeated(documents: DataFrame) -> DataFrame:
@@ -278,7 +278,9 @@ def remove_repeated(documents: DataFrame) -> DataFrame:
     names = documents.columns
     key, found_spans = (name + "_" * max(map(len, names)) for name in ("chunk_key", "chunk_spans"))
     keyed = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("chunk_text"))
-    spans = spans_of(keyed, stored(matches(keyed), "passage-matches")).toDF(key, found_spans)
+    spark = documents.sparkSession
+    found = stored_alone(spark, lambda: matches(keyed), "passage-matches")
+    spans = stored_alone(spark, lambda: spans_of(keyed, found), "passage-spans").toDF(key, found_spans)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 
 from touchcredit.llm.components import connected_components
 from touchcredit.llm.hash_filter import key_filter, passes
-from touchcredit.llm.stored import stored
+from touchcredit.llm.stored import delete_stored, stored, stored_alone
 from touchcredit.llm.words import Texts, mix, ngrams, slices
 
 #: Bits of the shortest bitmap.
@@ -359,10 +359,13 @@ def _nodes(pairs: DataFrame) -> DataFrame:
 
 def similar_sets(documents: DataFrame, n: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """Rows (doc_id, n_shingles, node) and components (node, component) of sets linked by similarity."""
+    spark = documents.sparkSession
     rows = stored(_sets(documents, n, percent).withColumn("row", F.xxhash64(F.monotonically_increasing_id())), "set-keys")
     shared = _shared_keys(rows)
     bitmaps = rows.where("node is not null").groupBy("node").agg(F.first("n_shingles").alias("size"), F.first("bits").alias("bits"))
     bitmaps = stored(bitmaps.join(shared.select("node").distinct(), "node", "left_semi"), "bitmaps")
+    keyed, rows = rows, stored(rows.select("doc_id", "n_shingles", "node"), "set-ids")
+    delete_stored(keyed)
     # The set that shares most is the centre of its keys: in a group of near copies, the text they come from.
     weight = shared.groupBy("node").agg(F.sum("sets").alias("weight"))
     weighed = shared.join(weight, "node")
@@ -375,8 +378,8 @@ def similar_sets(documents: DataFrame, n: int, percent: int) -> tuple[DataFrame,
         return pairs.join(bitmaps, "node").join(others, "centre").where(may_be_similar(percent)).select("centre", "node")
 
     pairs = stored(near(pairs), "centre-pairs")
-    links = stored(_compare(pairs, _grams_of(documents, _nodes(pairs), n), percent), "set-links")
-    groups = connected_components(links)
+    links = stored_alone(spark, lambda: _compare(pairs, _grams_of(documents, _nodes(pairs), n), percent), "set-links")
+    groups = stored_alone(spark, lambda: connected_components(links), "set-groups")
 
     # A centre has met all sets under its key; the others may still have links among them.
     placed = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -393,7 +396,7 @@ def similar_sets(documents: DataFrame, n: int, percent: int) -> tuple[DataFrame,
         more = stored(_compare(rest, sets, percent), "set-links")
         if not more.isEmpty():
             groups = connected_components(groups.toDF("a", "b").union(more))
-    return rows.select("doc_id", "n_shingles", "node"), groups
+    return rows, groups
 
 
 def components(documents: DataFrame, n: int = 3, percent: int = 90) -> DataFrame:

@@ -23,8 +23,8 @@ SPACED[[0x20, *range(0x09, 0x0E)]] = False
 ALPHANUMERIC = np.zeros(256, bool)
 ALPHANUMERIC[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 
-#: Texts are worked on in slices of about this many bytes, which bounds memory.
-SLICE_BYTES = 1 << 20
+#: Texts are worked on in slices of about this many bytes, which bounds memory: the arrays for one take about fifty times as much.
+SLICE_BYTES = 1 << 17
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(20240229).integers(1, 2**63, 256, np.uint64)
