@@ -95,3 +95,12 @@ def test_many_conversions_of_one_id_are_spread(spark):
     assert user_journeys(sequence_touches(touches, layout, keep_slice=True), sales, layout).count() == 2000
     credit = models.credit_sums(touch_credit(line, layout), ["channel"]).first()
     assert (credit["first_sum"], credit["conversions"]) == (2000, 1000)
+
+
+def test_only_heavy_visitors_are_computed_twice(pair):
+    """Totals of their slices read the touches again, but only those of heavy visitors."""
+    _, sliced = pair
+    plan = sliced.touchpoints._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" not in plan
+    above = [line for line, scan in zip(plan.splitlines(), plan.splitlines()[1:]) if "Relation [log_id" in scan]
+    assert len(above) == 2 and sum("Filter" in line and "IN" in line.replace("isnotnull", "") for line in above) == 1
