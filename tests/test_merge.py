@@ -8,6 +8,8 @@ late touch that renumbers a known visitor.
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from touchcredit.operators.cleaning import clean_touchpoints
 from touchcredit.operators.incremental import merge_touches
 from touchcredit.sources.raw import TOUCH_LOGS_SCHEMA
@@ -62,3 +64,18 @@ def test_anonymous_rows_outside_the_batch_are_carried_over(spark):
     # The anonymous copy with the lower log_id replaces the stored one.
     assert merged.where("log_id in (5, 12)").select("log_id").collect()[0]["log_id"] == 5
     assert merged.where("log_id in (13, 20)").select("log_id").collect()[0]["log_id"] == 13
+
+
+def test_each_row_moves_once(spark):
+    """Visitors of a batch are found where their rows are, so the only shuffles are those of known and of anonymous rows."""
+    stored = spark.createDataFrame(clean_touchpoints(_frame(spark, STORED)).collect(), clean_touchpoints(_frame(spark, STORED)).schema)
+    plan = merge_touches(stored, _frame(spark, BATCH))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_visitors_outside_the_batch_keep_their_numbers(spark):
+    """The stored number 7 is made up, to tell a carried-over row from a renumbered one."""
+    stored = clean_touchpoints(_frame(spark, STORED)).withColumn("touch_seq", F.when(F.col("user_id") == 2, 7).otherwise(F.col("touch_seq")).cast("long"))
+    merged = merge_touches(stored, _frame(spark, BATCH))
+    assert merged.where("user_id = 2").first()["touch_seq"] == 7
+    assert [r["touch_seq"] for r in merged.where("user_id = 1").orderBy("timestamp").collect()] == [1, 2, 3]

@@ -2,10 +2,10 @@
 
 Only the visitors a batch touches are recomputed. A late touch renumbers its
 visitor's whole journey (total_touches is on every row), so the unit of work is
-the visitor: the stored rows of affected visitors are re-read, merged with the
-batch, deduplicated and re-sequenced; everyone else's rows are carried over.
-Rows without a visitor id are never numbered, so for them the unit is only the
-(timestamp, channel) a batch row may duplicate, not every anonymous row.
+the visitor: stored rows and the batch are brought together by visitor once,
+and affected visitors are deduplicated and re-sequenced there; everyone else's
+rows are carried over. Rows without a visitor id are never numbered, only
+deduplicated.
 
 Credit is kept per (visitor, channel) as exact sums. Conversions belong to one
 visitor, so channel totals and distinct-conversion counts are sums over
@@ -14,7 +14,7 @@ visitors, and refreshing a visitor's rows refreshes the model table exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchcredit.config import DEFAULT_CONFIG, AttributionConfig
@@ -24,9 +24,10 @@ from touchcredit.operators.cleaning import (
     dedupe_touches,
     parse_touches,
     sequence_touches,
+    touch_position,
 )
 from touchcredit.operators.models import credit_sums, stack_models
-from touchcredit.operators.skew import heavy_layout
+from touchcredit.operators.skew import heavy_layout, heavy_rows
 from touchcredit.operators.timeline import fold_copies, touch_credit, visitor_timeline
 
 _BASE = ["log_id", "user_id", "timestamp", "channel", "campaign"]
@@ -38,29 +39,6 @@ def _matching(df: DataFrame, users: DataFrame, how: str) -> DataFrame:
     return df.join(users, df["user_id"].eqNullSafe(users["affected_user"]), how)
 
 
-def _with_unit(df: DataFrame) -> DataFrame:
-    """Adds the unit a touch row belongs to: (user_id, null, null) for a known
-    visitor, (null, timestamp, channel) for a row without one."""
-    anonymous = F.col("user_id").isNull()
-    return df.select(
-        "*",
-        F.col("user_id").alias("unit_user"),
-        F.when(anonymous, F.col("timestamp")).alias("unit_time"),
-        F.when(anonymous, F.col("channel")).alias("unit_channel"),
-    )
-
-
-def _in_units(df: DataFrame, units: DataFrame, how: str) -> DataFrame:
-    """Rows of ``df`` whose unit is (semi) or is not (anti) one of ``units``; null matches null."""
-    d = _with_unit(df)
-    same = (
-        d["unit_user"].eqNullSafe(units["affected_user"])
-        & d["unit_time"].eqNullSafe(units["affected_time"])
-        & d["unit_channel"].eqNullSafe(units["affected_channel"])
-    )
-    return d.join(units, same, how).drop("unit_user", "unit_time", "unit_channel")
-
-
 def merge_touches(stored: DataFrame, batch_raw: DataFrame, config: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
     """Stored touchpoints with a raw batch merged in, equal to cleaning all rows at once.
 
@@ -68,15 +46,30 @@ def merge_touches(stored: DataFrame, batch_raw: DataFrame, config: AttributionCo
     keeps the lower log_id; merging the same batch twice changes nothing.
     """
     batch = parse_touches(batch_raw, config)
-    units = _with_unit(batch).select(
-        F.col("unit_user").alias("affected_user"),
-        F.col("unit_time").alias("affected_time"),
-        F.col("unit_channel").alias("affected_channel"),
-    ).distinct()
-    combined = _in_units(stored, units, "left_semi").select(*_BASE).unionByName(batch.select(*_BASE))
-    renumbered = sequence_touches(dedupe_touches(combined), heavy_layout(combined, config=config))
-    kept = _in_units(stored, units, "left_anti")
-    return kept.select(*TOUCHPOINT_COLUMNS).unionByName(renumbered.select(*TOUCHPOINT_COLUMNS))
+    rows = stored.select(*TOUCHPOINT_COLUMNS, F.lit(0).alias("arrived")).unionByName(batch.select(*_BASE, F.lit(1).alias("arrived")), allowMissingColumns=True)
+    known = rows.where("user_id is not null")
+    anonymous = dedupe_touches(rows.where("user_id is null")).select(
+        *_BASE, *[F.lit(None).cast("long").alias(c) for c in ("touch_seq", "total_touches")], F.lit("middle").alias("touch_position"))
+    heavy = heavy_layout(known.select(*_BASE), config=config)
+    if heavy is None:
+        return _merge_visitors(known).unionByName(anonymous)
+    shared = sequence_touches(dedupe_touches(heavy_rows(known, heavy)), heavy)
+    return _merge_visitors(known.join(heavy, "user_id", "left_anti")).unionByName(shared).unionByName(anonymous)
+
+
+def _merge_visitors(rows: DataFrame) -> DataFrame:
+    """Touchpoints of visitors from stored rows and those that ``arrived``; visitors without any of the latter keep their rows.
+
+    The first window brings each visitor's rows together, and the others find them there, so rows move once.
+    """
+    visitor = Window.partitionBy("user_id")
+    same = Window.partitionBy("user_id", "timestamp", "channel").orderBy("log_id", "campaign", "arrived")
+    merged = rows.withColumn("changed", F.max("arrived").over(visitor) == 1).withColumn("copy", F.row_number().over(same)).where(
+        ~F.col("changed") | (F.col("copy") == 1))
+    seq = F.row_number().over(visitor.orderBy(F.asc_nulls_last("timestamp"), "log_id")).cast("long")
+    numbered = merged.withColumn("seq", seq).withColumn("total", F.count(F.lit(1)).over(visitor))
+    new = {"touch_seq": F.col("seq"), "total_touches": F.col("total"), "touch_position": touch_position(F.col("seq"), F.col("total"))}
+    return numbered.select(*_BASE, *[F.when(F.col("changed"), value).otherwise(F.col(c)).alias(c) for c, value in new.items()])
 
 
 def conversions_of_batch(batch_raw: DataFrame, config: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
