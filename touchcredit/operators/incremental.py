@@ -67,9 +67,9 @@ def _merge_visitors(rows: DataFrame) -> DataFrame:
     merged = rows.withColumn("changed", F.max("arrived").over(visitor) == 1).withColumn("copy", F.row_number().over(same)).where(
         ~F.col("changed") | (F.col("copy") == 1))
     seq = F.row_number().over(visitor.orderBy(F.asc_nulls_last("timestamp"), "log_id")).cast("long")
-    numbered = merged.withColumn("seq", seq).withColumn("total", F.count(F.lit(1)).over(visitor))
-    new = {"touch_seq": F.col("seq"), "total_touches": F.col("total"), "touch_position": touch_position(F.col("seq"), F.col("total"))}
-    return numbered.select(*_BASE, *[F.when(F.col("changed"), value).otherwise(F.col(c)).alias(c) for c, value in new.items()])
+    numbered = merged.withColumn("seq", seq).withColumn("total", F.count(F.lit(1)).over(visitor)).select(
+        *_BASE, *[F.when(F.col("changed"), F.col(new)).otherwise(F.col(old)).alias(old) for old, new in (("touch_seq", "seq"), ("total_touches", "total"))])
+    return numbered.withColumn("touch_position", touch_position(F.col("touch_seq"), F.col("total_touches")))
 
 
 def conversions_of_batch(batch_raw: DataFrame, config: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
