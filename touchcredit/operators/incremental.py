@@ -43,7 +43,8 @@ def merge_touches(stored: DataFrame, batch_raw: DataFrame, config: AttributionCo
     """Stored touchpoints with a raw batch merged in, equal to cleaning all rows at once.
 
     A batch row duplicating a stored touch (same visitor, time and channel)
-    keeps the lower log_id; merging the same batch twice changes nothing.
+    keeps the lower log_id; merging the same batch twice changes nothing. Heavy
+    visitors are renumbered whether or not the batch has rows of them.
     """
     batch = parse_touches(batch_raw, config)
     rows = stored.select(*TOUCHPOINT_COLUMNS, F.lit(0).alias("arrived")).unionByName(batch.select(*_BASE, F.lit(1).alias("arrived")), allowMissingColumns=True)
