@@ -103,6 +103,18 @@ def test_short_text_beside_a_repeated_passage_stays(spark):
     assert left[1] == passage and left[2].startswith("Own title\n") and left[2].endswith("12 May")
 
 
+def test_a_text_that_repeats_itself_takes_few_rows(spark):
+    """A run that one text has at hundreds of places is laid over it from one row. The texts are made up for the test."""
+    intro, again = " ".join(f"w{i}" for i in range(60)), " ".join(["la", "li", "lu"] * 400)
+    rows = spark.createDataFrame([(1, f"{intro} {again}"), (2, f"other words {again} end")], "doc_id long, text string")
+    found = line_dedup.matches(rows.withColumn("chunk_text", F.col("doc_id")))
+    assert found.count() < 20
+    assert found.agg(F.sum(F.size("chunk_shifts"))).first()[0] > 100
+    left = {r.doc_id: r.text for r in line_dedup.remove_repeated(rows).collect()}
+    assert left[1].startswith(f"{intro} la li lu") and len(left[1].split()) < 200
+    assert left[2].split() == ["other", "words", "end"]
+
+
 def test_line_dedup_keeps_columns_with_names_of_its_own(spark):
     passage = " ".join(f"Sentence {i} of the shared passage has words." for i in range(20))
     names = ["chunk_text", "chunk_key", "chunk_spans", "chunk_shift"]

@@ -10,7 +10,8 @@ passage has an anchor that depends on its own words only. Chunks are some lines,
 cut where a hash that rolls over neighbouring lines is lowest. Runs that occur once
 are ruled out by a filter of bounded size. Each other one is laid over its first
 place and compared byte by byte, an anchor with the words around it, up to where
-the texts part. Only first places are compared: a passage can stay if the first place
+the texts part. A text that says the same over and over has a run at thousands of
+places; they stay in one row and share one copy of the words to compare. Only first places are compared: a passage can stay if the first place
 of its anchor is in a text that has most of the passage's words, but not all.
 
 What is not repeated stays, however short; only white space between removed passages
@@ -106,8 +107,8 @@ def anchors(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
 
 
 def run_rows(documents: DataFrame, passing: np.ndarray | None = None) -> DataFrame:
-    """The hash of each anchor and chunk; with a filter, only those that pass it, with their places and the words to compare around them."""
-    names = ["chunk_hash"] + ["doc_id", "chunk_text", "chunk_start", "chunk_end", "chunk_around"] * (passing is not None)
+    """The hash of each anchor and chunk; with a filter, only those that pass it, once per text, with their places and the words to compare around them."""
+    names = ["chunk_hash"] + ["doc_id", "chunk_text", "chunk_length", "chunk_around", "chunk_starts"] * (passing is not None)
     bits = documents.sparkSession.sparkContext.broadcast(passing) if passing is not None else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,23 +122,32 @@ def run_rows(documents: DataFrame, passing: np.ndarray | None = None) -> DataFra
                     if bits is not None:
                         used = passes(bits.value, found)
                         start, end, owner, found = start[used], end[used], owner[used], found[used]
-                        rows, offset = pa.array(owner + texts.first), texts.offsets[owner]
-                        places = [batch["doc_id"].take(rows), batch["chunk_text"].take(rows), pa.array(start - offset), pa.array(end - offset),
-                                  pa.array(np.full(len(start), around))]
+                        order = np.lexsort((start, found, owner))
+                        start, end, owner, found = start[order], end[order], owner[order], found[order]
+                        first = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (found[1:] != found[:-1]))[: len(found)])
+                        starts = pa.ListArray.from_arrays(np.append(first, len(start)).astype(np.int32), pa.array(start - texts.offsets[owner]))
+                        length, owner, found = (end - start)[first], owner[first], found[first]
+                        rows = pa.array(owner + texts.first)
+                        places = [batch["doc_id"].take(rows), batch["chunk_text"].take(rows), pa.array(length), pa.array(np.full(len(first), around)), starts]
                     yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), *places], names)
 
-    return documents.select("doc_id", "chunk_text", "text").mapInArrow(run, ", ".join(f"{n} long" for n in names))
+    return documents.select("doc_id", "chunk_text", "text").mapInArrow(run, ", ".join(f"{n} {'array<long>' if n == 'chunk_starts' else 'long'}" for n in names))
 
 
 def matches(documents: DataFrame) -> DataFrame:
-    """Texts laid over earlier ones: both texts, how far the later one is shifted, and from where to where the earlier one has equal runs."""
+    """Texts laid over earlier ones: both texts, from where to where the earlier one has equal runs, and how far the later one is shifted, each time it has them."""
     often = run_rows(documents).groupBy("chunk_hash").count().where("count > 1").select("chunk_hash")
     places = stored(run_rows(documents, key_filter(stored(often, "repeated-runs"), "chunk_hash")), "run-places")
-    first = places.groupBy("chunk_hash").agg(F.min(F.struct("doc_id", "chunk_text", "chunk_start")).alias("first"))
-    later = places.join(stored(first, "first-places"), "chunk_hash").where("chunk_text != first.chunk_text or chunk_start != first.chunk_start")
-    shift = F.col("chunk_start") - F.col("first.chunk_start")
-    return later.groupBy("chunk_text", F.col("first.chunk_text").alias("chunk_first"), shift.alias("chunk_shift"), "chunk_around").agg(
-        F.min("first.chunk_start").alias("chunk_from"), F.max(F.col("chunk_end") - shift).alias("chunk_to"))
+    first = places.groupBy("chunk_hash").agg(F.min(F.struct("doc_id", "chunk_text", F.col("chunk_starts")[0].alias("chunk_start"))).alias("first"))
+    # Runs that no other text has and this one has once are no repeats.
+    later = places.join(stored(first, "first-places"), "chunk_hash").where("chunk_text != first.chunk_text or size(chunk_starts) > 1").select(
+        "chunk_text", F.col("first.chunk_text").alias("chunk_first"), F.col("first.chunk_start").alias("chunk_from"), "chunk_length", "chunk_around", "chunk_starts")
+    # Rows of two texts move once; both groupings find them together.
+    pairs = later.repartition("chunk_text", "chunk_first").withColumn("chunk_start", F.explode("chunk_starts")).where(
+        "chunk_text != chunk_first or chunk_start != chunk_from")
+    laid = pairs.groupBy("chunk_text", "chunk_first", (F.col("chunk_start") - F.col("chunk_from")).alias("chunk_shift"), "chunk_around").agg(
+        F.min("chunk_from").alias("chunk_from"), F.max(F.col("chunk_from") + F.col("chunk_length")).alias("chunk_to"))
+    return laid.groupBy("chunk_text", "chunk_first", *_RANGE).agg(F.collect_list("chunk_shift").alias("chunk_shifts"))
 
 
 def with_texts_of(documents: DataFrame, keys: DataFrame) -> DataFrame:
@@ -189,36 +199,59 @@ def excerpts(documents: DataFrame, found: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, ", ".join(f"{n} long" for n in names[:-1]) + ", chunk_bytes binary")
 
 
-def repeated_spans(text: str, laid_over: list[tuple[int, bytes, int]]) -> list[tuple[int, int]]:
-    """Start and end, in bytes, of the passages of a text that an excerpt laid over it at some byte also has, if they have enough words."""
+def repeated_spans(text: str, laid_over: list[tuple[np.ndarray, bytes, int]]) -> list[tuple[int, int]]:
+    """Start and end, in bytes, of the passages of a text that an excerpt laid over it at some bytes also has, if they have enough words."""
     texts = next(slices(pa.array([text])))
     data, (starts, ends, _) = texts.data, texts.words()
-    whole = data.tobytes()
     next_start = np.append(starts[1:], len(data))
-    spans = []
-    for at, piece, least in laid_over:
-        if least < PASSAGE and whole[at : at + len(piece)] == piece:
-            spans.append((at, at + len(piece)))
-            continue
-        low, high = max(at, 0), min(at + len(piece), len(data))
-        other = np.frombuffer(piece, np.uint8)[low - at : high - at]
-        unlike = np.concatenate([[0], np.cumsum(data[low:high] != other)])
-        a, b = np.searchsorted(starts, low), np.searchsorted(ends, high, side="right")
-        if a >= b:
-            continue
-        begin, end, until = starts[a:b] - low, ends[a:b] - low, np.minimum(next_start[a:b], high) - low
+    # Excerpts may begin before the text or end after it.
+    margin = max((len(piece) for _, piece, _ in laid_over), default=0)
+    padded = np.pad(data, margin)
+    spans: list[tuple[int, int]] = []
+    for places, piece, least in laid_over:
+        size = len(piece)
+        other = np.frombuffer(piece, np.uint8)
         # A word is the same if it also begins and ends in the excerpt.
-        apart = np.concatenate([[True], ~SPACED[np.frombuffer(piece, np.uint8)], [True]])[low - at :]
-        same = (unlike[end] == unlike[begin]) & apart[begin] & apart[end + 1]
-        joined = same[1:] & same[:-1] & (unlike[begin[1:]] == unlike[end[:-1]])
-        first = np.flatnonzero(same & ~np.append(False, joined))
-        last = np.flatnonzero(same & ~np.append(joined, False))
-        for i, j in zip(first.tolist(), last.tolist(), strict=True):
-            if j - i + 1 >= least:
-                spans.append((int(begin[i]) + low, int(until[j] if unlike[until[j]] == unlike[end[j]] else end[j]) + low))
+        apart = np.concatenate([[True], ~SPACED[other], [True]])
+        windows = np.lib.stride_tricks.sliding_window_view(padded, size)
+        step = max(1, SLICE_BYTES // size)
+        places = np.sort(places)
+        # If the text repeats itself, a few places far apart mostly cover what those between them would.
+        apart_enough = np.append(True, np.diff(places // (size // 2 + 1)) > 0)
+        parts = [part[i : i + step] for part in (places[apart_enough], places[~apart_enough]) for i in range(0, len(part), step)]
+        for at in parts:
+            spans = joined_spans(spans)
+            at = at[~covered(np.maximum(at, 0), np.minimum(at + size, len(data)), spans)]
+            # Equal bytes end at a byte that differs, or with the excerpt.
+            unlike = np.ones((len(at), size + 1), bool)
+            np.not_equal(windows[at + margin], other, out=unlike[:, :-1])
+            stop = np.flatnonzero(unlike)
+            start = np.append(-1, stop[:-1])[: len(stop)] + 1
+            # Words have a byte or more, and one between them.
+            long = stop - start >= 2 * least - 1
+            row = stop[long] // (size + 1)
+            shift = at[row] - row * (size + 1)
+            low, high = np.maximum(start[long] + shift, 0), np.minimum(stop[long] + shift, len(data))
+            whole = (high - low == size) & (least < PASSAGE)
+            spans += zip(low[whole].tolist(), high[whole].tolist(), strict=True)
+            row, low, high = row[~whole], low[~whole], high[~whole]
+            first, last = np.searchsorted(starts, low), np.searchsorted(ends, high, side="right") - 1
+            some = last - first + 1 >= least
+            row, high, first, last = row[some], high[some], first[some], last[some]
+            first, last = first + ~apart[starts[first] - at[row]], last - ~apart[ends[last] - at[row] + 1]
+            until = np.minimum(next_start[last], at[row] + size)
+            until = np.where(until <= high, until, ends[last])
+            enough = last - first + 1 >= least
+            spans += zip(starts[first[enough]].tolist(), until[enough].tolist(), strict=True)
     return joined_spans(spans)
 
 
+def covered(low: np.ndarray, high: np.ndarray, spans: list[tuple[int, int]]) -> np.ndarray:
+    """Which ranges lie within one of the joined ``spans``."""
+    borders = np.array([(-1, -1), *spans])
+    return borders[np.searchsorted(borders[:, 0], low, side="right") - 1, 1] >= high
+
+
 def joined_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Spans in order, with those that overlap or touch as one."""
     merged: list[tuple[int, int]] = []
@@ -243,7 +276,7 @@ def spans_of(documents: DataFrame, found: DataFrame) -> DataFrame:
     Each text is followed by the excerpts laid over it, which are compared one after another and not kept.
     """
     pieces = found.join(excerpts(documents, found), ["chunk_first", *_RANGE]).select(
-        "chunk_text", (F.col("chunk_start") + F.col("chunk_shift")).alias("at"), F.col("chunk_bytes").alias("piece"),
+        "chunk_text", F.transform("chunk_shifts", lambda shift: shift + F.col("chunk_start")).alias("at"), F.col("chunk_bytes").alias("piece"),
         F.when(F.col("chunk_around") > 0, PASSAGE).otherwise(MIN_WORDS).alias("least"))
     texts = with_texts_of(documents, stored(found.select("chunk_text").distinct(), "later-texts"))
     rows = texts.unionByName(pieces, allowMissingColumns=True)
@@ -252,7 +285,7 @@ def spans_of(documents: DataFrame, found: DataFrame) -> DataFrame:
         key, text = None, ""
         for batch in batches:
             keys, is_text = batch["chunk_text"].to_pylist(), batch["text"].is_valid().to_pylist()
-            at, least = batch["at"].to_pylist(), batch["least"].to_pylist()
+            at, least = batch["at"], batch["least"].to_pylist()
             spans, start = [], 0
             while start < len(keys):
                 if is_text[start]:
@@ -262,12 +295,12 @@ def spans_of(documents: DataFrame, found: DataFrame) -> DataFrame:
                 end = start
                 while end < len(keys) and not is_text[end]:
                     end += 1
-                laid_over = [(at[i], batch["piece"][i].as_py(), least[i]) for i in range(start, end)]
+                laid_over = [(at[i].values.to_numpy(), batch["piece"][i].as_py(), least[i]) for i in range(start, end)]
                 spans += [(key, *span) for span in repeated_spans(text, laid_over)]
                 start = end
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in spans], pa.int64()) for i in range(3)], ["chunk_text", "start", "end"])
 
-    rows = rows.repartition("chunk_text").sortWithinPartitions("chunk_text", F.asc_nulls_first("at"))
+    rows = rows.repartition("chunk_text").sortWithinPartitions("chunk_text", F.col("text").isNull())
     spans = rows.mapInArrow(run, "chunk_text long, start long, end long")
     return spans.groupBy("chunk_text").agg(F.collect_set(F.struct("start", "end")).alias("chunk_spans"))
 
